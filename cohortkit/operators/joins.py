@@ -11,9 +11,12 @@ nothing stays cached between jobs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.session import shared_dir
+
 # Rows of a (concept id, codeset id) style table are ~16 bytes; a million of
 # them is far below the default broadcast size limit.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -23,3 +26,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself."""
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    The rows are cached only while the checkpoint is written (so the plan is
+    not computed twice), then released; later reads come from the reliable
+    copy, which also survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

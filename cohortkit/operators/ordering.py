@@ -25,7 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.session import default_partitions, shared_dir
+from cohortkit.operators.joins import materialize
+from cohortkit.session import default_partitions
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -47,12 +48,10 @@ def range_chunks(df: DataFrame, columns: Sequence[str], chunks: int | None = Non
     The result is checkpointed, so the chunk numbers are fixed for every later
     use of the returned DataFrame.
     """
-    spark = df.sparkSession
-    shared_dir(spark)  # make sure a reliable checkpoint folder is configured
-    n = chunks or default_partitions(spark)
+    n = chunks or default_partitions(df.sparkSession)
     ranged = (df.repartitionByRange(n, *[F.col(c) for c in columns])
               .withColumn("_chunk", F.spark_partition_id()))
-    return ranged.checkpoint(eager=True)
+    return materialize(ranged)
 
 
 def number_within(df: DataFrame, key: str, order: Sequence[str], name: str = "ordinal",

@@ -27,7 +27,7 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Every row whose ``key`` is among the ``n`` sampled distinct keys, repeats kept."""
     chosen = sample_rows(df.select(key).distinct(), key, n, seed)
     # At most n keys: a broadcast with a known bound.
-    return df.join(F.broadcast(chosen), key, "left_semi")
+    return df.join(F.broadcast(chosen), key, "left_semi").select(*df.columns)
 
 
 def preview_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import bounded_broadcast
+from cohortkit.operators.joins import bounded_broadcast, materialize
 from cohortkit.sources.schemas import CODESET_SCHEMA
 
 MAPS_TO = "Maps to"
@@ -31,15 +31,18 @@ MAPS_TO = "Maps to"
 
 def seed_frame(spark: SparkSession, seeds_by_id: Mapping[int, Iterable[int]]) -> DataFrame:
     """(codeset_id, concept_id) rows for literal seed ids."""
-    rows = [(int(cid), int(seed)) for cid, seeds in seeds_by_id.items() for seed in seeds]
+    rows = sorted({(int(cid), int(seed)) for cid, seeds in seeds_by_id.items() for seed in seeds})
     return spark.createDataFrame(rows, CODESET_SCHEMA)
 
 
 def seed_concepts(concept: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Distinct seeds that exist in ``concept``, valid or not."""
-    return (F.broadcast(seeds.distinct())
-            .join(concept.select("concept_id"), "concept_id", "left_semi")
-            .select("codeset_id", "concept_id"))
+    """Distinct seeds that exist in ``concept``, valid or not.
+
+    Seed tables are literal parameters, so they are broadcast to the scan.
+    """
+    return (concept.select("concept_id")
+            .join(F.broadcast(seeds.select("codeset_id", "concept_id")), "concept_id")
+            .select("codeset_id", "concept_id").distinct())
 
 
 def valid_vocabulary(df: DataFrame, relationship: str | None = None) -> DataFrame:
@@ -52,7 +55,7 @@ def valid_vocabulary(df: DataFrame, relationship: str | None = None) -> DataFram
 
 def expand_descendants(concept: DataFrame, ancestor: DataFrame, seeds: DataFrame) -> DataFrame:
     """Valid descendants of the seeds at any depth, the seeds' own self pairs included."""
-    roots = seeds.select("codeset_id", F.col("concept_id").alias("ancestor_concept_id")).distinct()
+    roots = seeds.select("codeset_id", F.col("concept_id").alias("ancestor_concept_id"))
     reached = (ancestor.select("ancestor_concept_id", "descendant_concept_id")
                .join(F.broadcast(roots), "ancestor_concept_id")
                .select("codeset_id", F.col("descendant_concept_id").alias("concept_id"))
@@ -64,9 +67,10 @@ def expand_descendants(concept: DataFrame, ancestor: DataFrame, seeds: DataFrame
 def expand_mapped(relationship: DataFrame, targets: DataFrame) -> DataFrame:
     """Source codes with a valid 'Maps to' edge onto a target, one hop."""
     edges = valid_vocabulary(relationship, MAPS_TO).select("concept_id_1", "concept_id_2")
-    small = bounded_broadcast(
-        targets.select("codeset_id", F.col("concept_id").alias("concept_id_2")).distinct())
-    return (edges.join(small, "concept_id_2")
+    # Both sides are vocabulary-sized: a plain join (which adaptive execution
+    # may turn into a broadcast once it sees the target set's real size).
+    onto = targets.select("codeset_id", F.col("concept_id").alias("concept_id_2")).distinct()
+    return (edges.join(onto, "concept_id_2")
             .select("codeset_id", F.col("concept_id_1").alias("concept_id"))
             .distinct())
 
@@ -92,7 +96,8 @@ def resolve_concept_sets(concept: DataFrame, ancestor: DataFrame, relationship:
     descendants = expand_descendants(concept, ancestor, seeds)
     targets = union_concepts(present, descendants)
     mapped = expand_mapped(relationship, targets)
-    return union_concepts(targets, mapped)
+    # Materialized once: every later size check and join reads the small copy.
+    return materialize(union_concepts(targets, mapped))
 
 
 def codeset_members(codesets: DataFrame, codeset_id: int) -> DataFrame:

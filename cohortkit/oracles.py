@@ -1,15 +1,10 @@
-"""DuckDB statements of what the jobs return (see the .sql files in ``sql/``)."""
+"""Access to the DuckDB statements that state what the jobs return."""
 
 from __future__ import annotations
 
-from importlib import resources
+from cohortkit.duckdb_sql import statements
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> SQL over the input tables, for every job with a statement."""
-    folder = resources.files("cohortkit") / "sql"
-    out = {}
-    for item in sorted(folder.iterdir(), key=lambda p: p.name):
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text(encoding="utf-8")
-    return out
+    """Job name -> DuckDB SQL over the input tables, for every job with a statement."""
+    return statements()

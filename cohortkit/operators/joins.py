@@ -1,12 +1,11 @@
 """Join helpers.
 
 Broadcasting is only safe for a side whose size is known. ``bounded_broadcast``
-checks the row count of a derived table (reading at most ``max_rows + 1``
-rows) and broadcasts it only below the bound; above it the caller gets the
-plain DataFrame and Spark plans a shuffle join. The tables checked here are
-derived from the vocabulary, which does not grow with the patient tables,
-so computing them once for the check and again in the join is cheap, and
-nothing stays cached between jobs.
+counts the rows of a small, already materialized table (a resolved codeset)
+and broadcasts it only below the bound; above it the caller gets the plain
+DataFrame and Spark plans a shuffle join. ``materialize`` stores such a
+table once in the shared checkpoint folder, so the count and every join read
+the stored rows instead of recomputing the plan that produced them.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself."""
-    rows = df.limit(max_rows + 1).count()
+    rows = df.count()
     return F.broadcast(df) if rows <= max_rows else df
 
 

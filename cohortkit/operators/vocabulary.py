@@ -91,17 +91,29 @@ def stack_codesets(sets_by_id: Mapping[int, DataFrame]) -> DataFrame:
 
 def resolve_concept_sets(concept: DataFrame, ancestor: DataFrame, relationship: DataFrame,
                          seeds: DataFrame) -> DataFrame:
-    """(codeset_id, concept_id): seeds, their valid descendants, codes mapping to either."""
-    present = seed_concepts(concept, seeds)
-    descendants = expand_descendants(concept, ancestor, seeds)
-    targets = union_concepts(present, descendants)
-    mapped = expand_mapped(relationship, targets)
-    # Materialized once: every later size check and join reads the small copy.
-    return materialize(union_concepts(targets, mapped))
+    """(codeset_id, concept_id): seeds, their valid descendants, codes mapping to either.
+
+    The three parts are stacked with repeats and made distinct once at the
+    end; the result is materialized, so every later size check and join
+    reads the small stored copy.
+    """
+    pairs = ["codeset_id", "concept_id"]
+    present = (concept.select("concept_id")
+               .join(F.broadcast(seeds.select(*pairs)), "concept_id").select(*pairs))
+    roots = seeds.select("codeset_id", F.col("concept_id").alias("ancestor_concept_id"))
+    descendants = (ancestor.select("ancestor_concept_id", "descendant_concept_id")
+                   .join(F.broadcast(roots), "ancestor_concept_id")
+                   .select("codeset_id", F.col("descendant_concept_id").alias("concept_id"))
+                   .join(valid_vocabulary(concept).select("concept_id"), "concept_id", "left_semi")
+                   .select(*pairs))
+    targets = present.unionByName(descendants)
+    edges = valid_vocabulary(relationship, MAPS_TO).select("concept_id_1", "concept_id_2")
+    mapped = (edges.join(targets.withColumnRenamed("concept_id", "concept_id_2"), "concept_id_2")
+              .select("codeset_id", F.col("concept_id_1").alias("concept_id")))
+    return materialize(targets.unionByName(mapped).distinct())
 
 
 def codeset_members(codesets: DataFrame, codeset_id: int) -> DataFrame:
-    """The concept ids of one codeset, size-checked for broadcasting."""
-    members = (codesets.where(F.col("codeset_id") == F.lit(codeset_id))
-               .select("concept_id").distinct())
+    """The concept ids of one resolved codeset, size-checked for broadcasting."""
+    members = codesets.where(F.col("codeset_id") == F.lit(codeset_id)).select("concept_id")
     return bounded_broadcast(members)

@@ -527,6 +527,38 @@ UNION ALL SELECT 'note_text', count(*), count(*) FILTER (WHERE deid_note_key IS
 
 READ_NOTES_CSV = "SELECT deid_note_key, note_text FROM note_text"
 
+GENDER_TABLE = _MEMBERS + f""",
+genders AS (
+    SELECT p.person_id, COALESCE(upper(trim(c.concept_name)), 'UNKNOWN') AS gender
+    FROM person p LEFT JOIN concept c ON c.concept_id = p.gender_concept_id
+),
+counts AS (
+    SELECT g.gender,
+           count(*) FILTER (WHERE m.cohort_name = 'Full Cohort') AS fc,
+           count(*) FILTER (WHERE m.cohort_name = 'Pattern Match Cohort') AS pc,
+           (SELECT nullif(count(person_id), 0) FROM members WHERE cohort_name = 'Full Cohort') AS ft,
+           (SELECT nullif(count(person_id), 0) FROM members
+            WHERE cohort_name = 'Pattern Match Cohort') AS pt
+    FROM members m JOIN genders g ON g.person_id = m.person_id GROUP BY g.gender
+)
+SELECT gender, {_pct('fc', 'ft')} AS full_cohort_pct, {_pct('pc', 'pt')} AS pattern_match_cohort_pct
+FROM counts"""
+
+COHORT_ENTRIES_BY_YEAR = "WITH " + _NOTES + _DRUG_PEOPLE + """
+SELECT CAST(year(min_start) AS INTEGER) AS entry_year, count(*) AS persons,
+       count(*) FILTER (WHERE person_id IN (SELECT person_id FROM exposed_people)) AS exposed,
+       count(*) FILTER (WHERE person_id IN (SELECT person_id FROM mentions_all)) AS mentioned
+FROM (SELECT person_id, min(start_date) AS min_start FROM cohort GROUP BY person_id)
+GROUP BY 1"""
+
+FIRST_MENTION_DELAY = "WITH " + _NOTES + """
+SELECT c.person_id, c.start_date AS cohort_start_date, min(l.deid_service_date) AS first_mention_date,
+       CAST(date_diff('day', c.start_date, min(l.deid_service_date)) AS INTEGER) AS days_from_start
+FROM cohort c JOIN linked l ON l.person_id = c.person_id
+WHERE l.deid_service_date IS NOT NULL
+  AND (contains(lower(l.note_text), 'zentrolix') OR contains(lower(l.note_text), 'quorvadine'))
+GROUP BY c.person_id, c.start_date"""
+
 
 def statements() -> dict[str, str]:
     """Job name -> DuckDB statement of its result."""
@@ -599,4 +631,7 @@ def statements() -> dict[str, str]:
         "current_note_versions": CURRENT_NOTE_VERSIONS,
         "validate_inputs": VALIDATE_INPUTS,
         "read_notes_csv": READ_NOTES_CSV,
+        "gender_table": GENDER_TABLE,
+        "cohort_entries_by_year": COHORT_ENTRIES_BY_YEAR,
+        "first_mention_delay": FIRST_MENTION_DELAY,
     }

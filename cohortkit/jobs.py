@@ -502,3 +502,28 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
     exposed = cohort_plan.exposed_cohort(cohort, tables, codesets, STUDY)
     return report_plan.source_agreement(cohort, exposed, notes_plan.mention_cohort(cohort, tables))
+
+
+# ---------------------------------------------------------------- further reports
+
+def gender_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender percentages of the full cohort and the sampled mention cohort."""
+    tables = _tables(spark, data_dir)
+    cohort = _cohort(tables)
+    return report_plan.gender_table(cohort, notes_plan.sampled_mention_cohort(cohort, tables),
+                                    tables.person, tables.concept, STUDY)
+
+
+def cohort_entries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort entries per year, with the exposed and text-mentioned among them."""
+    tables = _tables(spark, data_dir)
+    codesets = _codesets(tables)
+    cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
+    exposed = cohort_plan.exposed_cohort(cohort, tables, codesets, STUDY)
+    return report_plan.entries_by_year(cohort, exposed, notes_plan.mention_cohort(cohort, tables))
+
+
+def first_mention_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from cohort start to the first dated note naming a study drug."""
+    tables = _tables(spark, data_dir)
+    return notes_plan.first_mention_delay(_cohort(tables), tables)

@@ -139,3 +139,21 @@ def note_mentions_in_period(cohort: DataFrame, person: DataFrame, metadata: Data
     dated = notes_in_period(cohort, person, metadata).join(keys, "deid_note_key", "left_semi")
     return (dated.groupBy("person_id", "deid_note_key")
             .agg(F.min("deid_service_date").alias("first_service_date")))
+
+
+def first_mention_dates(people: DataFrame, person: DataFrame, metadata: DataFrame,
+                        text: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """(person_id, first_mention_date): earliest dated linked note naming a keyword.
+
+    The earliest date is taken per record number before people are attached,
+    so a record number shared by many people adds one row per person.
+    """
+    keys = matching_note_keys(text, keywords)
+    per_record = (metadata.where(F.col("deid_service_date").isNotNull())
+                  .select("deid_note_key", "patientepicid", "deid_service_date")
+                  .join(keys, "deid_note_key", "left_semi")
+                  .groupBy(F.col("patientepicid").alias("person_source_value"))
+                  .agg(F.min("deid_service_date").alias("first_mention_date")))
+    linked = with_record_number(people.select("person_id").distinct(), person)
+    return (linked.join(per_record, "person_source_value")
+            .groupBy("person_id").agg(F.min("first_mention_date").alias("first_mention_date")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit.operators import notes as note_ops
 from cohortkit.operators import sampling
@@ -50,3 +51,18 @@ def cohort_note_mentions(cohort: DataFrame, tables: Tables,
     """In-period notes that name a study drug, per cohort person."""
     return note_ops.note_mentions_in_period(cohort, tables.person, tables.note_metadata,
                                             tables.note_text, study.keywords)
+
+
+def first_mention_delay(cohort: DataFrame, tables: Tables,
+                        study: StudyDefinition = STUDY) -> DataFrame:
+    """Days from each person's cohort start to their first dated note naming a study drug.
+
+    Columns: person_id, cohort_start_date, first_mention_date, days_from_start
+    (negative when the first mention precedes the cohort start).
+    """
+    starts = cohort.groupBy("person_id").agg(F.min("start_date").alias("cohort_start_date"))
+    firsts = note_ops.first_mention_dates(starts, tables.person, tables.note_metadata,
+                                          tables.note_text, study.keywords)
+    return (starts.join(firsts, "person_id")
+            .select("person_id", "cohort_start_date", "first_mention_date",
+                    F.datediff("first_mention_date", "cohort_start_date").alias("days_from_start")))

@@ -91,3 +91,44 @@ def source_agreement(cohort: DataFrame, exposed: DataFrame, mentioned: DataFrame
     return (flagged.select(F.coalesce(F.col("exposed"), F.lit(False)).alias("exposed"),
                            F.coalesce(F.col("mentioned"), F.lit(False)).alias("mentioned"))
             .groupBy("exposed", "mentioned").agg(F.count(F.lit(1)).alias("persons")))
+
+
+def gender_table(full: DataFrame, mention: DataFrame, person: DataFrame, concept: DataFrame,
+                 study: StudyDefinition = STUDY) -> DataFrame:
+    """Gender percentages of two groups: (gender, full_cohort_pct, pattern_match_cohort_pct).
+
+    Gender is the upper-cased, trimmed name of the person's gender concept
+    ('UNKNOWN' when the concept is missing). Totals count member rows before
+    the person lookup, as in the age table.
+    """
+    members = memberships(full, mention, study)
+    names = concept.select(F.col("concept_id").alias("gender_concept_id"),
+                           F.upper(F.trim(F.col("concept_name"))).alias("_name"))
+    genders = (person.select("person_id", "gender_concept_id")
+               .join(names, "gender_concept_id", "left")
+               .select("person_id", F.coalesce(F.col("_name"), F.lit("UNKNOWN")).alias("gender")))
+    full_label, mention_label = _labels(study)
+    counts = (members.join(genders, "person_id").groupBy("gender")
+              .agg(F.count(F.when(F.col("cohort_name") == full_label, 1)).alias("full_count"),
+                   F.count(F.when(F.col("cohort_name") == mention_label, 1))
+                   .alias("pattern_count")))
+    with_totals = report_ops.attach_totals(counts, members, dict(zip(TOTAL_COLUMNS,
+                                                                     _labels(study))))
+    return with_totals.select(
+        "gender",
+        exact_percent(F.col("full_count"), F.col("full_total")).alias("full_cohort_pct"),
+        exact_percent(F.col("pattern_count"), F.col("pattern_total"))
+        .alias("pattern_match_cohort_pct"))
+
+
+def entries_by_year(cohort: DataFrame, exposed: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """People entering the cohort per calendar year, with how many are exposed or mentioned."""
+    entries = (cohort.groupBy("person_id").agg(F.min("start_date").alias("entry_date"))
+               .join(exposed.select("person_id").distinct().withColumn("_exposed", F.lit(1)),
+                     "person_id", "left")
+               .join(mentioned.select("person_id").distinct().withColumn("_mentioned", F.lit(1)),
+                     "person_id", "left"))
+    return (entries.groupBy(F.year("entry_date").alias("entry_year"))
+            .agg(F.count(F.lit(1)).alias("persons"),
+                 F.count("_exposed").alias("exposed"),
+                 F.count("_mentioned").alias("mentioned")))

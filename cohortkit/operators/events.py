@@ -88,6 +88,17 @@ def first_event(observed: DataFrame) -> DataFrame:
                         "end_date", "op_start_date", "op_end_date", "visit_occurrence_id")
 
 
+def first_event_bounds(observed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each person's first observed event with only its ordering columns (and ``carry``).
+
+    The lean form of ``first_event`` for pipelines that need only the start
+    and the period: the aggregate then carries (and the scan reads) nothing
+    more.
+    """
+    return first_per_group(observed, ["person_id"], EVENT_ORDER,
+                           ["start_date", "event_id", "op_start_date", "op_end_date", *carry])
+
+
 def number_events(observed: DataFrame) -> DataFrame:
     """Every observed row with its ordinal per person by start, event id and period."""
     return number_within(observed, "person_id", list(EVENT_ORDER), "ordinal")

@@ -85,7 +85,14 @@ def build_cohort(tables: Tables, codesets: DataFrame, spec: CohortSpec = CohortS
     """
     observed = observed_events(tables, codesets, spec)
     if spec.first_event_only:
-        events = event_ops.primary_events(observed)
+        # Only the start and the period are needed downstream (the end date
+        # too when rules are applied), so the first-event aggregate carries
+        # nothing else and the scan prunes the other columns.
+        carry = ("end_date",) if spec.required_rules else ()
+        events = (event_ops.first_event_bounds(observed, carry)
+                  .withColumn("event_id", F.lit(1).cast("long")))
+        if not spec.required_rules:
+            events = events.withColumn("end_date", F.lit(None).cast("date"))
     else:
         events = observed.select(*cohort_ops.QUALIFIED_COLUMNS)
     if spec.required_rules:

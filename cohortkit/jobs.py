@@ -107,12 +107,14 @@ def current_note_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- vocabulary
 
 def seed_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study seeds (one repeated, one absent) that exist in the vocabulary, valid or not."""
     tables = _tables(spark, data_dir)
     seeds = vocab.seed_frame(spark, {0: SEED_LOOKUP_IDS})
     return vocab.seed_concepts(tables.concept, seeds).select("concept_id")
 
 
 def valid_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable mapping edges: exact 'Maps to' relationships that are not invalidated."""
     edges = _tables(spark, data_dir).concept_relationship
     return vocab.valid_vocabulary(edges, vocab.MAPS_TO).select(
         "concept_id_1", "concept_id_2", "relationship_id", "valid_start_date",
@@ -125,6 +127,7 @@ def _diagnosis_seeds(spark: SparkSession) -> DataFrame:
 
 
 def expand_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid descendants of the diagnosis seed at any depth, the seed itself included if valid."""
     tables = _tables(spark, data_dir)
     found = vocab.expand_descendants(tables.concept, tables.concept_ancestor,
                                      _diagnosis_seeds(spark))
@@ -141,16 +144,19 @@ def _diagnosis_parts(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def expand_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source codes mapping by one valid 'Maps to' edge onto the diagnosis seed or its descendants."""
     _, _, mapped = _diagnosis_parts(_tables(spark, data_dir))
     return mapped.select("concept_id").distinct()
 
 
 def union_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosis concept set: seeds, valid descendants and mapped source codes, once each."""
     parts = _diagnosis_parts(_tables(spark, data_dir))
     return vocab.union_concepts(*parts).select("concept_id")
 
 
 def stack_codesets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each codeset resolved on its own, tagged with its number and stacked."""
     tables = _tables(spark, data_dir)
     sets = {}
     for codeset_id, seed_ids in STUDY.codeset_seeds.items():
@@ -164,6 +170,7 @@ def stack_codesets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_concept_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both study codesets (diagnosis 0, drugs 1) resolved together."""
     return _codesets(_tables(spark, data_dir))
 
 
@@ -175,6 +182,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def codeset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concepts per codeset and the coded rows and people they match."""
     tables = _tables(spark, data_dir)
     return cohort_plan.codeset_sizes(tables, _codesets(tables), STUDY)
 
@@ -182,38 +190,46 @@ def codeset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- events
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis rows in event form; a missing end is the day after the start."""
     return event_ops.normalize_events(_tables(spark, data_dir).condition_occurrence)
 
 
 def events_in_codeset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis events whose concept is in the diagnosis codeset."""
     tables = _tables(spark, data_dir)
     return cohort_plan.diagnosis_events(tables, _codesets(tables), STUDY.diagnosis_codeset)
 
 
 def attach_observation_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each diagnosis event paired with every observation period containing its start."""
     return _observed(_tables(spark, data_dir))
 
 
 def require_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed events with 180 days of observation before and 30 after their start."""
     return event_ops.require_observation(_observed(_tables(spark, data_dir)),
                                          WINDOWED_SPEC.prior_days, WINDOWED_SPEC.post_days)
 
 
 def first_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's first observed diagnosis event, with its source event id."""
     return event_ops.first_event(_observed(_tables(spark, data_dir)))
 
 
 def number_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observed diagnosis event with its position in the person's history."""
     numbered = event_ops.number_events(_observed(_tables(spark, data_dir)))
     return numbered.select("event_id", "person_id", "start_date", "end_date", "op_start_date",
                            "op_end_date", "ordinal")
 
 
 def primary_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The qualified events: each person's first observed diagnosis, numbered 1."""
     return _qualified(_tables(spark, data_dir))
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and people left after each stage of cohort building."""
     tables = _tables(spark, data_dir)
     return cohort_plan.cohort_attrition(tables, _codesets(tables), CohortSpec(), STUDY)
 
@@ -221,35 +237,43 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- eras
 
 def observation_period_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's overlapping or touching observation periods merged into spans."""
     return cohort_plan.observation_period_eras(_tables(spark, data_dir), gap_days=0)
 
 
 def drug_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study-drug exposures merged into eras with a 30-day gap, with exposure counts."""
     tables = _tables(spark, data_dir)
     return cohort_plan.drug_eras(tables, _codesets(tables), ERA_GAP_DAYS, STUDY)
 
 
 def interval_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and padded end boundaries of the diagnosis intervals (30-day gap)."""
     return interval_ops.interval_boundaries(_intervals(_tables(spark, data_dir)), ERA_GAP_DAYS)
 
 
 def interval_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running balance of open diagnosis intervals per person; zero ends an era."""
     return _balances(_tables(spark, data_dir))
 
 
 def next_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each diagnosis start, the first era boundary on or after it."""
     return _next_boundaries(_tables(spark, data_dir))
 
 
 def era_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis eras from their boundaries: earliest start per padded end."""
     return interval_ops.era_bounds(_next_boundaries(_tables(spark, data_dir)), ERA_GAP_DAYS)
 
 
 def collapse_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis intervals merged into eras with a 30-day gap."""
     return interval_ops.collapse_eras(_intervals(_tables(spark, data_dir)), ERA_GAP_DAYS)
 
 
 def all_events_era_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eras from every observed diagnosis, each to its period's end, 30-day gap."""
     tables = _tables(spark, data_dir)
     return cohort_plan.all_events_eras(tables, _codesets(tables), ERA_GAP_DAYS)
 
@@ -257,12 +281,14 @@ def all_events_era_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- inclusion rules and exits
 
 def attach_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inclusion rules each qualified event meets (prescription, linked note)."""
     tables = _tables(spark, data_dir)
     events = _qualified(tables)
     return cohort_ops.attach_rule_hits(events, _hits(tables, events))
 
 
 def inclusion_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inclusion rules each qualified event meets, as a bit mask."""
     tables = _tables(spark, data_dir)
     events = _qualified(tables)
     masked = cohort_ops.inclusion_mask(events, _hits(tables, events))
@@ -270,6 +296,7 @@ def inclusion_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_included_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prescribed person's first observed diagnosis event."""
     tables = _tables(spark, data_dir)
     observed = _observed(tables)
     events = event_ops.primary_events(observed)
@@ -281,6 +308,7 @@ def first_included_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_inclusion_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualified events of people with both a study-drug prescription and a linked note."""
     tables = _tables(spark, data_dir)
     events = _qualified(tables)
     return cohort_ops.apply_inclusion_rules(events, _hits(tables, events),
@@ -288,15 +316,18 @@ def apply_inclusion_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate exit dates of each qualified event, on or after its start."""
     return cohort_ops.exit_candidates(_qualified(_tables(spark, data_dir)))
 
 
 def earliest_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each qualified event's earliest candidate exit date."""
     candidates = cohort_ops.exit_candidates(_qualified(_tables(spark, data_dir)))
     return cohort_ops.earliest_exit(candidates)
 
 
 def cohort_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort rows ending with the observation period of the qualified event."""
     return cohort_ops.cohort_exit(_qualified(_tables(spark, data_dir)))
 
 
@@ -320,11 +351,13 @@ def save_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_with_rules_and_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort with a 180/30-day observation window and both inclusion rules."""
     tables = _tables(spark, data_dir)
     return cohort_plan.build_cohort(tables, _codesets(tables), WINDOWED_SPEC, STUDY)
 
 
 def exposed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort people who also have a coded study-drug prescription, at any date."""
     tables = _tables(spark, data_dir)
     codesets = _codesets(tables)
     cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
@@ -332,18 +365,21 @@ def exposed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of 200 cohort people (seeded MD5 rank)."""
     return notes_plan.sample_patients(_cohort(_tables(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- notes
 
 def link_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All notes and note text of cohort people, linked through the record number."""
     tables = _tables(spark, data_dir)
     return note_ops.link_notes(_cohort(tables), tables.person, tables.note_metadata,
                                tables.note_text)
 
 
 def notes_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Note metadata of cohort people dated within their cohort period."""
     tables = _tables(spark, data_dir)
     dated = note_ops.notes_in_period(_cohort(tables), tables.person, tables.note_metadata)
     return dated.select("person_id", "cohort_start_date", "cohort_end_date", "deid_note_key",
@@ -351,17 +387,20 @@ def notes_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort people's notes written within their cohort period, with text."""
     tables = _tables(spark, data_dir)
     return notes_plan.cohort_notes(_cohort(tables), tables)
 
 
 def preview_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fixed first 200 rows of the cohort note extract."""
     tables = _tables(spark, data_dir)
     return notes_plan.preview_notes(notes_plan.cohort_notes(_cohort(tables), tables),
                                     PREVIEW_ROWS)
 
 
 def sample_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract row of 200 notes chosen by the seeded MD5 of their key."""
     tables = _tables(spark, data_dir)
     return notes_plan.sample_notes(notes_plan.cohort_notes(_cohort(tables), tables))
 
@@ -375,36 +414,43 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Note text rows naming a study drug, ignoring letter case."""
     text = _tables(spark, data_dir).note_text
     return note_ops.match_keywords(text, STUDY.keywords).select("deid_note_key", "note_text")
 
 
 def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each study-drug name per note."""
     return note_ops.keyword_hits(_tables(spark, data_dir).note_text, STUDY.keywords)
 
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort people with at least one linked note that has a text row."""
     tables = _tables(spark, data_dir)
     return note_ops.people_with_notes(_cohort(tables), tables.person, tables.note_metadata,
                                       tables.note_text)
 
 
 def mention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled cohort people with a linked note naming a study drug."""
     tables = _tables(spark, data_dir)
     return notes_plan.sampled_mention_cohort(_cohort(tables), tables)
 
 
 def mention_cohort_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort people with a linked note naming a study drug, whole cohort."""
     tables = _tables(spark, data_dir)
     return notes_plan.mention_cohort(_cohort(tables), tables)
 
 
 def mention_cohort_case_sensitive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As the unsampled mention cohort, matching names only in lower case."""
     tables = _tables(spark, data_dir)
     return notes_plan.mention_cohort(_cohort(tables), tables, case_sensitive=True)
 
 
 def cohort_note_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-period notes naming a study drug, with their first service date."""
     tables = _tables(spark, data_dir)
     return notes_plan.cohort_note_mentions(_cohort(tables), tables)
 
@@ -420,33 +466,40 @@ def streaming_note_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def label_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full and sampled mention cohorts stacked as labelled memberships."""
     return _members(_tables(spark, data_dir))
 
 
 def cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member rows per labelled group: the age table's denominators."""
     return report_ops.cohort_totals(_members(_tables(spark, data_dir)))
 
 
 def attach_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled members with their birth year."""
     tables = _tables(spark, data_dir)
     return report_ops.attach_demographics(_members(tables), tables.person)
 
 
 def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's age in 2025 and ten-year age band."""
     return report_ops.age_bands(_tables(spark, data_dir).person, STUDY.as_of_year)
 
 
 def pivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per age band, one count column per group."""
     tables = _tables(spark, data_dir)
     return report_plan.band_counts(_members(tables), tables.person, STUDY)
 
 
 def attach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band counts with both groups' totals."""
     tables = _tables(spark, data_dir)
     return report_plan.band_counts_with_totals(_members(tables), tables.person, STUDY)
 
 
 def percent_of_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band counts as exact two-decimal percentages of each group's total."""
     tables = _tables(spark, data_dir)
     cohort = _cohort(tables)
     return report_plan.age_table(cohort, notes_plan.sampled_mention_cohort(cohort, tables),
@@ -465,6 +518,7 @@ def age_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_table_fanout_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age table with every percentage multiplied by the number of non-empty groups."""
     tables = _tables(spark, data_dir)
     cohort = _cohort(tables)
     return report_plan.age_table(cohort, notes_plan.sampled_mention_cohort(cohort, tables),
@@ -472,6 +526,7 @@ def age_table_fanout_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_table_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age table against the mention cohort of the whole cohort."""
     tables = _tables(spark, data_dir)
     cohort = _cohort(tables)
     return report_plan.age_table(cohort, notes_plan.mention_cohort(cohort, tables),
@@ -479,10 +534,12 @@ def age_table_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age table with each band's display position, youngest first."""
     return report_ops.order_report(percent_of_cohort(spark, data_dir))
 
 
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, base and age mix of the full, exposed, sampled and mention groups."""
     tables = _tables(spark, data_dir)
     codesets = _codesets(tables)
     cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
@@ -497,6 +554,7 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort people cross-tabulated by coded prescription and note mention."""
     tables = _tables(spark, data_dir)
     codesets = _codesets(tables)
     cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)

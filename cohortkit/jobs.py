@@ -18,6 +18,7 @@ from cohortkit.operators import intervals as interval_ops
 from cohortkit.operators import notes as note_ops
 from cohortkit.operators import report as report_ops
 from cohortkit.operators import vocabulary as vocab
+from cohortkit.operators.joins import materialize
 from cohortkit.plans import cohort as cohort_plan
 from cohortkit.plans import notes as notes_plan
 from cohortkit.plans import report as report_plan
@@ -61,12 +62,22 @@ def _cohort(tables: Tables) -> DataFrame:
     return cohort_plan.build_cohort(tables, _codesets(tables), CohortSpec(), STUDY)
 
 
+def _shared_cohort(tables: Tables, codesets: DataFrame | None = None) -> DataFrame:
+    """The cohort, stored once for jobs that read it in several branches.
+
+    Materializing cuts the lineage and keeps every branch (groups, samples,
+    note searches) from recomputing the event and observation joins.
+    """
+    codesets = _codesets(tables) if codesets is None else codesets
+    return materialize(cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY))
+
+
 def _hits(tables: Tables, events: DataFrame) -> DataFrame:
     return cohort_plan.rule_hits(tables, _codesets(tables), events, STUDY)
 
 
 def _members(tables: Tables) -> DataFrame:
-    cohort = _cohort(tables)
+    cohort = _shared_cohort(tables)
     return report_plan.memberships(cohort, notes_plan.sampled_mention_cohort(cohort, tables))
 
 
@@ -501,7 +512,7 @@ def attach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def percent_of_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band counts as exact two-decimal percentages of each group's total."""
     tables = _tables(spark, data_dir)
-    cohort = _cohort(tables)
+    cohort = _shared_cohort(tables)
     return report_plan.age_table(cohort, notes_plan.sampled_mention_cohort(cohort, tables),
                                  tables.person, STUDY)
 
@@ -520,7 +531,7 @@ def age_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_table_fanout_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age table with every percentage multiplied by the number of non-empty groups."""
     tables = _tables(spark, data_dir)
-    cohort = _cohort(tables)
+    cohort = _shared_cohort(tables)
     return report_plan.age_table(cohort, notes_plan.sampled_mention_cohort(cohort, tables),
                                  tables.person, STUDY, fanout_compat=True)
 
@@ -528,7 +539,7 @@ def age_table_fanout_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_table_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age table against the mention cohort of the whole cohort."""
     tables = _tables(spark, data_dir)
-    cohort = _cohort(tables)
+    cohort = _shared_cohort(tables)
     return report_plan.age_table(cohort, notes_plan.mention_cohort(cohort, tables),
                                  tables.person, STUDY)
 
@@ -542,7 +553,7 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, base and age mix of the full, exposed, sampled and mention groups."""
     tables = _tables(spark, data_dir)
     codesets = _codesets(tables)
-    cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
+    cohort = _shared_cohort(tables, codesets)
     sample = notes_plan.sample_patients(cohort)
     groups = {
         "full": (cohort, "full"),
@@ -557,7 +568,7 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort people cross-tabulated by coded prescription and note mention."""
     tables = _tables(spark, data_dir)
     codesets = _codesets(tables)
-    cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
+    cohort = _shared_cohort(tables, codesets)
     exposed = cohort_plan.exposed_cohort(cohort, tables, codesets, STUDY)
     return report_plan.source_agreement(cohort, exposed, notes_plan.mention_cohort(cohort, tables))
 
@@ -567,7 +578,7 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender percentages of the full cohort and the sampled mention cohort."""
     tables = _tables(spark, data_dir)
-    cohort = _cohort(tables)
+    cohort = _shared_cohort(tables)
     return report_plan.gender_table(cohort, notes_plan.sampled_mention_cohort(cohort, tables),
                                     tables.person, tables.concept, STUDY)
 
@@ -576,7 +587,7 @@ def cohort_entries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort entries per year, with the exposed and text-mentioned among them."""
     tables = _tables(spark, data_dir)
     codesets = _codesets(tables)
-    cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
+    cohort = _shared_cohort(tables, codesets)
     exposed = cohort_plan.exposed_cohort(cohort, tables, codesets, STUDY)
     return report_plan.entries_by_year(cohort, exposed, notes_plan.mention_cohort(cohort, tables))
 

@@ -523,9 +523,10 @@ def age_table(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = sinks.save_table(_cohort(tables), table_folder(spark, "cohort"))
     mention = notes_plan.sampled_mention_cohort(cohort, tables)
     table = report_plan.age_table(cohort, mention, tables.person, STUDY)
-    sinks.export_csv(report_ops.sort_bands(table).coalesce(1),
-                     f"{run_folder(spark, 'reports')}/age_table")
-    return table
+    path = f"{run_folder(spark, 'reports')}/age_table"
+    sinks.export_csv(report_ops.sort_bands(table).coalesce(1), path)
+    # The exported report, read back with its types, is the result.
+    return sinks.read_csv(spark, path, table.schema)
 
 
 def age_table_fanout_compat(spark: SparkSession, data_dir: str) -> DataFrame:

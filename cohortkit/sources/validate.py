@@ -12,6 +12,7 @@ stored values as JSON and the reason) form a quarantine folder per table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,16 +81,21 @@ def _status_counts(spark: SparkSession, folder: str, name: str,
 
 
 def validate_inputs(spark: SparkSession, source_folder: str, output_folder: str,
-                    tables: tuple[str, ...] = INPUT_TABLES) -> DataFrame:
+                    tables: tuple[str, ...] = INPUT_TABLES, parallel_jobs: int = 4) -> DataFrame:
     """Validate each input table, write accepted and quarantined rows, report counts.
 
+    The tables are independent, so their write jobs are submitted
+    concurrently (``parallel_jobs`` at a time) and share the cluster.
     Returns one row per table: table_name, rows_read, rows_accepted,
     rows_rejected (read = accepted + rejected).
     """
-    reports = []
-    for name in tables:
-        declared = DECLARED[name]
-        folder = f"{output_folder.rstrip('/')}/{name}"
-        write_classified(classify_rows(read_raw(spark, source_folder, name), declared), folder)
-        reports.append(_status_counts(spark, folder, name, declared))
+    folders = {name: f"{output_folder.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        raw = read_raw(spark, source_folder, name)
+        write_classified(classify_rows(raw, DECLARED[name]), folders[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        list(pool.map(write, tables))
+    reports = [_status_counts(spark, folders[name], name, DECLARED[name]) for name in tables]
     return reduce(DataFrame.unionByName, reports)

@@ -56,11 +56,27 @@ def start_mention_stream(mentions: DataFrame, sink_folder: str, checkpoint_folde
     return writer.start()
 
 
-def run_mention_stream(spark: SparkSession, text_folder: str, cohort: DataFrame,
-                       tables: Tables, work_folder: str, study: StudyDefinition = STUDY,
-                       file_pattern: str = "note_text.parquet") -> DataFrame:
-    """Process all note text available in ``text_folder`` and return the mention table."""
-    stream = read_text_stream(spark, text_folder, file_pattern)
+def text_stream_source(spark: SparkSession, data_folder: str,
+                       table: str = "note_text") -> tuple[str, str | None]:
+    """Where to stream a table of a data folder from: (folder, file-name filter).
+
+    A table stored as a folder of part files streams from that folder; a
+    table stored as one file streams from the data folder, filtered to that
+    file's name.
+    """
+    path = f"{data_folder.rstrip('/')}/{table}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+        return data_folder, f"{table}.parquet"
+    return path, None
+
+
+def run_mention_stream(spark: SparkSession, data_folder: str, cohort: DataFrame,
+                       tables: Tables, work_folder: str,
+                       study: StudyDefinition = STUDY) -> DataFrame:
+    """Stream all note text available in ``data_folder`` and return the mention table."""
+    folder, file_pattern = text_stream_source(spark, data_folder)
+    stream = read_text_stream(spark, folder, file_pattern)
     mentions = mention_stream(stream, cohort, tables.person, tables.note_metadata,
                               study.keywords)
     sink = f"{work_folder}/mentions"

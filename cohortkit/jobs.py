@@ -312,10 +312,7 @@ def first_included_event(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = _observed(tables)
     events = event_ops.primary_events(observed)
     masked = cohort_ops.inclusion_mask(events, _hits(tables, events))
-    included = masked.where(F.col("inclusion_rule_mask").bitwiseAND(F.lit(1)) == F.lit(1))
-    first = event_ops.first_event(observed.join(included.select("person_id"), "person_id",
-                                                "left_semi"))
-    return first.drop("visit_occurrence_id")
+    return cohort_ops.first_included_event(observed, masked, rule_id=0)
 
 
 def apply_inclusion_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,22 @@ def inclusion_mask(events: DataFrame, hits: DataFrame) -> DataFrame:
         F.coalesce(F.col("inclusion_rule_mask"), F.lit(0).cast("long")).alias("inclusion_rule_mask"))
 
 
+def first_included_event(observed: DataFrame, masked: DataFrame, rule_id: int) -> DataFrame:
+    """Each person's first observed event, among people whose mask has ``rule_id`` set.
+
+    ``observed`` holds every observed (event, period) row; ``masked`` holds the
+    qualified events with their ``inclusion_rule_mask``.
+    """
+    bit = 1 << rule_id
+    included = (masked.where(F.col("inclusion_rule_mask").bitwiseAND(F.lit(bit)) == F.lit(bit))
+                .select("person_id").distinct())
+    kept = observed.join(included, "person_id", "left_semi")
+    order = ["start_date", "event_id", "op_start_date", "op_end_date"]
+    first = first_per_group(kept, ["person_id"], order, [*order, "end_date"])
+    return first.select("person_id", F.col("event_id").alias("source_event_id"), "start_date",
+                        "end_date", "op_start_date", "op_end_date")
+
+
 def required_mask(rules: Iterable[int]) -> int:
     mask = 0
     for rule in rules:

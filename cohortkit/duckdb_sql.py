@@ -560,6 +560,51 @@ WHERE l.deid_service_date IS NOT NULL
 GROUP BY c.person_id, c.start_date"""
 
 
+NOTE_TYPE_MENTIONS = "WITH " + _EVENTS + """,
+records AS (
+    SELECT DISTINCT p.person_id, p.person_source_value
+    FROM cohort c JOIN person p ON p.person_id = c.person_id
+),
+typed AS (
+    SELECT DISTINCT m.deid_note_key, m.patientepicid,
+           CASE WHEN m.note_type IS NULL OR trim(m.note_type) = '' THEN 'unknown'
+                ELSE lower(trim(m.note_type)) END AS note_type
+    FROM note_metadata m
+    WHERE m.deid_note_key IN (SELECT deid_note_key FROM note_text)
+      AND m.patientepicid IN (SELECT person_source_value FROM records)
+),
+mentioning AS (
+    SELECT DISTINCT deid_note_key FROM note_text
+    WHERE contains(lower(note_text), 'zentrolix') OR contains(lower(note_text), 'quorvadine')
+)
+SELECT t.note_type, count(DISTINCT t.deid_note_key) AS notes,
+       count(DISTINCT t.deid_note_key) FILTER (WHERE t.deid_note_key IN
+           (SELECT deid_note_key FROM mentioning)) AS mentioning_notes,
+       count(DISTINCT r.person_id) AS persons
+FROM typed t
+LEFT JOIN records r ON r.person_source_value = t.patientepicid
+     AND t.deid_note_key IN (SELECT deid_note_key FROM mentioning)
+GROUP BY t.note_type"""
+
+EXPOSURE_MENTION_ORDER = "WITH " + _NOTES + """,
+first_exposure AS (
+    SELECT person_id, min(drug_exposure_start_date) AS first_exposure_date FROM drug_exposure
+    WHERE drug_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = 1)
+    GROUP BY person_id
+),
+first_mention AS (
+    SELECT person_id, min(deid_service_date) AS first_mention_date FROM linked
+    WHERE deid_service_date IS NOT NULL
+      AND (contains(lower(note_text), 'zentrolix') OR contains(lower(note_text), 'quorvadine'))
+    GROUP BY person_id
+)
+SELECT e.person_id, e.first_exposure_date, m.first_mention_date,
+       CAST(date_diff('day', e.first_exposure_date, m.first_mention_date) AS INTEGER)
+           AS days_exposure_to_mention
+FROM first_exposure e JOIN first_mention m ON m.person_id = e.person_id
+WHERE e.person_id IN (SELECT person_id FROM cohort)"""
+
+
 def statements() -> dict[str, str]:
     """Job name -> DuckDB statement of its result."""
     return {
@@ -634,4 +679,6 @@ def statements() -> dict[str, str]:
         "gender_table": GENDER_TABLE,
         "cohort_entries_by_year": COHORT_ENTRIES_BY_YEAR,
         "first_mention_delay": FIRST_MENTION_DELAY,
+        "note_type_mentions": NOTE_TYPE_MENTIONS,
+        "exposure_mention_order": EXPOSURE_MENTION_ORDER,
     }

@@ -594,3 +594,24 @@ def first_mention_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from cohort start to the first dated note naming a study drug."""
     tables = _tables(spark, data_dir)
     return notes_plan.first_mention_delay(_cohort(tables), tables)
+
+
+def note_type_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked, mentioning notes and mentioned people per normalized note type."""
+    tables = _tables(spark, data_dir)
+    return notes_plan.note_type_mentions(_cohort(tables), tables)
+
+
+def exposure_mention_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For cohort people both prescribed and mentioned: which came first, and by how many days."""
+    tables = _tables(spark, data_dir)
+    codesets = _codesets(tables)
+    cohort = _shared_cohort(tables, codesets)
+    exposed = cohort_plan.first_exposure_dates(tables, codesets, STUDY)
+    mentioned = note_ops.first_mention_dates(cohort, tables.person, tables.note_metadata,
+                                             tables.note_text, STUDY.keywords)
+    both = (cohort.select("person_id").distinct()
+            .join(exposed, "person_id").join(mentioned, "person_id"))
+    return both.select(
+        "person_id", "first_exposure_date", "first_mention_date",
+        F.datediff("first_mention_date", "first_exposure_date").alias("days_exposure_to_mention"))

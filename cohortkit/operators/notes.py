@@ -157,3 +157,41 @@ def first_mention_dates(people: DataFrame, person: DataFrame, metadata: DataFram
     linked = with_record_number(people.select("person_id").distinct(), person)
     return (linked.join(per_record, "person_source_value")
             .groupBy("person_id").agg(F.min("first_mention_date").alias("first_mention_date")))
+
+
+def normalized_note_type(column: str = "note_type") -> F.Column:
+    """Note type trimmed and lower-cased; 'unknown' when missing or blank."""
+    cleaned = F.lower(F.trim(F.col(column)))
+    return F.when(cleaned.isNull() | (cleaned == ""), F.lit("unknown")).otherwise(cleaned)
+
+
+def note_type_mentions(people: DataFrame, person: DataFrame, metadata: DataFrame,
+                       text: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Per normalized note type: linked notes, mentioning notes and mentioned people.
+
+    Notes count when they have a text row and link to one of ``people``
+    through the record number (any date). A note delivered under several
+    types counts under each. People are attached per (type, record number),
+    never per note, so a shared record number adds one row per person.
+    """
+    records = with_record_number(people.select("person_id").distinct(), person)
+    with_text = text.select("deid_note_key").distinct()
+    matched = matching_note_keys(text, keywords).withColumn("_mentions", F.lit(True))
+    typed = (metadata.select("deid_note_key",
+                             F.col("patientepicid").alias("person_source_value"),
+                             normalized_note_type().alias("note_type"))
+             .join(with_text, "deid_note_key", "left_semi")
+             .join(records.select("person_source_value").distinct(), "person_source_value",
+                   "left_semi")
+             .join(matched, "deid_note_key", "left"))
+    notes = typed.groupBy("note_type").agg(
+        F.count_distinct("deid_note_key").alias("notes"),
+        F.count_distinct(F.when(F.col("_mentions"), F.col("deid_note_key")))
+        .alias("mentioning_notes"))
+    mention_records = (typed.where(F.col("_mentions"))
+                       .select("note_type", "person_source_value").distinct())
+    persons = (mention_records.join(records, "person_source_value")
+               .groupBy("note_type").agg(F.count_distinct("person_id").alias("persons")))
+    return (notes.join(persons, "note_type", "left")
+            .select("note_type", "notes", "mentioning_notes",
+                    F.coalesce(F.col("persons"), F.lit(0)).alias("persons")))

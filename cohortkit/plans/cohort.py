@@ -197,3 +197,14 @@ def codeset_sizes(tables: Tables, codesets: DataFrame,
             .select("codeset_id", "concepts",
                     F.coalesce(F.col("events"), F.lit(0)).alias("events"),
                     F.coalesce(F.col("persons"), F.lit(0)).alias("persons")))
+
+
+def first_exposure_dates(tables: Tables, codesets: DataFrame,
+                         study: StudyDefinition = STUDY) -> DataFrame:
+    """(person_id, first_exposure_date): each person's earliest study-drug exposure."""
+    members = vocab.codeset_members(codesets, study.drug_codeset)
+    exposures = tables.drug_exposure.select(
+        "person_id", F.col("drug_concept_id").alias("concept_id"), "drug_exposure_start_date")
+    return (exposures.join(members, "concept_id", "left_semi")
+            .groupBy("person_id")
+            .agg(F.min("drug_exposure_start_date").alias("first_exposure_date")))

@@ -66,3 +66,10 @@ def first_mention_delay(cohort: DataFrame, tables: Tables,
     return (starts.join(firsts, "person_id")
             .select("person_id", "cohort_start_date", "first_mention_date",
                     F.datediff("first_mention_date", "cohort_start_date").alias("days_from_start")))
+
+
+def note_type_mentions(cohort: DataFrame, tables: Tables,
+                       study: StudyDefinition = STUDY) -> DataFrame:
+    """Which kinds of cohort notes name a study drug, and for how many people."""
+    return note_ops.note_type_mentions(cohort, tables.person, tables.note_metadata,
+                                       tables.note_text, study.keywords)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from cohortkit import jobs
@@ -12,7 +15,10 @@ PLAN_JOBS = ["build_cohort_plan", "mention_cohort_unsampled", "age_table_unsampl
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
 
 
 def _job(spark, folder, name):
@@ -33,10 +39,11 @@ def test_plan_stays_in_the_jvm_without_cartesian_products(spark, data_root, name
 def test_condition_scan_reads_only_needed_columns(spark, data_root):
     tables = jobs._tables(spark, f"{data_root}/sf0.001")
     plan = _plan(jobs._cohort(tables))
-    scans = [line for line in plan.splitlines() if "condition_occurrence" in line]
-    assert scans
-    for line in scans:
-        assert "visit_occurrence_id" not in line.split("ReadSchema")[-1] or "ReadSchema" not in line
+    schemas = [line for line in plan.splitlines()
+               if line.startswith("ReadSchema") and "condition_start_date" in line]
+    assert schemas
+    for line in schemas:
+        assert "visit_occurrence_id" not in line and "condition_end_date" not in line
 
 
 def test_codeset_join_is_broadcast(spark, data_root):

@@ -120,8 +120,7 @@ def current_note_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study seeds (one repeated, one absent) that exist in the vocabulary, valid or not."""
     tables = _tables(spark, data_dir)
-    seeds = vocab.seed_frame(spark, {0: SEED_LOOKUP_IDS})
-    return vocab.seed_concepts(tables.concept, seeds).select("concept_id")
+    return vocab.seed_concepts(tables.concept, {0: SEED_LOOKUP_IDS}).select("concept_id")
 
 
 def valid_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,21 +131,20 @@ def valid_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         "valid_end_date", "invalid_reason")
 
 
-def _diagnosis_seeds(spark: SparkSession) -> DataFrame:
-    return vocab.seed_frame(spark, {STUDY.diagnosis_codeset:
-                                    STUDY.codeset_seeds[STUDY.diagnosis_codeset]})
+def _diagnosis_seeds() -> dict[int, tuple[int, ...]]:
+    return {STUDY.diagnosis_codeset: STUDY.codeset_seeds[STUDY.diagnosis_codeset]}
 
 
 def expand_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid descendants of the diagnosis seed at any depth, the seed itself included if valid."""
     tables = _tables(spark, data_dir)
     found = vocab.expand_descendants(tables.concept, tables.concept_ancestor,
-                                     _diagnosis_seeds(spark))
+                                     _diagnosis_seeds())
     return found.select("concept_id").distinct()
 
 
 def _diagnosis_parts(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    seeds = _diagnosis_seeds(tables.spark)
+    seeds = _diagnosis_seeds()
     present = vocab.seed_concepts(tables.concept, seeds)
     descendants = vocab.expand_descendants(tables.concept, tables.concept_ancestor, seeds)
     mapped = vocab.expand_mapped(tables.concept_relationship,
@@ -171,7 +169,7 @@ def stack_codesets(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir)
     sets = {}
     for codeset_id, seed_ids in STUDY.codeset_seeds.items():
-        seeds = vocab.seed_frame(spark, {codeset_id: seed_ids})
+        seeds = {codeset_id: seed_ids}
         present = vocab.seed_concepts(tables.concept, seeds)
         descendants = vocab.expand_descendants(tables.concept, tables.concept_ancestor, seeds)
         mapped = vocab.expand_mapped(tables.concept_relationship,

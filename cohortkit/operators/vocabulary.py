@@ -3,7 +3,8 @@
 A concept set starts from seed concept ids and grows in two ways: through
 the hierarchy (``concept_ancestor`` holds the transitive closure, so one
 join reaches every depth) and through mappings (source codes whose valid
-'Maps to' edge points at a member, one hop only).
+'Maps to' edge points at a member, one hop only). Seeds are literal ids
+per codeset, applied as filters at the scan.
 
 Validity rules, kept as the study defines them:
 * seeds are kept when they exist in ``concept``, whether valid or not;
@@ -12,36 +13,49 @@ Validity rules, kept as the study defines them:
 
 All functions carry a ``codeset_id`` column so that several sets resolve in
 one plan. The vocabulary does not grow with the number of patients, and
-seed tables are literal parameters, so these joins stay small.
+seeds are literal parameters, so these joins stay small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import bounded_broadcast, materialize
-from cohortkit.sources.schemas import CODESET_SCHEMA
 
 MAPS_TO = "Maps to"
+# Seed concept ids by codeset id.
+SeedMap = Mapping[int, Iterable[int]]
 
 
-def seed_frame(spark: SparkSession, seeds_by_id: Mapping[int, Iterable[int]]) -> DataFrame:
-    """(codeset_id, concept_id) rows for literal seed ids."""
-    rows = sorted({(int(cid), int(seed)) for cid, seeds in seeds_by_id.items() for seed in seeds})
-    return spark.createDataFrame(rows, CODESET_SCHEMA)
+def seed_match(df: DataFrame, column: str, seeds_by_id: SeedMap) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is a seed, once per codeset listing it.
 
-
-def seed_concepts(concept: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Distinct seeds that exist in ``concept``, valid or not.
-
-    Seed tables are literal parameters, so they are broadcast to the scan.
+    The seeds are literal study parameters, so the test is an ``isin``
+    filter that reaches the Parquet scan (row groups without a seed are
+    skipped), and each kept row is tagged with its codeset ids from a
+    literal map. No seed table is built or broadcast.
     """
-    return (concept.select("concept_id")
-            .join(F.broadcast(seeds.select("codeset_id", "concept_id")), "concept_id")
+    codesets_of: dict[int, set[int]] = {}
+    for codeset_id, ids in seeds_by_id.items():
+        for seed in ids:
+            codesets_of.setdefault(int(seed), set()).add(int(codeset_id))
+    if not codesets_of:
+        return df.where(F.lit(False)).withColumn("codeset_id", F.lit(None).cast("int"))
+    lookup = F.create_map(*chain.from_iterable(
+        (F.lit(seed).cast("long"), F.array(*[F.lit(c).cast("int") for c in sorted(sets)]))
+        for seed, sets in sorted(codesets_of.items())))
+    return (df.where(F.col(column).isin(sorted(codesets_of)))
+            .withColumn("codeset_id", F.explode(lookup[F.col(column).cast("long")])))
+
+
+def seed_concepts(concept: DataFrame, seeds_by_id: SeedMap) -> DataFrame:
+    """Distinct (codeset_id, concept_id) seeds that exist in ``concept``, valid or not."""
+    return (seed_match(concept.select("concept_id"), "concept_id", seeds_by_id)
             .select("codeset_id", "concept_id").distinct())
 
 
@@ -53,15 +67,18 @@ def valid_vocabulary(df: DataFrame, relationship: str | None = None) -> DataFram
     return kept
 
 
-def expand_descendants(concept: DataFrame, ancestor: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Valid descendants of the seeds at any depth, the seeds' own self pairs included."""
-    roots = seeds.select("codeset_id", F.col("concept_id").alias("ancestor_concept_id"))
-    reached = (ancestor.select("ancestor_concept_id", "descendant_concept_id")
-               .join(F.broadcast(roots), "ancestor_concept_id")
-               .select("codeset_id", F.col("descendant_concept_id").alias("concept_id"))
-               .distinct())
+def _descendants(concept: DataFrame, ancestor: DataFrame, seeds_by_id: SeedMap) -> DataFrame:
+    """(codeset_id, concept_id) valid descendants of the seeds, repeats kept."""
+    reached = seed_match(ancestor.select("ancestor_concept_id", "descendant_concept_id"),
+                         "ancestor_concept_id", seeds_by_id)
     valid = valid_vocabulary(concept).select("concept_id")
-    return reached.join(valid, "concept_id", "left_semi").select("codeset_id", "concept_id")
+    return (reached.select("codeset_id", F.col("descendant_concept_id").alias("concept_id"))
+            .join(valid, "concept_id", "left_semi").select("codeset_id", "concept_id"))
+
+
+def expand_descendants(concept: DataFrame, ancestor: DataFrame, seeds_by_id: SeedMap) -> DataFrame:
+    """Valid descendants of the seeds at any depth, the seeds' own self pairs included."""
+    return _descendants(concept, ancestor, seeds_by_id).distinct()
 
 
 def expand_mapped(relationship: DataFrame, targets: DataFrame) -> DataFrame:
@@ -90,23 +107,16 @@ def stack_codesets(sets_by_id: Mapping[int, DataFrame]) -> DataFrame:
 
 
 def resolve_concept_sets(concept: DataFrame, ancestor: DataFrame, relationship: DataFrame,
-                         seeds: DataFrame) -> DataFrame:
+                         seeds_by_id: SeedMap) -> DataFrame:
     """(codeset_id, concept_id): seeds, their valid descendants, codes mapping to either.
 
-    The three parts are stacked with repeats and made distinct once at the
-    end; the result is materialized, so every later size check and join
-    reads the small stored copy.
+    All codesets resolve in one plan. The three parts are stacked with
+    repeats and made distinct once at the end; the result is materialized,
+    so every later size check and join reads the small stored copy.
     """
     pairs = ["codeset_id", "concept_id"]
-    present = (concept.select("concept_id")
-               .join(F.broadcast(seeds.select(*pairs)), "concept_id").select(*pairs))
-    roots = seeds.select("codeset_id", F.col("concept_id").alias("ancestor_concept_id"))
-    descendants = (ancestor.select("ancestor_concept_id", "descendant_concept_id")
-                   .join(F.broadcast(roots), "ancestor_concept_id")
-                   .select("codeset_id", F.col("descendant_concept_id").alias("concept_id"))
-                   .join(valid_vocabulary(concept).select("concept_id"), "concept_id", "left_semi")
-                   .select(*pairs))
-    targets = present.unionByName(descendants)
+    present = seed_match(concept.select("concept_id"), "concept_id", seeds_by_id).select(*pairs)
+    targets = present.unionByName(_descendants(concept, ancestor, seeds_by_id))
     edges = valid_vocabulary(relationship, MAPS_TO).select("concept_id_1", "concept_id_2")
     mapped = (edges.join(targets.withColumnRenamed("concept_id", "concept_id_2"), "concept_id_2")
               .select("codeset_id", F.col("concept_id_1").alias("concept_id")))

@@ -29,9 +29,8 @@ from cohortkit.spec import STUDY, CohortSpec, StudyDefinition
 
 def resolve_codesets(tables: Tables, study: StudyDefinition = STUDY) -> DataFrame:
     """(codeset_id, concept_id) for every codeset of the study."""
-    seeds = vocab.seed_frame(tables.spark, study.codeset_seeds)
     return vocab.resolve_concept_sets(tables.concept, tables.concept_ancestor,
-                                      tables.concept_relationship, seeds)
+                                      tables.concept_relationship, study.codeset_seeds)
 
 
 def diagnosis_events(tables: Tables, codesets: DataFrame, codeset_id: int) -> DataFrame:

@@ -490,6 +490,21 @@ SELECT deid_note_key, patientepicid, deid_service_date, note_type, loaded_at FRO
     FROM note_metadata
 ) WHERE rn = 1"""
 
+COHORT_NOTES_CURRENT_VERSIONS = "WITH " + _EVENTS + """,
+current_meta AS (""" + CURRENT_NOTE_VERSIONS + """
+),
+text_once AS (
+    SELECT deid_note_key, min(note_text) AS note_text FROM note_text GROUP BY deid_note_key
+)
+SELECT c.person_id, p.person_source_value, c.start_date AS cohort_start_date,
+       c.end_date AS cohort_end_date, m.deid_note_key, m.note_type, m.deid_service_date,
+       t.note_text
+FROM cohort c
+JOIN person p ON p.person_id = c.person_id
+JOIN current_meta m ON m.patientepicid = p.person_source_value
+JOIN text_once t ON t.deid_note_key = m.deid_note_key
+WHERE m.deid_service_date BETWEEN c.start_date AND c.end_date"""
+
 VALIDATE_INPUTS = """
 SELECT 'concept' AS table_name, count(*) AS rows_read,
        count(*) FILTER (WHERE concept_id IS NOT NULL) AS rows_accepted,
@@ -674,6 +689,7 @@ def statements() -> dict[str, str]:
         "compare_sources": COMPARE_SOURCES,
         "source_agreement": SOURCE_AGREEMENT,
         "current_note_versions": CURRENT_NOTE_VERSIONS,
+        "cohort_notes_current_versions": COHORT_NOTES_CURRENT_VERSIONS,
         "validate_inputs": VALIDATE_INPUTS,
         "read_notes_csv": READ_NOTES_CSV,
         "gender_table": GENDER_TABLE,

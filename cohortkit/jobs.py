@@ -398,6 +398,12 @@ def cohort_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return notes_plan.cohort_notes(_cohort(tables), tables)
 
 
+def cohort_notes_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort note extract over current note versions; re-deliveries and text copies count once."""
+    tables = _tables(spark, data_dir)
+    return notes_plan.current_cohort_notes(_cohort(tables), tables)
+
+
 def preview_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed first 200 rows of the cohort note extract."""
     tables = _tables(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import notes as note_ops
 from cohortkit.operators import sampling
 from cohortkit.sources.tables import Tables
+from cohortkit.sources.versions import latest_versions
 from cohortkit.spec import STUDY, StudyDefinition
 
 PREVIEW_ORDER = ("deid_note_key", "person_id", "deid_service_date", "note_type", "note_text")
@@ -18,6 +19,22 @@ def cohort_notes(cohort: DataFrame, tables: Tables) -> DataFrame:
     return note_ops.cohort_notes(cohort, tables.person, tables.note_metadata, tables.note_text)
 
 
+def current_cohort_notes(cohort: DataFrame, tables: Tables) -> DataFrame:
+    """The cohort note extract over current note versions, each note's text once.
+
+    Metadata re-deliveries collapse to the latest delivery per note key (the
+    same choice as the current-version table), and copies of a note's text
+    row count once, so a note appears once per cohort row whose period
+    contains its current service date. Both reductions are per-key
+    aggregates with map-side partial aggregation; the text aggregate is
+    partitioned on the note key, so the join that follows reuses it.
+    """
+    current = latest_versions(tables.note_metadata)
+    text = (tables.note_text.groupBy("deid_note_key")
+            .agg(F.min("note_text").alias("note_text")))
+    return note_ops.cohort_notes(cohort, tables.person, current, text)
+
+
 def sample_patients(cohort: DataFrame, study: StudyDefinition = STUDY) -> DataFrame:
     """Exactly min(n, rows) cohort rows, ranked by the seeded hash of person_id."""
     return sampling.sample_rows(cohort, "person_id", study.sample_size, study.sample_seed)

@@ -226,3 +226,29 @@ def test_observation_window_changes_the_cohort(tables, codesets):
     # One day after as well: person 2's event is on the last day of its period.
     spec = CohortSpec(prior_days=60, post_days=1)
     assert _ids(cohort_plan.build_cohort(tables, codesets, spec, STUDY)) == [1, 4]
+
+
+def test_current_version_extract_counts_each_note_once(spark, tables, cohort):
+    # Made-up re-deliveries: a later delivery moves n1 out of person a's period,
+    # n2 arrives twice unchanged, an older n7 delivery has another date and type,
+    # and n7's text row is stored twice.
+    at = dt.datetime
+    metadata = spark.createDataFrame(
+        [("n1", "a", D(2020, 3, 1), "Visit", at(2024, 1, 1)),
+         ("n1", "a", D(2021, 3, 1), "Visit", at(2024, 2, 1)),
+         ("n2", "a", D(2020, 12, 31), "Visit", at(2024, 1, 1)),
+         ("n2", "a", D(2020, 12, 31), "Visit", at(2024, 1, 1)),
+         ("n4", "c", D(2020, 4, 1), "Visit", at(2024, 1, 1)),
+         ("n7", "c", D(2020, 7, 1), "Visit", at(2024, 1, 1)),
+         ("n7", "c", D(2020, 8, 1), "Scan", at(2023, 1, 1))],
+        "deid_note_key string, patientepicid string, deid_service_date date, note_type string, "
+        "loaded_at timestamp")
+    text = tables.note_text.unionByName(tables.note_text.where(F.col("deid_note_key") == "n7"))
+    redelivered = Tables.from_frames(spark, person=tables.person, note_metadata=metadata,
+                                     note_text=text)
+    rows = sorted((r.deid_note_key, r.deid_service_date, r.note_type)
+                  for r in notes_plan.current_cohort_notes(cohort, redelivered).collect())
+    assert rows == [("n2", D(2020, 12, 31), "Visit"), ("n4", D(2020, 4, 1), "Visit"),
+                    ("n7", D(2020, 7, 1), "Visit")]
+    # The plain extract keeps every delivery and copy.
+    assert notes_plan.cohort_notes(cohort, redelivered).count() == 8

@@ -4,7 +4,8 @@
     python -m cohortkit --list
 
 DATA_DIR holds the input tables as ``<table>.parquet``. Without ``--out`` the
-first rows are printed. Session settings (master, checkpoint folder and so
+first rows are printed; ``--out`` must name a folder that does not exist yet.
+Session settings (master, checkpoint folder and so
 on) come from the usual ``spark-submit`` / ``--conf`` mechanisms; a local run
 without ``spark.checkpoint.dir`` gets a temporary checkpoint folder.
 """
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out and args.format == "csv":
         export_csv(result, args.out)
     elif args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

@@ -56,8 +56,11 @@ def classify_rows(raw: DataFrame, declared: T.StructType) -> DataFrame:
 
 
 def write_classified(classified: DataFrame, folder: str) -> None:
-    """One write: ``<folder>/_status=accepted`` and ``<folder>/_status=rejected``."""
-    classified.write.mode("overwrite").partitionBy("_status").parquet(folder)
+    """One write: ``<folder>/_status=accepted`` and ``<folder>/_status=rejected``.
+
+    ``folder`` must not exist yet; an earlier run's output is never replaced.
+    """
+    classified.write.mode("errorifexists").partitionBy("_status").parquet(folder)
 
 
 def accepted_rows(spark: SparkSession, folder: str, declared: T.StructType) -> DataFrame:

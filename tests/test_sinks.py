@@ -124,3 +124,22 @@ def test_validate_inputs_quarantines_bad_rows(spark, scratch):
     statuses = sorted((r.person_id, r._status) for r in classify_rows(raw, DECLARED["person"])
                       .collect())
     assert statuses == [(5, "accepted"), (6, "rejected")]
+
+
+def test_saves_never_replace_files(spark, scratch):
+    location = os.path.join(scratch, "versions")
+    sinks.save_table(spark.createDataFrame([(1,)], "x bigint"), location)
+    before = {os.path.join(d, f) for d, _, files in os.walk(location) for f in files}
+    sinks.save_table(spark.createDataFrame([(2,)], "x bigint"), location)
+    after = {os.path.join(d, f) for d, _, files in os.walk(location) for f in files}
+    assert before < after
+    assert [r.x for r in sinks.read_table(spark, location).collect()] == [2]
+
+
+def test_export_refuses_an_existing_folder(spark, scratch):
+    path = os.path.join(scratch, "once_csv")
+    frame = spark.createDataFrame([("k", "text")], NOTE_TEXT_SCHEMA)
+    sinks.export_csv(frame, path)
+    with pytest.raises(Exception):
+        sinks.export_csv(frame, path)
+    assert sinks.read_notes_csv(spark, path).count() == 1

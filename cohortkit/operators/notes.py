@@ -6,6 +6,11 @@ matter, NULL links nothing), and metadata links to text on
 ``deid_note_key``. Linked extracts keep bag semantics: every combination of
 matching rows is a row.
 
+Extracts that carry text (``link_notes``, ``cohort_notes``) store their
+linked metadata rows once and count them. Up to ``TEXT_JOIN_BROADCAST_ROWS``
+rows are broadcast into the note text scan, so text is read in place and
+never shuffled; beyond that both sides shuffle on ``deid_note_key``.
+
 Searches never build all person-note pairs. Keyword tests run at the text
 scan, so only the keys of matching notes are shuffled; the matching record
 numbers are then reduced to distinct values and people are kept with a
@@ -21,6 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import contains_any, count_occurrences
+from cohortkit.operators.joins import bounded_broadcast, materialize
+
+# Linked metadata rows (about 100 bytes each) broadcast to the text scan at most.
+TEXT_JOIN_BROADCAST_ROWS = 1_000_000
 
 
 def with_record_number(cohort: DataFrame, person: DataFrame) -> DataFrame:
@@ -32,13 +41,35 @@ def _metadata(metadata: DataFrame) -> DataFrame:
     return metadata.select("deid_note_key", "patientepicid", "deid_service_date", "note_type")
 
 
+def attach_text(linked: DataFrame, text: DataFrame, text_once: bool = False,
+                max_broadcast_rows: int = TEXT_JOIN_BROADCAST_ROWS) -> DataFrame:
+    """``linked`` rows joined to their note text rows on ``deid_note_key``.
+
+    ``linked`` is stored once and counted. When it is within
+    ``max_broadcast_rows`` it is broadcast, so the (much larger) text table
+    streams through the join where it is stored; otherwise both sides
+    shuffle on the key. With ``text_once`` copies of a note's text row count
+    once: the text is first cut to the linked keys (at the scan, when
+    broadcast) and reduced per key with map-side partial aggregation.
+    """
+    key = "deid_note_key"
+    stored = materialize(linked)
+    side = bounded_broadcast(stored, max_broadcast_rows)
+    texts = text.select(key, "note_text")
+    if text_once:
+        if side is not stored:
+            texts = texts.join(F.broadcast(stored.select(key)), key, "left_semi")
+        texts = texts.groupBy(key).agg(F.min("note_text").alias("note_text"))
+    return side.join(texts, key)
+
+
 def link_notes(cohort: DataFrame, person: DataFrame, metadata: DataFrame,
                text: DataFrame) -> DataFrame:
     """All notes and note text of the cohort's people, at any date."""
     people = with_record_number(cohort.select("person_id"), person)
     meta = _metadata(metadata)
     linked = people.join(meta, people["person_source_value"] == meta["patientepicid"])
-    with_text = linked.join(text.select("deid_note_key", "note_text"), "deid_note_key")
+    with_text = attach_text(linked.drop("patientepicid"), text)
     return with_text.select("person_id", "person_source_value", "deid_note_key",
                             "deid_service_date", "note_type", "note_text")
 
@@ -63,10 +94,13 @@ def notes_in_period(cohort: DataFrame, person: DataFrame, metadata: DataFrame) -
 
 
 def cohort_notes(cohort: DataFrame, person: DataFrame, metadata: DataFrame,
-                 text: DataFrame) -> DataFrame:
-    """Notes written within each cohort period, with their text."""
+                 text: DataFrame, text_once: bool = False) -> DataFrame:
+    """Notes written within each cohort period, with their text.
+
+    With ``text_once`` copies of a note's text row count once.
+    """
     dated = notes_in_period(cohort, person, metadata)
-    with_text = dated.join(text.select("deid_note_key", "note_text"), "deid_note_key")
+    with_text = attach_text(dated, text, text_once)
     return with_text.select("person_id", "person_source_value", "cohort_start_date",
                             "cohort_end_date", "deid_note_key", "note_type",
                             "deid_service_date", "note_text")

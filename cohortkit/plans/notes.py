@@ -26,13 +26,11 @@ def current_cohort_notes(cohort: DataFrame, tables: Tables) -> DataFrame:
     same choice as the current-version table), and copies of a note's text
     row count once, so a note appears once per cohort row whose period
     contains its current service date. Both reductions are per-key
-    aggregates with map-side partial aggregation; the text aggregate is
-    partitioned on the note key, so the join that follows reuses it.
+    aggregates with map-side partial aggregation.
     """
     current = latest_versions(tables.note_metadata)
-    text = (tables.note_text.groupBy("deid_note_key")
-            .agg(F.min("note_text").alias("note_text")))
-    return note_ops.cohort_notes(cohort, tables.person, current, text)
+    return note_ops.cohort_notes(cohort, tables.person, current, tables.note_text,
+                                 text_once=True)
 
 
 def sample_patients(cohort: DataFrame, study: StudyDefinition = STUDY) -> DataFrame:

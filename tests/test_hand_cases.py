@@ -252,3 +252,22 @@ def test_current_version_extract_counts_each_note_once(spark, tables, cohort):
                     ("n7", D(2020, 7, 1), "Visit")]
     # The plain extract keeps every delivery and copy.
     assert notes_plan.cohort_notes(cohort, redelivered).count() == 8
+
+
+@pytest.mark.parametrize("text_once", [False, True])
+def test_text_join_same_rows_broadcast_or_shuffled(spark, tables, text_once):
+    from cohortkit.operators.notes import attach_text
+    # Made-up linked rows: one key twice, one key without text, one NULL text.
+    linked = spark.createDataFrame([(1, "n1"), (2, "n1"), (3, "n4"), (4, "n9")],
+                                   "person_id bigint, deid_note_key string")
+    text = tables.note_text.unionByName(tables.note_text.where(F.col("deid_note_key") == "n1"))
+
+    def rows(limit):
+        joined = attach_text(linked, text, text_once=text_once, max_broadcast_rows=limit)
+        return sorted(joined.select("person_id", "deid_note_key", "note_text").collect(),
+                      key=lambda r: (r[0], r[1], r[2] or ""))
+
+    broadcast, shuffled = rows(100), rows(0)
+    assert broadcast == shuffled
+    copies = 1 if text_once else 2
+    assert len(broadcast) == 2 * copies + 1

@@ -561,7 +561,8 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "full": (cohort, "full"),
         "exposed": (cohort_plan.exposed_cohort(cohort, tables, codesets, STUDY), "full"),
         "sample": (sample, "full"),
-        "mention": (notes_plan.mention_cohort(sample, tables), "sample"),
+        "mention": (notes_plan.mention_cohort(sample, tables, max_people=STUDY.sample_size),
+                    "sample"),
     }
     return report_plan.compare_sources(groups, tables.person, STUDY)
 

@@ -120,9 +120,26 @@ def matching_note_keys(text: DataFrame, keywords: Sequence[str],
 
 def mentioned_people(people: DataFrame, person: DataFrame, metadata: DataFrame,
                      text: DataFrame, keywords: Sequence[str],
-                     case_sensitive: bool = False) -> DataFrame:
-    """Distinct person_id of ``people`` with any linked note mentioning a keyword."""
+                     case_sensitive: bool = False, max_people: int | None = None) -> DataFrame:
+    """Distinct person_id of ``people`` with any linked note mentioning a keyword.
+
+    ``max_people`` is a bound the caller guarantees on the rows of
+    ``people`` (a sample of n). With it, the people and their record
+    numbers are broadcast into the person and metadata scans, so only
+    their own metadata rows meet the matching note keys and neither big
+    table is shuffled whole. Without it, matching record numbers are
+    reduced to distinct values and people are kept with a semi join.
+    """
     keys = matching_note_keys(text, keywords, case_sensitive)
+    if max_people is not None and max_people <= TEXT_JOIN_BROADCAST_ROWS:
+        chosen = F.broadcast(people.select("person_id"))
+        records = (person.select("person_id", "person_source_value")
+                   .join(chosen, "person_id", "left_semi"))
+        notes = (metadata.select("deid_note_key", "patientepicid")
+                 .join(F.broadcast(records),
+                       F.col("patientepicid") == F.col("person_source_value")))
+        return (notes.join(keys, "deid_note_key", "left_semi")
+                .select("person_id").distinct())
     records = (metadata.select("deid_note_key", "patientepicid")
                .join(keys, "deid_note_key", "left_semi")
                .select(F.col("patientepicid").alias("person_source_value"))

@@ -49,16 +49,22 @@ def sample_notes(extract: DataFrame, study: StudyDefinition = STUDY) -> DataFram
 
 
 def mention_cohort(people: DataFrame, tables: Tables, study: StudyDefinition = STUDY,
-                   case_sensitive: bool = False) -> DataFrame:
-    """Distinct people among ``people`` with any linked note naming a study drug, any date."""
+                   case_sensitive: bool = False, max_people: int | None = None) -> DataFrame:
+    """Distinct people among ``people`` with any linked note naming a study drug, any date.
+
+    ``max_people`` is a guaranteed bound on the rows of ``people`` (see
+    ``note_ops.mentioned_people``).
+    """
     return note_ops.mentioned_people(people, tables.person, tables.note_metadata,
-                                     tables.note_text, study.keywords, case_sensitive)
+                                     tables.note_text, study.keywords, case_sensitive,
+                                     max_people)
 
 
 def sampled_mention_cohort(cohort: DataFrame, tables: Tables,
                            study: StudyDefinition = STUDY) -> DataFrame:
-    """The mention cohort searched only among the sampled people."""
-    return mention_cohort(sample_patients(cohort, study), tables, study)
+    """The mention cohort searched only among the sampled people (at most n rows)."""
+    return mention_cohort(sample_patients(cohort, study), tables, study,
+                          max_people=study.sample_size)
 
 
 def cohort_note_mentions(cohort: DataFrame, tables: Tables,

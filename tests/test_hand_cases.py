@@ -271,3 +271,9 @@ def test_text_join_same_rows_broadcast_or_shuffled(spark, tables, text_once):
     assert broadcast == shuffled
     copies = 1 if text_once else 2
     assert len(broadcast) == 2 * copies + 1
+
+
+def test_bounded_people_search_matches_the_general_one(tables, cohort):
+    general = _ids(notes_plan.mention_cohort(cohort, tables, STUDY))
+    bounded = _ids(notes_plan.mention_cohort(cohort, tables, STUDY, max_people=10))
+    assert general == bounded == [1, 2, 3]

@@ -2,10 +2,10 @@
 
 Note text is an append-only stream of Parquet files. Each micro-batch keeps
 the rows that name a study drug (the test runs on the text as it is read,
-so only matching keys go further), joins them to the fixed note metadata
-and the saved cohort's record numbers (stream-static joins), and drops
-people already reported (streaming ``dropDuplicates``, whose state holds one
-key per mentioned person). The file sink commits each batch exactly once
+so only matching keys go further), joins them to the cohort's note-to-person
+pairs (computed and stored once before the stream starts, broadcast when
+small: a stream-static join), and drops people already reported (streaming
+``dropDuplicates``, whose state holds one key per mentioned person). The file sink commits each batch exactly once
 through its metadata log, and the checkpoint stores offsets and state, so
 a stopped stream resumes where it left off, losing and repeating nothing.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.functions.columns import contains_any
+from cohortkit.operators.joins import bounded_broadcast, materialize
 from cohortkit.sources.schemas import NOTE_TEXT_SCHEMA
 from cohortkit.sources.tables import Tables
 from cohortkit.spec import STUDY, StudyDefinition
@@ -33,15 +34,33 @@ def read_text_stream(spark: SparkSession, folder: str, file_pattern: str | None
     return reader.parquet(folder)
 
 
+def cohort_note_people(cohort: DataFrame, person: DataFrame, metadata: DataFrame) -> DataFrame:
+    """(deid_note_key, person_id) of every note linked to a cohort person, stored once.
+
+    This is the static side of the stream's join: the cohort's people, their
+    record numbers and the notes filed under them, reduced to distinct pairs
+    and kept in the shared checkpoint folder, so micro-batches never rejoin
+    the whole metadata table.
+    """
+    people = (cohort.select("person_id").distinct()
+              .join(person.select("person_id", "person_source_value"), "person_id"))
+    records = metadata.select("deid_note_key", F.col("patientepicid").alias("person_source_value"))
+    pairs = records.join(people, "person_source_value").select("deid_note_key", "person_id")
+    return materialize(pairs.distinct())
+
+
 def mention_stream(text_stream: DataFrame, cohort: DataFrame, person: DataFrame,
                    metadata: DataFrame, keywords) -> DataFrame:
-    """Distinct person_id of cohort people whose streamed notes name a keyword."""
+    """Distinct person_id of cohort people whose streamed notes name a keyword.
+
+    The stored note-to-person pairs are broadcast when their row count is
+    within the broadcast bound, so each micro-batch is filtered and joined
+    where its files are read; above the bound the batch shuffles on the key.
+    """
     matched = (text_stream.where(contains_any(F.col("note_text"), keywords))
                .select("deid_note_key"))
-    records = metadata.select("deid_note_key", F.col("patientepicid").alias("person_source_value"))
-    people = (cohort.select("person_id").distinct()
-              .join(person.select("person_id", "person_source_value"), "person_id"))
-    linked = matched.join(records, "deid_note_key").join(people, "person_source_value")
+    pairs = bounded_broadcast(cohort_note_people(cohort, person, metadata))
+    linked = matched.join(pairs, "deid_note_key")
     return linked.select("person_id").dropDuplicates(["person_id"])
 
 

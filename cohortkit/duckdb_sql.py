@@ -347,6 +347,24 @@ UNION ALL SELECT 4, 'cohort', count(*), count(DISTINCT person_id) FROM cohort
 UNION ALL SELECT 5, 'exposed', count(*), count(DISTINCT person_id) FROM cohort
           WHERE person_id IN (SELECT person_id FROM exposed_people)"""
 
+OBSERVATION_WINDOW_SENSITIVITY = "WITH " + _EVENTS + f""",
+windows AS (
+    SELECT * FROM (VALUES (0, 0), (30, 0), (90, 0), (180, 0), (365, 0),
+                          (0, 30), (30, 30), (90, 30), (180, 30), (365, 30))
+        AS t(prior_days, post_days)
+),
+total AS (SELECT count(DISTINCT person_id) AS n FROM observed),
+counted AS (
+    SELECT w.prior_days, w.post_days,
+           (SELECT count(DISTINCT o.person_id) FROM observed o
+            WHERE o.op_start_date + w.prior_days <= o.start_date
+              AND o.start_date + w.post_days <= o.op_end_date) AS persons
+    FROM windows w
+)
+SELECT CAST(prior_days AS INTEGER), CAST(post_days AS INTEGER), CAST(persons AS BIGINT),
+       CASE WHEN n > 0 THEN {_pct('persons', 'n')} END
+FROM counted, total"""
+
 SAMPLE_PATIENTS = "WITH " + _NOTES + "\nSELECT * FROM sampled"
 
 LINK_NOTES = "WITH " + _NOTES + """
@@ -660,6 +678,7 @@ def statements() -> dict[str, str]:
         "cohort_with_rules_and_window": COHORT_WITH_RULES_AND_WINDOW,
         "exposed_cohort": EXPOSED_COHORT,
         "cohort_attrition": COHORT_ATTRITION,
+        "observation_window_sensitivity": OBSERVATION_WINDOW_SENSITIVITY,
         "sample_patients": SAMPLE_PATIENTS,
         "link_notes": LINK_NOTES,
         "notes_in_period": NOTES_IN_PERIOD,

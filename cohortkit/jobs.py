@@ -38,6 +38,10 @@ WINDOWED_SPEC = CohortSpec(prior_days=180, post_days=30, required_rules=(0, 1))
 # Seeds of the seed lookup job: the study seeds, one repeated and one absent id.
 SEED_LOOKUP_IDS = (4100424, 1190001, 1190002, 4100424, 999999999)
 PREVIEW_ROWS = 200
+# Observation windows (days before, days after the event start) compared by
+# the window sensitivity report.
+SENSITIVITY_WINDOWS = ((0, 0), (30, 0), (90, 0), (180, 0), (365, 0),
+                       (0, 30), (30, 30), (90, 30), (180, 30), (365, 30))
 
 
 # ---------------------------------------------------------------- shared steps
@@ -237,6 +241,12 @@ def primary_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _qualified(_tables(spark, data_dir))
 
 
+def observation_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort size under each observation window, and its share of all observed people."""
+    tables = _tables(spark, data_dir)
+    return cohort_plan.window_sensitivity(tables, _codesets(tables), SENSITIVITY_WINDOWS)
+
+
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and people left after each stage of cohort building."""
     tables = _tables(spark, data_dir)

@@ -13,11 +13,13 @@ aggregate; eras are merged only when a person can have several rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import exact_percent
 from cohortkit.operators import cohort as cohort_ops
 from cohortkit.operators import events as event_ops
 from cohortkit.operators import intervals as interval_ops
@@ -207,3 +209,37 @@ def first_exposure_dates(tables: Tables, codesets: DataFrame,
     return (exposures.join(members, "concept_id", "left_semi")
             .groupBy("person_id")
             .agg(F.min("drug_exposure_start_date").alias("first_exposure_date")))
+
+
+def window_sensitivity(tables: Tables, codesets: DataFrame,
+                       windows: Sequence[tuple[int, int]],
+                       spec: CohortSpec = CohortSpec()) -> DataFrame:
+    """People who would enter the cohort under each observation window.
+
+    For each (prior_days, post_days) window: the people with at least one
+    diagnosis event observed that many days before and after its start
+    (the cohort size under that window), and their share of the people with
+    any observed diagnosis event. One pass: per person, one flag per window
+    (a partial aggregate), then one sum per window.
+    Columns: prior_days, post_days, persons, pct_of_observed.
+    """
+    observed = observed_events(tables, codesets, CohortSpec(
+        diagnosis_codeset=spec.diagnosis_codeset))
+    flags = [
+        F.max((F.date_add(F.col("op_start_date"), prior) <= F.col("start_date"))
+              & (F.date_add(F.col("start_date"), post) <= F.col("op_end_date")))
+        .cast("int").alias(f"_w{i}")
+        for i, (prior, post) in enumerate(windows)
+    ]
+    per_person = observed.groupBy("person_id").agg(*flags)
+    totals = per_person.agg(F.count(F.lit(1)).alias("_observed"),
+                            *[F.sum(f"_w{i}").alias(f"_w{i}") for i in range(len(windows))])
+    rows = F.array(*[
+        F.struct(F.lit(prior).cast("int").alias("prior_days"),
+                 F.lit(post).cast("int").alias("post_days"),
+                 F.coalesce(F.col(f"_w{i}"), F.lit(0)).cast("long").alias("persons"))
+        for i, (prior, post) in enumerate(windows)
+    ])
+    return (totals.select("_observed", F.inline(rows))
+            .select("prior_days", "post_days", "persons",
+                    exact_percent(F.col("persons"), F.col("_observed")).alias("pct_of_observed")))

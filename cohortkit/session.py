@@ -53,9 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     visible to every executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            # Set on the session after the context started: register it too.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         # setCheckpointDir appends a unique sub-folder; its parent is ours.

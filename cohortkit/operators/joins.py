@@ -10,7 +10,6 @@ the stored rows instead of recomputing the plan that produced them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +29,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder.
 
-    The rows are cached only while the checkpoint is written (so the plan is
-    not computed twice), then released; later reads come from the reliable
-    copy, which also survives the loss of an executor.
+    An eager checkpoint computes the rows in the same job that writes them,
+    so nothing is cached in executor memory; later reads come from the
+    reliable copy, which also survives the loss of an executor.
     """
     shared_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)

@@ -25,6 +25,7 @@ from cohortkit.operators import events as event_ops
 from cohortkit.operators import intervals as interval_ops
 from cohortkit.operators import notes as note_ops
 from cohortkit.operators import vocabulary as vocab
+from cohortkit.operators.joins import materialize
 from cohortkit.sources.tables import Tables
 from cohortkit.spec import STUDY, CohortSpec, StudyDefinition
 
@@ -41,9 +42,14 @@ def diagnosis_events(tables: Tables, codesets: DataFrame, codeset_id: int) -> Da
     return event_ops.events_in_codeset(events, codesets, codeset_id)
 
 
-def observed_events(tables: Tables, codesets: DataFrame, spec: CohortSpec) -> DataFrame:
-    """Codeset events paired with each containing observation period, window applied."""
-    events = diagnosis_events(tables, codesets, spec.diagnosis_codeset)
+def observed_events(tables: Tables, codesets: DataFrame, spec: CohortSpec,
+                    events: DataFrame | None = None) -> DataFrame:
+    """Codeset events paired with each containing observation period, window applied.
+
+    ``events`` are the diagnosis events when the caller already has them.
+    """
+    if events is None:
+        events = diagnosis_events(tables, codesets, spec.diagnosis_codeset)
     observed = event_ops.attach_observation_period(events, tables.observation_period)
     return event_ops.require_observation(observed, spec.prior_days, spec.post_days)
 
@@ -77,14 +83,15 @@ def rule_hits(tables: Tables, codesets: DataFrame, events: DataFrame,
 
 
 def build_cohort(tables: Tables, codesets: DataFrame, spec: CohortSpec = CohortSpec(),
-                 study: StudyDefinition = STUDY) -> DataFrame:
+                 study: StudyDefinition = STUDY, events: DataFrame | None = None) -> DataFrame:
     """The cohort: (person_id, start_date, end_date) eras.
 
     With ``first_event_only`` each person has one row, so nothing can merge
     and the era step is skipped; otherwise every observed event gives a row
-    and rows merge into eras with ``era_gap_days``.
+    and rows merge into eras with ``era_gap_days``. ``events`` are the
+    diagnosis events when the caller already has them.
     """
-    observed = observed_events(tables, codesets, spec)
+    observed = observed_events(tables, codesets, spec, events)
     if spec.first_event_only:
         # Only the start and the period are needed downstream (the end date
         # too when rules are applied), so the first-event aggregate carries
@@ -158,10 +165,15 @@ def _stage(step: int, name: str, df: DataFrame) -> DataFrame:
 
 def cohort_attrition(tables: Tables, codesets: DataFrame, spec: CohortSpec = CohortSpec(),
                      study: StudyDefinition = STUDY) -> DataFrame:
-    """Rows and distinct people left after each stage of cohort building."""
-    events = diagnosis_events(tables, codesets, spec.diagnosis_codeset)
-    observed = observed_events(tables, codesets, spec)
-    cohort = build_cohort(tables, codesets, spec, study)
+    """Rows and distinct people left after each stage of cohort building.
+
+    The condition table is scanned twice: once for its own counts and once
+    for the codeset events, which are stored and feed every later stage.
+    The cohort, read by two stages, is stored too.
+    """
+    events = materialize(diagnosis_events(tables, codesets, spec.diagnosis_codeset))
+    observed = observed_events(tables, codesets, spec, events)
+    cohort = materialize(build_cohort(tables, codesets, spec, study, events))
     stages = [
         _stage(1, "all_conditions", tables.condition_occurrence.select("person_id")),
         _stage(2, "codeset_events", events),

@@ -62,6 +62,11 @@ def _qualified(tables: Tables) -> DataFrame:
     return event_ops.primary_events(_observed(tables))
 
 
+def _stored_qualified(tables: Tables) -> DataFrame:
+    """The qualified events, stored once for jobs that also derive rule hits from them."""
+    return materialize(_qualified(tables))
+
+
 def _cohort(tables: Tables) -> DataFrame:
     return cohort_plan.build_cohort(tables, _codesets(tables), CohortSpec(), STUDY)
 
@@ -95,7 +100,8 @@ def _balances(tables: Tables) -> DataFrame:
 
 
 def _next_boundaries(tables: Tables) -> DataFrame:
-    intervals = _intervals(tables)
+    # Read by two branches (boundaries and starts): stored once.
+    intervals = materialize(_intervals(tables))
     bounds = interval_ops.interval_boundaries(intervals, ERA_GAP_DAYS)
     ends = interval_ops.era_boundaries(interval_ops.interval_balance(bounds))
     return interval_ops.next_boundary(intervals, ends)
@@ -302,14 +308,14 @@ def all_events_era_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inclusion rules each qualified event meets (prescription, linked note)."""
     tables = _tables(spark, data_dir)
-    events = _qualified(tables)
+    events = _stored_qualified(tables)
     return cohort_ops.attach_rule_hits(events, _hits(tables, events))
 
 
 def inclusion_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inclusion rules each qualified event meets, as a bit mask."""
     tables = _tables(spark, data_dir)
-    events = _qualified(tables)
+    events = _stored_qualified(tables)
     masked = cohort_ops.inclusion_mask(events, _hits(tables, events))
     return masked.select("person_id", "event_id", "inclusion_rule_mask")
 
@@ -317,7 +323,7 @@ def inclusion_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_included_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prescribed person's first observed diagnosis event."""
     tables = _tables(spark, data_dir)
-    observed = _observed(tables)
+    observed = materialize(_observed(tables))
     events = event_ops.primary_events(observed)
     masked = cohort_ops.inclusion_mask(events, _hits(tables, events))
     return cohort_ops.first_included_event(observed, masked, rule_id=0)
@@ -326,7 +332,7 @@ def first_included_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_inclusion_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Qualified events of people with both a study-drug prescription and a linked note."""
     tables = _tables(spark, data_dir)
-    events = _qualified(tables)
+    events = _stored_qualified(tables)
     return cohort_ops.apply_inclusion_rules(events, _hits(tables, events),
                                             WINDOWED_SPEC.required_rules)
 

@@ -104,6 +104,8 @@ def build_cohort(tables: Tables, codesets: DataFrame, spec: CohortSpec = CohortS
     else:
         events = observed.select(*cohort_ops.QUALIFIED_COLUMNS)
     if spec.required_rules:
+        # The events feed both the rule hits and the filter: stored once.
+        events = materialize(events)
         hits = rule_hits(tables, codesets, events, study)
         events = cohort_ops.apply_inclusion_rules(events, hits, spec.required_rules)
     rows = cohort_ops.cohort_exit(events)

@@ -614,13 +614,13 @@ def cohort_entries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_mention_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from cohort start to the first dated note naming a study drug."""
     tables = _tables(spark, data_dir)
-    return notes_plan.first_mention_delay(_cohort(tables), tables)
+    return notes_plan.first_mention_delay(_shared_cohort(tables), tables)
 
 
 def note_type_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked, mentioning notes and mentioned people per normalized note type."""
     tables = _tables(spark, data_dir)
-    return notes_plan.note_type_mentions(_cohort(tables), tables)
+    return notes_plan.note_type_mentions(_shared_cohort(tables), tables)
 
 
 def exposure_mention_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -225,16 +225,17 @@ def note_type_mentions(people: DataFrame, person: DataFrame, metadata: DataFrame
     types counts under each. People are attached per (type, record number),
     never per note, so a shared record number adds one row per person.
     """
-    records = with_record_number(people.select("person_id").distinct(), person)
-    with_text = text.select("deid_note_key").distinct()
-    matched = matching_note_keys(text, keywords).withColumn("_mentions", F.lit(True))
-    typed = (metadata.select("deid_note_key",
-                             F.col("patientepicid").alias("person_source_value"),
-                             normalized_note_type().alias("note_type"))
-             .join(with_text, "deid_note_key", "left_semi")
-             .join(records.select("person_source_value").distinct(), "person_source_value",
-                   "left_semi")
-             .join(matched, "deid_note_key", "left"))
+    records = materialize(with_record_number(people.select("person_id").distinct(), person))
+    # One pass over the text: every key with a text row, flagged when a row mentions a keyword.
+    flagged = (text.groupBy("deid_note_key")
+               .agg(F.max(contains_any(F.col("note_text"), keywords)).alias("_mentions")))
+    typed = materialize(
+        metadata.select("deid_note_key",
+                        F.col("patientepicid").alias("person_source_value"),
+                        normalized_note_type().alias("note_type"))
+        .join(records.select("person_source_value").distinct(), "person_source_value",
+              "left_semi")
+        .join(flagged, "deid_note_key"))
     notes = typed.groupBy("note_type").agg(
         F.count_distinct("deid_note_key").alias("notes"),
         F.count_distinct(F.when(F.col("_mentions"), F.col("deid_note_key")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import age_band, age_in_year, exact_percent
 from cohortkit.operators import report as report_ops
+from cohortkit.operators.joins import materialize
 from cohortkit.spec import STUDY, StudyDefinition
 
 COUNT_COLUMNS = ("full_count", "pattern_count")
@@ -21,8 +22,14 @@ def _labels(study: StudyDefinition) -> tuple[str, str]:
 
 
 def memberships(full: DataFrame, mention: DataFrame, study: StudyDefinition = STUDY) -> DataFrame:
+    """Labelled members of both groups, stored once.
+
+    A report reads its members several times (band counts, each group's
+    total, the count of non-empty groups); storing them keeps the note
+    search behind the mention group from running once per read.
+    """
     full_label, mention_label = _labels(study)
-    return report_ops.label_cohorts({full_label: full, mention_label: mention})
+    return materialize(report_ops.label_cohorts({full_label: full, mention_label: mention}))
 
 
 def band_counts(members: DataFrame, person: DataFrame, study: StudyDefinition = STUDY) -> DataFrame:
@@ -60,9 +67,10 @@ def compare_sources(groups: dict[str, tuple[DataFrame, str]], person: DataFrame,
     Members are distinct people; people missing from ``person`` count as
     members but fall in no band.
     """
-    people = reduce(DataFrame.unionByName, [
+    # Read for sizes and bands: stored once, so each group is computed once.
+    people = materialize(reduce(DataFrame.unionByName, [
         df.select("person_id").distinct().withColumn("cohort_name", F.lit(name))
-        for name, (df, _) in groups.items()])
+        for name, (df, _) in groups.items()]))
     sizes = people.groupBy("cohort_name").agg(F.count(F.lit(1)).alias("members"))
     base_of = reduce(DataFrame.unionByName, [
         sizes.sparkSession.createDataFrame([(name, base)], "cohort_name string, base string")

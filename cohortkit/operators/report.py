@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import age_band, age_in_year, band_lower_bound, exact_percent
@@ -87,11 +87,13 @@ def percent_of_cohort(with_totals: DataFrame, pairs: Mapping[str, tuple[str, str
 
 
 def order_report(report: DataFrame) -> DataFrame:
-    """Add ``position``: rank of the band's lower bound among present bands, from 1."""
-    bounds = report.agg(F.array_sort(F.collect_set(band_lower_bound(F.col("age_range"))))
-                        .alias("b")).scalar()
-    position = F.array_position(bounds, band_lower_bound(F.col("age_range"))).cast("int")
-    return report.select(position.alias("position"), "*")
+    """Add ``position``: rank of the band's lower bound among present bands, from 1.
+
+    A report has at most one row per age band (a fixed, small number), so
+    ranking it in one partition is bounded, and the report is read once.
+    """
+    in_order = Window.orderBy(band_lower_bound(F.col("age_range")))
+    return report.select(F.dense_rank().over(in_order).cast("int").alias("position"), "*")
 
 
 def sort_bands(report: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import contains_any, count_occurrences
-from cohortkit.operators.joins import bounded_broadcast, materialize
+from cohortkit.operators.joins import materialize
 
 # Linked metadata rows (about 100 bytes each) broadcast to the text scan at most.
 TEXT_JOIN_BROADCAST_ROWS = 1_000_000
@@ -54,13 +54,13 @@ def attach_text(linked: DataFrame, text: DataFrame, text_once: bool = False,
     """
     key = "deid_note_key"
     stored = materialize(linked)
-    side = bounded_broadcast(stored, max_broadcast_rows)
+    small = stored.count() <= max_broadcast_rows
     texts = text.select(key, "note_text")
     if text_once:
-        if side is not stored:
+        if small:
             texts = texts.join(F.broadcast(stored.select(key)), key, "left_semi")
         texts = texts.groupBy(key).agg(F.min("note_text").alias("note_text"))
-    return side.join(texts, key)
+    return (F.broadcast(stored) if small else stored).join(texts, key)
 
 
 def link_notes(cohort: DataFrame, person: DataFrame, metadata: DataFrame,

@@ -277,3 +277,15 @@ def test_bounded_people_search_matches_the_general_one(tables, cohort):
     general = _ids(notes_plan.mention_cohort(cohort, tables, STUDY))
     bounded = _ids(notes_plan.mention_cohort(cohort, tables, STUDY, max_people=10))
     assert general == bounded == [1, 2, 3]
+
+
+def test_a_seed_listed_in_two_codesets_resolves_in_both(tables):
+    from cohortkit.operators import vocabulary as vocab
+    seeds = {0: (10, 50, 10), 1: (50, 404)}
+    present = {tuple(r) for r in vocab.seed_concepts(tables.concept, seeds).collect()}
+    assert present == {(0, 10), (0, 50), (1, 50)}
+    resolved = vocab.resolve_concept_sets(tables.concept, tables.concept_ancestor,
+                                          tables.concept_relationship, seeds)
+    rows = {(r.codeset_id, r.concept_id) for r in resolved.collect()}
+    assert rows == {(0, 10), (0, 11), (0, 13), (0, 20), (0, 50), (0, 51), (1, 50), (1, 51)}
+    assert vocab.seed_concepts(tables.concept, {}).count() == 0

@@ -127,8 +127,10 @@ def mentioned_people(people: DataFrame, person: DataFrame, metadata: DataFrame,
     ``people`` (a sample of n). With it, the people and their record
     numbers are broadcast into the person and metadata scans, so only
     their own metadata rows meet the matching note keys and neither big
-    table is shuffled whole. Without it, matching record numbers are
-    reduced to distinct values and people are kept with a semi join.
+    table is shuffled whole. Without it, the matching note keys are
+    broadcast into the metadata scan when few (shuffled otherwise), matching
+    record numbers are reduced to distinct values, and people are kept with
+    a semi join.
     """
     keys = matching_note_keys(text, keywords, case_sensitive)
     if max_people is not None and max_people <= TEXT_JOIN_BROADCAST_ROWS:
@@ -140,8 +142,13 @@ def mentioned_people(people: DataFrame, person: DataFrame, metadata: DataFrame,
                        F.col("patientepicid") == F.col("person_source_value")))
         return (notes.join(keys, "deid_note_key", "left_semi")
                 .select("person_id").distinct())
+    # Matching notes are usually few: stored, counted, and broadcast into the
+    # metadata scan when within the bound, so the metadata is not shuffled.
+    stored = materialize(keys)
+    if stored.count() <= TEXT_JOIN_BROADCAST_ROWS:
+        stored = F.broadcast(stored)
     records = (metadata.select("deid_note_key", "patientepicid")
-               .join(keys, "deid_note_key", "left_semi")
+               .join(stored, "deid_note_key", "left_semi")
                .select(F.col("patientepicid").alias("person_source_value"))
                .distinct())
     linked = with_record_number(people.select("person_id").distinct(), person)

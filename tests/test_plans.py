@@ -8,6 +8,8 @@ import io
 import pytest
 
 from cohortkit import jobs
+from cohortkit.operators import notes as note_ops
+from cohortkit.spec import STUDY
 
 PLAN_JOBS = ["build_cohort_plan", "mention_cohort_unsampled", "age_table_unsampled",
              "collapse_eras", "link_notes", "cohort_notes", "drug_eras", "interval_balance",
@@ -53,7 +55,16 @@ def test_codeset_join_is_broadcast(spark, data_root):
 
 
 def test_keyword_filter_runs_at_the_text_scan(spark, data_root):
-    plan = _plan(jobs.mention_cohort_unsampled(spark, f"{data_root}/sf0.001"))
-    text_scans = [line for line in plan.splitlines() if "note_text.parquet" in line]
-    assert text_scans and all("note_text" in line for line in text_scans)
-    assert "Contains" in plan or "contains" in plan
+    # The mention search stores its matching note keys before joining them,
+    # so the text scan is in the plan of that step: the keyword test filters
+    # the scanned rows, and only the key column reaches the shuffle.
+    tables = jobs._tables(spark, f"{data_root}/sf0.001")
+    plan = _plan(note_ops.matching_note_keys(tables.note_text, STUDY.keywords))
+    lines = plan.splitlines()
+    assert any("note_text.parquet" in line for line in lines)
+    steps = [line for line in lines if line.startswith("(")]
+    names = [line.split(")", 1)[1].strip() for line in steps]
+    assert names.index("Filter") < names.index("Exchange")
+    assert "Contains" in plan
+    exchange_at = lines.index(next(line for line in steps if "Exchange" in line))
+    assert "Output [1]: [deid_note_key" in "\n".join(lines[exchange_at - 12:exchange_at])

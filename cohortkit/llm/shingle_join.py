@@ -199,9 +199,11 @@ def _indexed(docs: DataFrame, join: ShingleJoin) -> DataFrame:
                  *[pa.array(column, pa.int64()) for column in np.array(parity).T]],
                 ["doc_id", "n_shingles", "left", "right", "alone", "keys", "packed", *PARITY])
 
-    return materialize(docs.select("doc_id", "text").mapInArrow(
+    # Stored by id, so that sets stay where they are when pairs of ids come to be compared.
+    found = (docs.select("doc_id", "text").mapInArrow(
         rows, f"doc_id {id_type}, n_shingles long, left long, right long, alone long,"
               " keys array<long>, packed binary, " + ", ".join(f"{c} long" for c in PARITY)))
+    return materialize(found.repartition(default_partitions(docs.sparkSession), "doc_id"))
 
 
 # ---- comparison -----------------------------------------------------------
@@ -225,41 +227,42 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, f"a {id_type}, b {id_type}"))
 
 
-def _candidates(entries: DataFrame, others: DataFrame, apart: str, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) under one key that sizes and signatures don't rule out."""
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of different components under one key.
+
+    Leaves out those that sizes or signatures prove to be unlike.
+    """
+    others = entries.select("key", *[F.col(c).alias(f"o_{c}") for c in entries.columns if c != "key"])
     differing = " + ".join(f"bit_count({c} ^ o_{c})" for c in PARITY)
-    others = others.select("key", *[F.col(c).alias(f"o_{c}") for c in others.columns if c != "key"])
     possible = F.expr(
-        f"{apart} and 100 * least(n_shingles, o_n_shingles)"
+        "own_key = key and component < o_component and 100 * least(n_shingles, o_n_shingles)"
         f" >= {percent} * greatest(n_shingles, o_n_shingles)"
         f" and ({differing}) * {100 + percent} <= {100 - percent} * (n_shingles + o_n_shingles)")
-    entries = entries.withColumnRenamed("key", "own_key")
-    return (entries.join(others, (F.col("own_key") == F.col("key")) & possible)
+    return (entries.withColumnRenamed("key", "own_key").join(others, possible)
             .select(F.col("o_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
 
 
 def _links(sets: DataFrame, join: ShingleJoin) -> DataFrame:
     """Links (a, b) that connect all similar sets; not every link within a component."""
-    about = ["doc_id", "n_shingles", *PARITY]
-    entries = materialize(sets.select(*about, "alone", F.explode("keys").alias("key"))
-                          .withColumn("component", F.col("doc_id")))
+    entries = sets.select(F.explode("keys").alias("key"), "doc_id", "alone", "n_shingles")
     # The head has the fewest shingles of its own: the text that others were copied from.
-    heads = (entries.groupBy("key").agg(
-        F.min(F.struct("alone", *about, "component")).alias("head"),
-        F.min("component").alias("first"), F.max("component").alias("last"))
-        .where("first <> last").select("key", "head.*").drop("alone"))
-    links = materialize(_similar(
-        _candidates(entries, heads, "component <> o_component", join.percent), sets, join.percent))
+    heads = (entries.groupBy("key").agg(F.min(F.struct("alone", "n_shingles", "doc_id")).alias("head"),
+                                        F.count(F.lit(1)).alias("members"))
+             .where("members > 1").select("key", F.col("head.doc_id").alias("a")))
+    pairs = (entries.select("key", F.col("doc_id").alias("b")).join(heads, "key")
+             .where("a <> b").select("a", "b").distinct())
+    links = materialize(_similar(pairs, sets, join.percent))
 
     named = components(links).withColumnRenamed("node", "doc_id")
-    entries = (entries.drop("component").join(named, "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
+    about = sets.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    entries = about.select(F.explode("keys").alias("key"), "doc_id", "component")
     several = (entries.groupBy("key")
                .agg(F.min("component").alias("first"), F.max("component").alias("last"))
                .where("first <> last").select("key"))
-    entries = materialize(entries.join(several, "key", "left_semi").drop("alone"))
-    rest = _candidates(entries, entries, "component < o_component", join.percent)
-    return links.unionByName(materialize(_similar(rest, sets, join.percent)))
+    entries = (entries.join(several, "key", "left_semi")
+               .join(sets.select("doc_id", "n_shingles", *PARITY), "doc_id"))
+    rest = _similar(_candidates(entries, join.percent), sets, join.percent)
+    return links.unionByName(materialize(rest))
 
 
 def near_duplicates(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> DataFrame:
@@ -278,7 +281,7 @@ def near_duplicates(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> DataF
     sets = everything.where("packed is not null").join(
         classes.select(F.col("lowest").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
     copies = everything.where("n_shingles > 0 and doc_id is not null").join(classes, same)
-    links = _links(materialize(sets), join)
+    links = _links(sets, join)
     named = components(links.unionByName(copies.where("doc_id <> lowest").select(
         F.col("doc_id").alias("a"), F.col("lowest").alias("b"))))
     return (everything.select("doc_id", "n_shingles")

@@ -143,3 +143,30 @@ def test_export_refuses_an_existing_folder(spark, scratch):
     with pytest.raises(Exception):
         sinks.export_csv(frame, path)
     assert sinks.read_notes_csv(spark, path).count() == 1
+
+
+def test_upsert_never_takes_a_damaged_log_for_a_new_table(spark, scratch):
+    """A log that can't be read stops the upsert, and the stored rows stay."""
+    import datetime
+    from pathlib import Path
+
+    from cohortkit.sources.versions import upsert_current_versions
+
+    day = datetime.datetime(2020, 1, 1)
+
+    def batch(key):
+        return spark.createDataFrame(
+            [(key, "p", day.date(), "t", day)],
+            "deid_note_key string, patientepicid string, deid_service_date date,"
+            " note_type string, loaded_at timestamp")
+
+    table = f"{scratch}/versions"
+    upsert_current_versions(spark, table, batch("n1"))
+    entry = next(Path(table, "_current").glob("part-*"))
+    stored = entry.read_bytes()
+    entry.write_bytes(b"damaged for the test\n" + stored[21:])
+    with pytest.raises(Exception):
+        upsert_current_versions(spark, table, batch("n2"))
+    entry.write_bytes(stored)
+    both = upsert_current_versions(spark, table, batch("n2")).collect()
+    assert {r.deid_note_key for r in both} == {"n1", "n2"}

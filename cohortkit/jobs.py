@@ -9,6 +9,8 @@ read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +83,14 @@ def _shared_cohort(tables: Tables, codesets: DataFrame | None = None) -> DataFra
     return materialize(cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY))
 
 
-def _hits(tables: Tables, events: DataFrame) -> DataFrame:
-    return cohort_plan.rule_hits(tables, _codesets(tables), events, STUDY)
+def _hits(tables: Tables, events: DataFrame, only: tuple[int, ...] | None = None) -> DataFrame:
+    return cohort_plan.rule_hits(tables, _codesets(tables), events, STUDY, only)
+
+
+def _source_table(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The stable location of a table that grows with the deliveries of one data folder."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return table_folder(spark, f"{name}-{source}")
 
 
 def _members(tables: Tables) -> DataFrame:
@@ -120,9 +128,9 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_note_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every note delivery into a current-version table and return it."""
+    """Upsert every note delivery into the folder's current-version table and return it."""
     deliveries = _tables(spark, data_dir).note_metadata
-    return upsert_current_versions(spark, run_folder(spark, "note_versions"), deliveries)
+    return upsert_current_versions(spark, _source_table(spark, "note_versions", data_dir), deliveries)
 
 
 # ---------------------------------------------------------------- vocabulary
@@ -325,7 +333,7 @@ def first_included_event(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir)
     observed = materialize(_observed(tables))
     events = event_ops.primary_events(observed)
-    masked = cohort_ops.inclusion_mask(events, _hits(tables, events))
+    masked = cohort_ops.inclusion_mask(events, _hits(tables, events, (0,)))
     return cohort_ops.first_included_event(observed, masked, rule_id=0)
 
 
@@ -366,7 +374,7 @@ def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the cohort twice to one table; the second save replaces the first."""
     location = table_folder(spark, "saved_cohort")
-    cohort = _cohort(_tables(spark, data_dir))
+    cohort = _shared_cohort(_tables(spark, data_dir))
     sinks.save_table(cohort, location)
     sinks.save_table(cohort, location)
     return sinks.read_table(spark, location)

@@ -30,6 +30,22 @@ from cohortkit.operators.joins import materialize
 
 # Linked metadata rows (about 100 bytes each) broadcast to the text scan at most.
 TEXT_JOIN_BROADCAST_ROWS = 1_000_000
+# Hashes of note keys (8 bytes each) broadcast to the text scan at most.
+KEY_HASH_BROADCAST_ROWS = 8_000_000
+
+
+def cut_to_keys(texts: DataFrame, keys: DataFrame,
+                max_hashes: int = KEY_HASH_BROADCAST_ROWS) -> DataFrame:
+    """``texts`` without most rows whose deid_note_key is not among ``keys``.
+
+    Only hashes of the distinct keys are broadcast, after a check of their
+    number. A hash that two keys share lets a row too many through, so callers
+    still join on the key itself. Above the bound all rows pass.
+    """
+    hashes = materialize(keys.select(F.xxhash64("deid_note_key").alias("_hash")).distinct())
+    if hashes.count() > max_hashes:
+        return texts
+    return texts.join(F.broadcast(hashes), F.xxhash64("deid_note_key") == F.col("_hash"), "left_semi")
 
 
 def with_record_number(cohort: DataFrame, person: DataFrame) -> DataFrame:
@@ -47,8 +63,8 @@ def attach_text(linked: DataFrame, text: DataFrame, text_once: bool = False,
 
     ``linked`` is stored once and counted. When it is within
     ``max_broadcast_rows`` it is broadcast, so the (much larger) text table
-    streams through the join where it is stored; otherwise both sides
-    shuffle on the key. With ``text_once`` copies of a note's text row count
+    streams through the join where it is stored; otherwise the text is first
+    cut to the linked keys at its scan, and only what is left shuffles. With ``text_once`` copies of a note's text row count
     once: the text is first cut to the linked keys (at the scan, when
     broadcast) and reduced per key with map-side partial aggregation.
     """
@@ -56,6 +72,8 @@ def attach_text(linked: DataFrame, text: DataFrame, text_once: bool = False,
     stored = materialize(linked)
     small = stored.count() <= max_broadcast_rows
     texts = text.select(key, "note_text")
+    if not small:
+        texts = cut_to_keys(texts, stored)
     if text_once:
         if small:
             texts = texts.join(F.broadcast(stored.select(key)), key, "left_semi")
@@ -125,23 +143,25 @@ def mentioned_people(people: DataFrame, person: DataFrame, metadata: DataFrame,
 
     ``max_people`` is a bound the caller guarantees on the rows of
     ``people`` (a sample of n). With it, the people and their record
-    numbers are broadcast into the person and metadata scans, so only
-    their own metadata rows meet the matching note keys and neither big
-    table is shuffled whole. Without it, the matching note keys are
+    numbers are broadcast into the person and metadata scans, and the notes
+    found are stored; their keys then cut the text at its scan, so only those
+    notes are searched and neither big table is shuffled. Without it, the matching note keys are
     broadcast into the metadata scan when few (shuffled otherwise), matching
     record numbers are reduced to distinct values, and people are kept with
     a semi join.
     """
-    keys = matching_note_keys(text, keywords, case_sensitive)
     if max_people is not None and max_people <= TEXT_JOIN_BROADCAST_ROWS:
         chosen = F.broadcast(people.select("person_id"))
         records = (person.select("person_id", "person_source_value")
                    .join(chosen, "person_id", "left_semi"))
-        notes = (metadata.select("deid_note_key", "patientepicid")
-                 .join(F.broadcast(records),
-                       F.col("patientepicid") == F.col("person_source_value")))
+        notes = materialize(metadata.select("deid_note_key", "patientepicid")
+                            .join(F.broadcast(records),
+                                  F.col("patientepicid") == F.col("person_source_value"))
+                            .select("person_id", "deid_note_key"))
+        keys = matching_note_keys(cut_to_keys(text, notes), keywords, case_sensitive)
         return (notes.join(keys, "deid_note_key", "left_semi")
                 .select("person_id").distinct())
+    keys = matching_note_keys(text, keywords, case_sensitive)
     # Matching notes are usually few: stored, counted, and broadcast into the
     # metadata scan when within the bound, so the metadata is not shuffled.
     stored = materialize(keys)
@@ -159,12 +179,12 @@ def mentioned_people(people: DataFrame, person: DataFrame, metadata: DataFrame,
 def people_with_notes(people: DataFrame, person: DataFrame, metadata: DataFrame,
                       text: DataFrame) -> DataFrame:
     """Distinct person_id of ``people`` with a linked note that has a text row."""
-    keys = text.select("deid_note_key").distinct()
-    records = (metadata.select("deid_note_key", "patientepicid")
-               .join(keys, "deid_note_key", "left_semi")
-               .select(F.col("patientepicid").alias("person_source_value"))
-               .distinct())
-    linked = with_record_number(people.select("person_id").distinct(), person)
+    linked = materialize(with_record_number(people.select("person_id").distinct(), person))
+    # The people's own notes first: only their keys meet the keys of the text table.
+    notes = (metadata.select("deid_note_key", F.col("patientepicid").alias("person_source_value"))
+             .join(linked.select("person_source_value"), "person_source_value", "left_semi"))
+    records = (notes.join(text.select("deid_note_key"), "deid_note_key", "left_semi")
+               .select("person_source_value").distinct())
     return (linked.join(records, "person_source_value", "left_semi")
             .select("person_id").distinct())
 

@@ -62,23 +62,25 @@ def exposed_people(tables: Tables, codesets: DataFrame, drug_codeset: int) -> Da
 
 
 def rule_people(tables: Tables, codesets: DataFrame, people: DataFrame,
-                study: StudyDefinition = STUDY) -> dict[int, DataFrame]:
-    """The study's person-level inclusion rules.
+                study: StudyDefinition = STUDY,
+                only: Sequence[int] | None = None) -> dict[int, DataFrame]:
+    """The study's person-level inclusion rules; those in ``only`` if given.
 
     0: a coded prescription of a study drug, at any date.
     1: a linked note (record number match and a text row), at any date.
     """
-    return {
+    rules = {
         0: exposed_people(tables, codesets, study.drug_codeset),
         1: note_ops.people_with_notes(people, tables.person, tables.note_metadata,
                                       tables.note_text),
     }
+    return rules if only is None else {rule: rules[rule] for rule in only}
 
 
 def rule_hits(tables: Tables, codesets: DataFrame, events: DataFrame,
-              study: StudyDefinition = STUDY) -> DataFrame:
+              study: StudyDefinition = STUDY, only: Sequence[int] | None = None) -> DataFrame:
     """(person_id, event_id, inclusion_rule_id) hits for the given qualified events."""
-    rules = rule_people(tables, codesets, events.select("person_id"), study)
+    rules = rule_people(tables, codesets, events.select("person_id"), study, only)
     return cohort_ops.person_rule_hits(events, rules)
 
 
@@ -103,10 +105,16 @@ def build_cohort(tables: Tables, codesets: DataFrame, spec: CohortSpec = CohortS
             events = events.withColumn("end_date", F.lit(None).cast("date"))
     else:
         events = observed.select(*cohort_ops.QUALIFIED_COLUMNS)
-    if spec.required_rules:
+    if spec.required_rules and not spec.first_event_only:
+        # The rules are about people, so all events of those who meet them stay.
+        events = materialize(events)
+        rules = rule_people(tables, codesets, events.select("person_id"), study, spec.required_rules)
+        for people in rules.values():
+            events = events.join(people, "person_id", "left_semi")
+    elif spec.required_rules:
         # The events feed both the rule hits and the filter: stored once.
         events = materialize(events)
-        hits = rule_hits(tables, codesets, events, study)
+        hits = rule_hits(tables, codesets, events, study, spec.required_rules)
         events = cohort_ops.apply_inclusion_rules(events, hits, spec.required_rules)
     rows = cohort_ops.cohort_exit(events)
     if spec.first_event_only:
@@ -192,8 +200,10 @@ def codeset_sizes(tables: Tables, codesets: DataFrame,
 
     The diagnosis codeset counts condition rows, the drug codeset drug rows.
     """
-    concepts = codesets.groupBy("codeset_id").agg(
-        F.count_distinct("concept_id").alias("concepts"))
+    asked = codesets.sparkSession.range(1).select(F.explode(F.array(
+        *[F.lit(i).cast("int") for i in sorted(study.codeset_seeds)])).alias("codeset_id"))
+    concepts = (asked.join(codesets, "codeset_id", "left").groupBy("codeset_id")
+                .agg(F.count_distinct("concept_id").alias("concepts")))
     sources = {
         study.diagnosis_codeset: tables.condition_occurrence.select(
             "person_id", F.col("condition_concept_id").alias("concept_id")),

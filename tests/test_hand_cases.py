@@ -10,6 +10,7 @@ import hashlib
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators import cohort as cohort_ops
@@ -289,3 +290,26 @@ def test_a_seed_listed_in_two_codesets_resolves_in_both(tables):
     rows = {(r.codeset_id, r.concept_id) for r in resolved.collect()}
     assert rows == {(0, 10), (0, 11), (0, 13), (0, 20), (0, 50), (0, 51), (1, 50), (1, 51)}
     assert vocab.seed_concepts(tables.concept, {}).count() == 0
+
+
+def test_all_events_stay_for_people_who_meet_the_rules(spark, tables):
+    frames = {name: frame for name, frame in vars(tables).items() if isinstance(frame, DataFrame)}
+    frames["drug_exposure"] = spark.createDataFrame([(2, 51)], "person_id bigint, drug_concept_id bigint")
+    exposed = Tables.from_frames(spark, **frames)
+    codesets = cohort_plan.resolve_codesets(exposed, STUDY)
+    spec = CohortSpec(required_rules=(0,), first_event_only=False)
+    got = {tuple(r) for r in cohort_plan.build_cohort(exposed, codesets, spec, STUDY).collect()}
+    assert got == {(2, D(2020, 6, 30), D(2020, 6, 30)), (2, D(2021, 2, 1), D(2021, 12, 31))}
+
+
+def test_text_is_cut_to_linked_keys_before_it_moves(spark):
+    """Above the broadcast bound, only linked notes' text reaches the exchange."""
+    from cohortkit.operators.notes import attach_text
+
+    linked = spark.createDataFrame([(1, "k1"), (2, "k1"), (3, "k2")], "person_id long, deid_note_key string")
+    text = spark.createDataFrame([(f"k{i}", f"text {i}") for i in range(50)],
+                                 "deid_note_key string, note_text string")
+    joined = attach_text(linked, text, max_broadcast_rows=0)
+    assert {(r.person_id, r.note_text) for r in joined.collect()} == {
+        (1, "text 1"), (2, "text 1"), (3, "text 2")}
+    assert "xxhash64" in joined._jdf.queryExecution().optimizedPlan().toString()

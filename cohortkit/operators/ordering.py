@@ -4,7 +4,7 @@ Two patterns keep a very active person (or a block of repeated rows) from
 landing whole in a single task:
 
 * ``first_per_group`` picks each group's first row by an ordering with a
-  ``min`` over a struct. That is a hash aggregate with map-side partial
+  ``min`` over a struct. That is an aggregate with map-side partial
   aggregation: each task reduces its share of a hot group to one row before
   the shuffle.
 

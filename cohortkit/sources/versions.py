@@ -5,8 +5,8 @@ version of a note is its delivery with the latest ``loaded_at``; exact
 repeats count once, and ties on ``loaded_at`` go to the first row by
 (patientepicid, deid_service_date, note_type), NULLs first.
 
-Choosing the winner is a single ``min`` over an ordering struct per key, a
-hash aggregate with map-side partial aggregation, so a key delivered
+Choosing the winner is a single ``min`` over an ordering struct per key,
+an aggregate with map-side partial aggregation, so a key delivered
 millions of times never gathers its rows in one task. Because the choice
 is a commutative, idempotent merge, an upsert gives the same table whatever
 order the batches arrive in, and an older delivery never replaces a newer

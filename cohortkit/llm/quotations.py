@@ -72,18 +72,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("origin").isNotNull(), F.col("lines")).otherwise(0)).alias("linked_lines")))
 
     # Each step replaces a message's ancestor by that one's own ancestor, until all are roots.
+    # Messages that have reached their root stay out of the next step's join.
     reach = materialize(replies.where("reply_to is not null").select(
-        "conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")))
-    while True:
-        above = reach.select("conv_id", F.col("turn").alias("thread"),
-                             F.col("thread").alias("_thread"), F.col("depth").alias("_depth"))
-        stepped = materialize(reach.join(above, ["conv_id", "thread"], "left").select(
+        "conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"),
+        F.lit(True).alias("open")))
+    while not reach.where("open").isEmpty():
+        above = reach.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_thread"),
+                             F.col("depth").alias("_depth"), F.col("open").alias("_open"))
+        stepped = reach.where("open").drop("open").join(above, ["conv_id", "thread"], "left").select(
             "conv_id", "turn", F.coalesce("_thread", "thread").alias("thread"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            F.col("_thread").isNotNull().alias("moved")))
-        reach = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            break
+            F.coalesce("_open", F.lit(False)).alias("open"))
+        reach = materialize(stepped.unionByName(reach.where("not open")))
+    reach = reach.drop("open")
 
     out = (messages.withColumn("text", clean).join(replies, ["conv_id", "turn"], "left")
            .join(reach, ["conv_id", "turn"], "left")

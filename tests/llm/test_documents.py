@@ -9,6 +9,7 @@ import itertools
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -155,6 +156,45 @@ def test_kneser_ney_is_a_distribution():
     assert np.allclose(np.exp(perplexity.kneser_ney(counts)).sum(axis=-1), 1, atol=1e-5)
 
 
+def plain_kneser_ney(texts: list[bytes]):
+    """The model as a plain recursion over counted tuples of symbols."""
+    def grams(text):
+        return [tuple(int(c) >> 6 * i & 63 for i in range(perplexity.ORDER - 1, -1, -1))
+                for c in perplexity.text_grams([text])[0]]
+
+    levels = [Counter(g for text in texts for g in grams(text))]
+    while len(next(iter(levels[-1]))) > 1:
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    kept, contexts = {}, {}
+    for level in levels:
+        off = perplexity.discounts([float(sum(n == i for n in level.values())) for i in (1, 2, 3, 4)])
+        for g, n in level.items():
+            total, cut = contexts.get(g[:-1], (0, 0))
+            contexts[g[:-1]] = total + n, cut + off[min(n, 3) - 1]
+            kept[g] = n - off[min(n, 3) - 1]
+
+    def chance(g):
+        if not g:
+            return 1 / 64
+        total, cut = contexts.get(g[:-1], (1, 1))
+        return kept.get(g, 0) / total + cut / total * chance(g[1:])
+
+    return lambda text: float(np.exp(-np.mean([np.log(chance(g)) for g in grams(text)])))
+
+
+@pytest.mark.parametrize("slot_bits", [4, 22])
+def test_perplexity_equals_the_plain_recursion(spark, slot_bits):
+    """With few slots nearly all n-grams go through the join; the result stays the same."""
+    texts = [" ".join(words(i % 9, 40)) for i in range(12)]
+    plain = plain_kneser_ney([text.encode() for text in texts])
+    docs = frame(spark, [*enumerate(texts), (0, texts[0]), (50, "unseen Zebra 77 abcd"), (None, texts[1]), *ODD])
+    model = perplexity.train_quality_model(docs.where("doc_id < 12").dropDuplicates(["doc_id"]), slot_bits)
+    got = perplexity.score_perplexity(docs.select("doc_id", "text", F.col("text").alias("was")), model).collect()
+    assert len(got) == docs.count()
+    for r in got:
+        assert r.perplexity is None if not r.was else np.isclose(r.perplexity, plain(r.was.encode()), rtol=1e-3)
+
+
 def test_junk_has_a_high_perplexity(spark):
     good = [(i, " ".join(words(i % 20, 60))) for i in range(60)]
     docs = frame(spark, good + [(100, "#@!$%^&*()_+ {}|:<>? " * 9), *ODD])

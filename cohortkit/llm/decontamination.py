@@ -4,7 +4,10 @@ Texts become templates: numbers, names and units are replaced by typed
 placeholders. Windows of template words from the benchmark meet the same
 windows in documents by an equi-join on their hashes. The replaced values must
 then be consistent: where the question repeats a value, so must the document.
-A document that holds enough of a question's windows is contaminated by it.
+Windows of the words as they are, in lower case, meet in the same join: what
+counts as a name depends on the text around it.
+A document that holds enough of a question's windows, either way, is
+contaminated by it.
 
 A bit table of fixed size, filled from the benchmark's windows, is broadcast
 first: windows of documents that can't match are dropped where they arise, and
@@ -13,6 +16,7 @@ only the few that may go through the join.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,29 +75,30 @@ def template(words: Words) -> np.ndarray:
 
 def _windows(part: pa.RecordBatch, texts: list[bytes | None], name: str, lengths: list[int],
              keep, whole: int = 0) -> pa.RecordBatch:
-    """Arrow columns (``name``, position, of, window, size, values) of template windows.
+    """Arrow columns (``name``, position, of, window, size, values) of literal and template windows.
 
     ``keep`` picks windows by hash; ``of`` is the number of windows in the
-    text, and ``values`` are hashes of the replaced words. Windows of mostly
-    placeholders say too little and are left out. With ``whole`` set, a text
+    text, and ``values`` are hashes of the replaced words, none in a literal
+    window. Windows of mostly placeholders are left out; all others are given
+    literally, and also as a template if they have placeholders. With ``whole`` set, a text
     gives windows of that many words only, or one of its own length if it is shorter.
     """
     words = hash_words(texts, NOT_ALPHANUMERIC)
     kind, text, sizes = template(words), words.text_of_word(), np.diff(words.first)
     tokens = np.where(kind > 0, mix(kind), words.hashes)
-    plain = np.concatenate([[0], np.cumsum(kind == 0)])
+    replaced = np.concatenate([[0], np.cumsum(kind > 0)])
     rows, values = [np.zeros((5, 0), np.int64)], []
-    for n in lengths:
-        found = mix(windows(tokens, n) + np.uint64(n))
+    for n, literal in itertools.product(lengths, (True, False)):
+        found = mix(windows(words.hashes if literal else tokens, n) + np.uint64(n))
         at = np.flatnonzero(keep(found))
-        own = text[at]
-        good = (own == text[at + n - 1]) & (2 * (plain[at + n] - plain[at]) >= n)
+        own, held = text[at], replaced[at + n] - replaced[at]
+        good = (own == text[at + n - 1]) & (literal | (held > 0)) & (2 * held <= n)
         if whole:
             good &= np.minimum(sizes[own], whole) == n
         at, own = at[good], own[good]
         rows.append(np.stack([own, at - words.first[own], np.maximum(1, sizes[own] - n + 1),
                               found[at].view(np.int64), np.full(len(at), n)]))
-        values += [words.hashes[i:i + n][kind[i:i + n] > 0].view(np.int64) for i in at]
+        values += [[] if literal else words.hashes[i:i + n][kind[i:i + n] > 0].view(np.int64) for i in at]
     own, position, of, window, size = np.concatenate(rows, axis=1)
     return pa.RecordBatch.from_arrays(
         [part.column(name).take(pa.array(own)), pa.array(position), pa.array(of), pa.array(window),
@@ -106,8 +111,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
     """(doc_id, item_id, coverage, changed) for each document that holds a benchmark text.
 
     Takes doc_id and text, item_id and text. ``coverage`` is the share of the
-    item's windows found, ``changed`` tells whether some number, name or unit
-    differs. An item shorter than a window must occur whole; null and empty
+    item's windows found, literally or as templates, ``changed`` tells whether
+    some number, name or unit differs. An item shorter than a window must occur whole; null and empty
     texts, and items of fewer than three words, match nothing.
     """
     shift = np.uint64(64 - settings.table_bits)
@@ -137,13 +142,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
         of_docs, f"doc_id {kind['doc_id']}, {columns}")
     found = found.select("doc_id", "window", F.col("position").alias("at"), F.col("values").alias("held"))
     # One alignment of a question with a document: no more rows than the question has windows.
+    literal = F.size("values") == 0
     aligned = (found.join(items, "window").groupBy("doc_id", "item_id", "of", (F.col("at") - F.col("position")))
-               .agg(F.collect_set("position").alias("positions"),
+               .agg(F.collect_set(F.when(literal, F.col("position"))).alias("same"),
+                    F.collect_set(F.when(~literal, F.col("position"))).alias("alike"),
                     F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("values", "held")))).alias("slots")))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.values")))
-    return (aligned.where(consistent)
-            .withColumn("changed", F.exists("slots", lambda s: s["values"] != s["held"]))
-            .select("doc_id", "item_id", "of", "changed", F.explode("positions").alias("position"))
+    differs = F.exists("slots", lambda s: s["values"] != s["held"])
+
+    def marked(positions, changed):
+        return F.transform(positions, lambda p: F.struct(p.alias("position"), changed.alias("changed")))
+
+    # Inconsistent values rule out the templates of an alignment, not its literal windows.
+    return (aligned.select("doc_id", "item_id", "of", F.inline(F.concat(
+                marked("same", F.lit(False)),
+                marked(F.when(consistent, F.col("alike")).otherwise(F.array().cast("array<long>")), differs))))
             .groupBy("doc_id", "item_id", "of", "position").agg(F.min("changed").alias("changed"))
             .groupBy("doc_id", "item_id").agg((F.count(F.lit(1)) / F.max("of")).alias("coverage"),
                                               F.max("changed").alias("changed"))

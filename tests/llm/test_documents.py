@@ -150,6 +150,17 @@ def test_leaks_with_other_values_are_found(spark):
     assert kept.columns == docs.columns and kept.count() == docs.count() - len({d for d, _ in found})
 
 
+def test_literal_copies_are_found_behind_dialogue_and_in_lower_case(spark):
+    question = ("The baker sells bread to the people of a small town every morning. He bakes forty loaves before"
+                " the sun is up. How many loaves are left when half of them are sold by noon?")
+    named = "Yesterday Anna met Tom and Lena near Paris while Omar and Ruth went on to Rome with Ben and Ida"
+    items = spark.createDataFrame([(1, question), (2, named)], "item_id long, text string")
+    docs = frame(spark, [(1, 'She said, "The door is open." And then, "He left, How odd." \n' + question),
+                         (2, "before that " + named.lower() + " and so on")])
+    found = {(r.doc_id, r.item_id): (r.coverage, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(1, 1): (1.0, False), (2, 2): (1.0, False)}
+
+
 def test_kneser_ney_is_a_distribution():
     rng = np.random.default_rng(0)
     counts = (rng.integers(0, 5, (6, 6, 6)) * (rng.random((6, 6, 6)) < 0.4)).astype(np.float32)

@@ -5,7 +5,8 @@ placeholders. Windows of template words from the benchmark meet the same
 windows in documents by an equi-join on their hashes. The replaced values must
 then be consistent: where the question repeats a value, so must the document.
 Windows of the words as they are, in lower case, meet in the same join: what
-counts as a name depends on the text around it.
+counts as a name depends on the text around it, and windows of mostly numbers
+say too little as templates, but a literal copy is one all the same.
 A document that holds enough of a question's windows, either way, is
 contaminated by it.
 
@@ -79,8 +80,8 @@ def _windows(part: pa.RecordBatch, texts: list[bytes | None], name: str, lengths
 
     ``keep`` picks windows by hash; ``of`` is the number of windows in the
     text, and ``values`` are hashes of the replaced words, none in a literal
-    window. Windows of mostly placeholders are left out; all others are given
-    literally, and also as a template if they have placeholders. With ``whole`` set, a text
+    window. Every window is given literally, and also as a template if some of
+    its words, but not most, are placeholders. With ``whole`` set, a text
     gives windows of that many words only, or one of its own length if it is shorter.
     """
     words = hash_words(texts, NOT_ALPHANUMERIC)
@@ -92,7 +93,7 @@ def _windows(part: pa.RecordBatch, texts: list[bytes | None], name: str, lengths
         found = mix(windows(words.hashes if literal else tokens, n) + np.uint64(n))
         at = np.flatnonzero(keep(found))
         own, held = text[at], replaced[at + n] - replaced[at]
-        good = (own == text[at + n - 1]) & (literal | (held > 0)) & (2 * held <= n)
+        good = (own == text[at + n - 1]) & (literal | ((held > 0) & (2 * held <= n)))
         if whole:
             good &= np.minimum(sizes[own], whole) == n
         at, own = at[good], own[good]

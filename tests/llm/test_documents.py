@@ -161,6 +161,15 @@ def test_literal_copies_are_found_behind_dialogue_and_in_lower_case(spark):
     assert found == {(1, 1): (1.0, False), (2, 2): (1.0, False)}
 
 
+def test_literal_copies_of_arithmetic_are_found(spark):
+    sums = spark.createDataFrame([(1, "What is 3 + 4 * 12 - 5 + 81 / 9 - 2 * 7 + 6 - 30 + 11?")],
+                                 "item_id long, text string")
+    docs = frame(spark, [(1, "Try this: what is 3 + 4 * 12 - 5 + 81 / 9 - 2 * 7 + 6 - 30 + 11? Good luck"),
+                         (2, "Try this: what is 8 + 1 * 13 - 6 + 80 / 5 - 3 * 9 + 4 - 31 + 12? Good luck")])
+    found = [(r.doc_id, r.coverage, r.changed) for r in decontamination.find_leaks(docs, sums).collect()]
+    assert found == [(1, 1.0, False)]
+
+
 def test_kneser_ney_is_a_distribution():
     rng = np.random.default_rng(0)
     counts = (rng.integers(0, 5, (6, 6, 6)) * (rng.random((6, 6, 6)) < 0.4)).astype(np.float32)

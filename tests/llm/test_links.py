@@ -100,6 +100,33 @@ def test_quotations_rebuild_the_thread(spark):
     assert quotations.link_quotations(frame.limit(0)).count() == 0
 
 
+def test_repeated_lines_do_not_mislead_the_thread(spark):
+    """Greetings, signatures and short answers recur; the messages are made up for the test."""
+    def mail(said):
+        return f"Hi all,\n{said}\nBest wishes\nAnna"
+
+    def quoted(text):
+        return "\n".join("> " + line for line in text.split("\n"))
+
+    rows = [(0, mail("The first plan")), (1, mail("The second plan")), (2, mail("The third plan")),
+            (3, quoted(mail("The second plan")) + "\nI like it"), (4, "thanks"), (5, "More news"), (6, "thanks"),
+            (7, "> thanks\nNo problem"), (8, "> The second plan\n> Best wishes\nSame here"),
+            (9, quoted(mail("The second plan")) + "\n> cut off here\nAn edited quotation")]
+    frame = spark.createDataFrame([(c, t, "a", text) for c in (1, 2) for t, text in rows],
+                                  "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.turn): r.reply_to for r in quotations.link_quotations(frame).collect()}
+    want = {3: 1, 7: 6, 8: 1, 9: 1}
+    assert got == {(c, t): want.get(t) for c in (1, 2) for t, _ in rows}
+
+
+def test_sources_are_found_across_chunks(spark):
+    """One line that is said and quoted all the time fills several chunks."""
+    rows = [(1, t, "a", "yes" if t % 2 == 0 else "> yes\nno") for t in range(400)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.turn: r.reply_to for r in quotations.link_quotations(frame).collect()}
+    assert got == {t: t - 1 if t % 2 else None for t in range(400)}
+
+
 def test_pipeline_stages_take_effect(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

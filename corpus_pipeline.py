@@ -9,6 +9,7 @@ documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.llm.decontamination import remove_leaks
 from cohortkit.llm.language import UNDETERMINED, identify_languages, train_languages
@@ -20,10 +21,14 @@ from cohortkit.sources.tables import read_raw
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language; null texts and texts without a letter go."""
-    model = train_languages(docs)
-    return (identify_languages(docs, model).where(f"lang_pred <> '{UNDETERMINED}'")
-            .select(*docs.columns))
+    """Documents whose text has a letter; where the language is missing, the model's is filled in.
+
+    Without any known language there is nothing to learn from, and missing ones stay null.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return (identify_languages(lettered, train_languages(docs))
+            .withColumn("lang", F.coalesce("lang", found)).select(*docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortkit.llm import embedding_links, jobs, quotations, url_rules
@@ -127,6 +128,20 @@ def test_sources_are_found_across_chunks(spark):
     assert got == {t: t - 1 if t % 2 else None for t in range(400)}
 
 
+DOCS = "doc_id long, text string, lang string"
+
+
+def test_missing_languages_are_filled_in(spark):
+    english, german = "the house and the garden are near the river", "das Haus und der Garten sind nah am Fluss"
+    rows = [(i, *pair) for i, pair in enumerate([(english, "en"), (german, "de")] * 40)]
+    rows += [(100, english, None), (101, german, None), (102, "12 + 3", "en"), (103, None, "en")]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r.doc_id: r.lang for r in corpus_pipeline.keep_identified(spark, docs, "").collect()}
+    assert (got[100], got[101]) == ("en", "de") and not {102, 103} & set(got)
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_identified(spark, unknown, "").count() == len(rows) - 2
+
+
 def test_pipeline_stages_take_effect(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

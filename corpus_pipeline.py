@@ -16,6 +16,7 @@ from cohortkit.llm.language import UNDETERMINED, identify_languages, train_langu
 from cohortkit.llm.mixing import mix_sources
 from cohortkit.llm.shards import shard_rows
 from cohortkit.llm.shingle_join import near_duplicates
+from cohortkit.operators.joins import materialize
 from cohortkit.session import run_folder
 from cohortkit.sources.tables import read_raw
 
@@ -32,9 +33,21 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest id.
+
+    Ids may be missing or shared, so rows are told apart by their place in the
+    stored files; ``docs`` must be read from Parquet.
+    """
+    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    linked = materialize(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+                         .where("doc_id <> component_id")
+                         .select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
+    members = linked.unionByName(linked.select(F.col("group").alias("_row"), "group").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    firsts = (rows.select("_row", order.alias("order")).join(members, "_row")
+              .groupBy("group").agg(F.min("order").alias("first")).select("first._row"))
+    copies = members.select("_row").join(firsts, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -142,6 +142,14 @@ def test_missing_languages_are_filled_in(spark):
     assert corpus_pipeline.keep_identified(spark, unknown, "").count() == len(rows) - 2
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark, scratch):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in ("a", "b", "c", "d"))
+    rows = [(1, one), (1, one), (1, one), (None, two), (None, two), (5, three), (7, three), (7, four), (None, one)]
+    spark.createDataFrame([(*r, "en") for r in rows], DOCS).repartition(3).write.parquet(f"{scratch}/docs")
+    got = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(f"{scratch}/docs"), "").collect()
+    assert sorted((r.text, r.doc_id) for r in got) == [(one, 1), (two, None), (three, 5), (four, 7)]
+
+
 def test_pipeline_stages_take_effect(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -46,7 +46,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_raw(spark, data_dir, "documents").select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
-    return shard_rows(docs, 8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"),
+    return shard_rows(docs, 8, ("doc_id", "text_crc32")).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"),
                                       "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

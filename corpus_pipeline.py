@@ -62,7 +62,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their shard and their slot in it."""
-    return shard_rows(docs, 8)
+    # The text's hash tells rows apart whose ids are missing or shared, and spreads them over all blocks.
+    return shard_rows(docs.withColumn("_text", F.xxhash64("text")), 8, ("doc_id", "_text")).drop("_text")
 
 
 STAGES = [

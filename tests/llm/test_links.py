@@ -150,6 +150,13 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, scratch):
     assert sorted((r.text, r.doc_id) for r in got) == [(one, 1), (two, None), (three, 5), (four, 7)]
 
 
+def test_texts_without_ids_are_sharded_the_same_in_every_run(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "en") for i in range(200)], DOCS)
+    one, two = (sorted((r.text, r.shard, r.slot) for r in corpus_pipeline.shuffle_into_shards(spark, d, "").collect())
+                for d in (docs, docs.orderBy(F.reverse("text"))))
+    assert one == two
+
+
 def test_pipeline_stages_take_effect(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -91,11 +91,15 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def hash_words(texts: list[bytes | None], separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Hashes of all words of ``texts``; a null text has no words."""
+def hash_words(texts: list[bytes | None], separators: np.ndarray = WHITE_SPACE,
+               fold_case: bool = True) -> Words:
+    """Hashes of all words of ``texts``; a null text has no words.
+
+    Words that differ only in the case of A-Z are equal unless ``fold_case`` is off.
+    """
     joined = b"\n".join(t or b"" for t in texts) + b"\n"
     raw = np.frombuffer(joined, dtype=np.uint8)
-    data = LOWER[raw]
+    data = LOWER[raw] if fold_case else raw
     inside = ~separators[data]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]

@@ -7,11 +7,14 @@ the document's id, so they are the same in every run.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.decontamination import find_leaks
 from cohortkit.llm.embedding_links import link_embeddings
+from cohortkit.llm.id_files import read_ids, write_ids
 from cohortkit.llm.language import identify_languages, train_languages
 from cohortkit.llm.mixing import draw_copies
 from cohortkit.llm.perplexity import judge_quality
@@ -19,6 +22,7 @@ from cohortkit.llm.shards import shard_rows
 from cohortkit.llm.shingle_join import near_duplicates
 from cohortkit.llm.toxicity import score_toxicity, train_toxicity
 from cohortkit.llm.url_rules import judge_urls
+from cohortkit.session import run_folder
 from cohortkit.sources.tables import read_raw
 
 #: Hosts with their subdomains and beginnings of paths that are allowed or blocked.
@@ -90,3 +94,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among vectors of its label with a cosine of 0.98 or more."""
     return link_embeddings(read_raw(spark, data_dir, "embeddings"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the compact files written for it, and their checksum.
+
+    ``tokenizers`` is the folder of the vocabulary files; by default the
+    environment variable TOKENIZER_DIR names it.
+    """
+    path = run_folder(spark, "token_ids")
+    write_ids(read_raw(spark, data_dir, "documents"),
+              os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return read_ids(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

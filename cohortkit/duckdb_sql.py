@@ -638,6 +638,65 @@ FROM first_exposure e JOIN first_mention m ON m.person_id = e.person_id
 WHERE e.person_id IN (SELECT person_id FROM cohort)"""
 
 
+TIME_TO_TREATMENT = "WITH " + _EVENTS + """,
+first_drug AS (
+    SELECT person_id, min(drug_exposure_start_date) AS treated_on FROM drug_exposure
+    WHERE drug_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = 1)
+    GROUP BY person_id
+),
+follow_up AS (
+    SELECT least(end_date, death_date, treated_on) - start_date AS days,
+           coalesce(treated_on = least(end_date, death_date, treated_on), false) AS treated
+    FROM cohort LEFT JOIN first_drug USING (person_id) LEFT JOIN death USING (person_id)
+    WHERE coalesce(treated_on >= start_date, true) AND coalesce(death_date >= start_date, true)
+),
+daily AS (
+    SELECT d.days AS day, (SELECT count(*) FROM follow_up f WHERE f.days >= d.days) AS at_risk,
+           count(*) AS treated
+    FROM follow_up d WHERE treated GROUP BY d.days
+)
+SELECT day, at_risk, treated,
+       (SELECT product(1 - e.treated / e.at_risk) FROM daily e WHERE e.day <= d.day) AS untreated_share
+FROM daily d"""
+
+INCIDENCE_RATES = "WITH " + _EVENTS + f""",
+first_dx AS (SELECT person_id, min(start_date) AS diagnosed FROM dx_events GROUP BY person_id),
+days AS (
+    SELECT DISTINCT person_id, CAST(unnest(generate_series(
+        observation_period_start_date, observation_period_end_date, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM observation_period
+),
+at_risk AS (
+    SELECT year(day) AS year, year(day) - year_of_birth AS age, gender_concept_id, day = diagnosed AS new_case
+    FROM days JOIN person USING (person_id) LEFT JOIN first_dx USING (person_id)
+    WHERE diagnosed IS NULL OR day <= diagnosed
+)
+SELECT year, CASE WHEN age IS NULL OR age < 0 THEN 'UNKNOWN' ELSE {_band('age')} END AS age_range,
+       gender_concept_id, count(*) AS days_at_risk, count(*) FILTER (new_case) AS new_cases,
+       1000 * count(*) FILTER (new_case) / (count(*) / 365.25) AS rate
+FROM at_risk GROUP BY ALL"""
+
+
+def _study_report(name: str, diagnoses: str, drugs: str, keywords: str, year: int) -> str:
+    steps = _NOTES + _DRUG_PEOPLE
+    steps = steps.replace("(VALUES (0, 4100424::BIGINT), (1, 1190001::BIGINT), (1, 1190002::BIGINT))",
+                          f"(VALUES {diagnoses}, {drugs})")
+    steps = steps.replace("contains(lower(note_text), 'zentrolix') OR contains(lower(note_text), 'quorvadine')",
+                          keywords)
+    return f"""SELECT * FROM (WITH {steps}
+SELECT '{name}' AS study, {_band(f'{year} - year_of_birth')} AS age_range, count(*) AS cohort_persons,
+       count(*) FILTER (person_id IN (SELECT * FROM exposed_people)) AS exposed_persons,
+       count(*) FILTER (person_id IN (SELECT * FROM mentions_all)) AS mentioned_persons
+FROM cohort JOIN person USING (person_id) GROUP BY ALL)"""
+
+
+RUN_STUDIES = _study_report(
+    "depigmentation", "(0, 4100424::BIGINT)", "(1, 1190001::BIGINT), (1, 1190002::BIGINT)",
+    "contains(lower(note_text), 'zentrolix') OR contains(lower(note_text), 'quorvadine')", 2025,
+) + "\nUNION ALL\n" + _study_report(
+    "pressure", "(0, 4101177::BIGINT)", "(1, 1190001::BIGINT)", "contains(lower(note_text), 'zentrolix')", 2020)
+
+
 def statements() -> dict[str, str]:
     """Job name -> DuckDB statement of its result."""
     return {
@@ -716,4 +775,7 @@ def statements() -> dict[str, str]:
         "first_mention_delay": FIRST_MENTION_DELAY,
         "note_type_mentions": NOTE_TYPE_MENTIONS,
         "exposure_mention_order": EXPOSURE_MENTION_ORDER,
+        "run_studies": RUN_STUDIES,
+        "time_to_treatment": TIME_TO_TREATMENT,
+        "incidence_rates": INCIDENCE_RATES,
     }

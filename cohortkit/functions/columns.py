@@ -28,13 +28,19 @@ def band_labels(width: int = BAND_WIDTH, top: int = TOP_BAND_START) -> list[str]
     return [f"{lo}-{lo + width - 1}" for lo in range(0, top, width)] + [f"{top}+"]
 
 
-def age_band(age: Column, width: int = BAND_WIDTH, top: int = TOP_BAND_START) -> Column:
-    """Band label of an age; ages outside the closed bands fall in the top band."""
+def age_band(age: Column, width: int = BAND_WIDTH, top: int = TOP_BAND_START,
+             unknown_label: str | None = None) -> Column:
+    """Band label of an age; ages outside the closed bands fall in the top band.
+
+    With ``unknown_label``, missing and negative ages get that label instead.
+    """
     expr = None
     for lo in range(0, top, width):
         cond = age.between(lo, lo + width - 1)
         label = F.lit(f"{lo}-{lo + width - 1}")
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    if unknown_label is not None:
+        expr = expr.when(age.isNull() | (age < 0), F.lit(unknown_label))
     return expr.otherwise(F.lit(f"{top}+"))
 
 

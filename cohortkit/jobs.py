@@ -10,6 +10,8 @@ read back.
 from __future__ import annotations
 
 import hashlib
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,17 @@ from cohortkit.operators import vocabulary as vocab
 from cohortkit.operators.joins import materialize
 from cohortkit.plans import cohort as cohort_plan
 from cohortkit.plans import notes as notes_plan
+from cohortkit.plans import outcomes as outcome_plan
 from cohortkit.plans import report as report_plan
+from cohortkit.plans import studies as study_plan
 from cohortkit.session import run_folder, table_folder
 from cohortkit.sources import sinks
+from cohortkit.sources.catalog import publish_table, register_inputs
 from cohortkit.sources.schemas import CODESET_SCHEMA, NOTE_EXTRACT_SCHEMA
 from cohortkit.sources.tables import Tables, scan_table as read_declared
 from cohortkit.sources.validate import validate_inputs as validate_folder
 from cohortkit.sources.versions import upsert_current_versions
-from cohortkit.spec import STUDY, CohortSpec
+from cohortkit.spec import PRESSURE, STUDY, CohortSpec, StudyDefinition
 from cohortkit.streaming.mentions import run_mention_stream
 
 # Era merging with a 30-day gap, used by the era jobs.
@@ -644,3 +649,56 @@ def exposure_mention_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(
         "person_id", "first_exposure_date", "first_mention_date",
         F.datediff("first_mention_date", "first_exposure_date").alias("days_exposure_to_mention"))
+
+
+# ---------------------------------------------------------------- studies and outcomes
+
+def run_studies(spark: SparkSession, data_dir: str,
+                studies: Sequence[StudyDefinition] = (STUDY, PRESSURE)) -> DataFrame:
+    """Cohort, prescribed and note-mentioned people of several studies, by age band.
+
+    The folder's tables are read by name from a catalog database of its own
+    (``cohortkit_`` and a checksum of the folder's path). Each study's cohort is
+    published there as ``cohort_<study>``, in place of an earlier run's.
+    """
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    database = f"cohortkit_{source}"
+    cohorts, report = study_plan.run_studies(register_inputs(spark, data_dir, database), studies)
+    for study in studies:
+        publish_table(cohorts.where(F.col("study") == study.name).drop("study"),
+                      f"{database}.cohort_{study.name}", table_folder(spark, f"cohort_{study.name}-{source}"))
+    return report
+
+
+def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A comparison person without the diagnosis for each cohort person; logs how many stay without one."""
+    tables = _tables(spark, data_dir)
+    codesets = _codesets(tables)
+    cohort = _shared_cohort(tables, codesets)
+    matched = outcome_plan.matched_controls(cohort, tables, codesets, STUDY)
+    report = sinks.save_table(outcome_plan.matching_report(cohort, matched),
+                              _source_table(spark, "matching_report", data_dir)).first()
+    logging.getLogger(__name__).info("%d of %d cases have no control", report.unmatched_cases, report.cases)
+    return matched
+
+
+def time_to_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of diagnosed people still without a study drug, by days since the diagnosis."""
+    tables = _tables(spark, data_dir)
+    codesets = _codesets(tables)
+    cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
+    return outcome_plan.time_to_treatment(cohort, tables, codesets, STUDY)
+
+
+def incidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New diagnoses per 1,000 observed person-years, by calendar year, age band and gender."""
+    tables = _tables(spark, data_dir)
+    return outcome_plan.incidence_rates(tables, _codesets(tables), STUDY)
+
+
+def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort person's chance of a study-drug prescription, with balancing weights."""
+    tables = _tables(spark, data_dir)
+    codesets = _codesets(tables)
+    return outcome_plan.propensity_scores(_shared_cohort(tables, codesets), tables, codesets,
+                                          f"{run_folder(spark, 'models')}/propensity", STUDY)

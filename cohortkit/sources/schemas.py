@@ -74,6 +74,7 @@ DECLARED: dict[str, T.StructType] = {
 EXTRAS: dict[str, T.StructType] = {
     "concept": _struct(
         ("concept_name", STRING, True),
+        ("concept_class_id", STRING, True),
         ("domain_id", STRING, True),
         ("vocabulary_id", STRING, True),
         ("standard_concept", STRING, True),
@@ -105,6 +106,14 @@ EXTRAS: dict[str, T.StructType] = {
 
 INPUT_TABLES = tuple(DECLARED)
 
+# Tables that only some analyses read; validation leaves them out.
+FURTHER: dict[str, T.StructType] = {
+    "death": _struct(
+        ("person_id", LONG, False),
+        ("death_date", DATE, False),
+    ),
+}
+
 # Intermediate and output shapes.
 CODESET_SCHEMA = _struct(("codeset_id", INT, False), ("concept_id", LONG, False))
 COHORT_SCHEMA = _struct(("person_id", LONG, True), ("start_date", DATE, True),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.sources.schemas import DECLARED, EXTRAS
+from cohortkit.sources.schemas import DECLARED, EXTRAS, FURTHER
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,21 +44,25 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def scan_table(spark: SparkSession, folder: str, name: str,
-               with_extras: bool = True) -> DataFrame:
-    """Read one input table with its declared columns and types, all rows kept.
+def declared_columns(raw: DataFrame, name: str, with_extras: bool = True) -> DataFrame:
+    """The stored table ``name`` with its declared columns and types, all rows kept.
 
     Optional extra columns are added when the stored table has them.
     """
-    raw = read_raw(spark, folder, name)
-    columns = _resolve_columns(raw, DECLARED[name], required=True)
-    if with_extras:
+    columns = _resolve_columns(raw, DECLARED.get(name) or FURTHER[name], required=True)
+    if with_extras and name in EXTRAS:
         columns += _resolve_columns(raw, EXTRAS[name], required=False)
     return raw.select(*columns)
 
 
+def scan_table(spark: SparkSession, folder: str, name: str,
+               with_extras: bool = True) -> DataFrame:
+    """Read one input table of a folder, see ``declared_columns``."""
+    return declared_columns(read_raw(spark, folder, name), name, with_extras)
+
+
 class Tables:
-    """Lazy access to the nine input tables of one data folder."""
+    """Lazy access to the input tables of one data folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -103,6 +107,10 @@ class Tables:
     def note_text(self) -> DataFrame:
         return self._scan("note_text")
 
+    @cached_property
+    def death(self) -> DataFrame:
+        return self._scan("death")
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         """Tables backed by given DataFrames (for tests and callers with a catalog)."""

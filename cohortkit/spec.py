@@ -9,6 +9,8 @@ the treatment of interest.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 
@@ -36,6 +38,9 @@ class CohortSpec:
 class StudyDefinition:
     """Seeds, keywords and report settings of one study."""
 
+    # Letters, digits and underscores: part of the names of the study's tables.
+    name: str = "depigmentation"
+
     # Concept-set seeds by codeset id: 0 is the study diagnosis
     # ("Acquired dermal depigmentation"), 1 the two study drug ingredients
     # ("zentrolix", "quorvadine").
@@ -55,3 +60,25 @@ class StudyDefinition:
 
 
 STUDY = StudyDefinition()
+
+# A second study beside the default one: a common diagnosis and one drug, as of 2020.
+PRESSURE = StudyDefinition(name="pressure", codeset_seeds={0: (4101177,), 1: (1190001,)},
+                           keywords=("zentrolix",), as_of_year=2020)
+
+
+def read_studies(text: str) -> Sequence[StudyDefinition]:
+    """Study definitions from JSON: a list of objects, one for each study.
+
+    Each has ``name``, ``diagnosis`` and ``drugs`` (lists of concept ids),
+    ``keywords`` (a list of drug names) and ``year``, against which ages are
+    computed. Anything missing or unknown is an error.
+    """
+    studies = []
+    for given in json.loads(text):
+        wanted = {"name", "diagnosis", "drugs", "keywords", "year"}
+        if set(given) != wanted:
+            raise ValueError(f"a study needs exactly {sorted(wanted)}; got {sorted(given)}")
+        studies.append(StudyDefinition(
+            name=given["name"], codeset_seeds={0: tuple(given["diagnosis"]), 1: tuple(given["drugs"])},
+            keywords=tuple(word.lower() for word in given["keywords"]), as_of_year=int(given["year"])))
+    return studies

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("concept", "concept_ancestor", "concept_relationship", "person", "observation_period",
-          "condition_occurrence", "drug_exposure", "note_metadata", "note_text")
+          "condition_occurrence", "drug_exposure", "note_metadata", "note_text",
+          "death")
 
 
 def data_root() -> str:
@@ -35,6 +36,8 @@ def _norm(value):
         return ("bool", value)
     if isinstance(value, int):
         return ("int", value)
+    if isinstance(value, float):
+        return ("float", f"{value:.9g}")
     return ("v", value)
 
 

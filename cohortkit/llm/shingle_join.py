@@ -142,14 +142,19 @@ def _count_shingles(docs: DataFrame, join: ShingleJoin) -> tuple[np.ndarray, np.
 
 # ---- index keys -----------------------------------------------------------
 
-def _index_keys(ordered: np.ndarray, kind: np.ndarray, join: ShingleJoin) -> np.ndarray:
-    """Index keys of one set, given in the common order with the class of each shingle."""
+def _index_keys(ordered: np.ndarray, kind: np.ndarray, join: ShingleJoin) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys of one set, given in the common order with the class of each shingle.
+
+    Beside each key stands how many of the set's shingles come before all that it
+    can share with another set if this is the first key they have in common.
+    """
     n = len(ordered)
     free = n - -(-join.percent * n // 100)  # shingles that a similar text may lack
-    rare = ordered[:free + 1][kind[:free + 1] == 1]
-    if kind[-1] < 2 or not (kind[:min(n, free + 2 + n // 4)] == 2).any():
-        return rare
-    keys = [rare]
+    place = np.flatnonzero(kind[:free + 1] == 1)
+    rare = ordered[place]
+    if n == 0 or kind[-1] < 2 or not (kind[:min(n, free + 2 + n // 4)] == 2).any():
+        return rare, place
+    keys = []
     ratio = 100 / join.percent
     band = int(np.log(n) / np.log(ratio))
     for level in (band, band + 1):  # the larger text's band; the other's is the same or one less
@@ -165,7 +170,9 @@ def _index_keys(ordered: np.ndarray, kind: np.ndarray, join: ShingleJoin) -> np.
                 break
             keys.append(mix(often[:-step][same] * np.uint64(3) + mix(
                 often[step:][same] + np.uint64(level))))
-    return np.unique(np.concatenate(keys))
+    combined = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]))
+    return (np.concatenate([rare, combined]),
+            np.concatenate([place, np.full(len(combined), np.count_nonzero(kind == 0))]))
 
 
 def _indexed(docs: DataFrame, join: ShingleJoin) -> DataFrame:
@@ -177,37 +184,59 @@ def _indexed(docs: DataFrame, join: ShingleJoin) -> DataFrame:
     def rows(batches):
         repeated, frequent = tables.value
         for part, texts in slices(batches):
-            sizes, left, right, alone, keys, packed, parity = [], [], [], [], [], [], []
+            sizes, left, right, keys, places, packed, parity = [], [], [], [], [], [], []
             for one in shingle_sets(texts, join.words):
                 slot = one >> shift
                 byte, bit = slot >> np.uint64(3), (slot & np.uint64(7)).astype(np.uint8)
                 kind = ((repeated[byte] >> bit) & 1) + ((frequent[byte] >> bit) & 1)
                 order = np.argsort(kind, kind="stable")
-                own = _index_keys(one[order], kind[order], join) if len(one) else one
+                own, place = _index_keys(one[order], kind[order], join)
                 sizes.append(len(one))
                 left.append(int(mix(one).sum(dtype=np.uint64).view(np.int64)))
                 right.append(int(mix(one ^ np.uint64(0x5555555555555555))
                                  .sum(dtype=np.uint64).view(np.int64)))
-                alone.append(int((kind == 0).sum()))
                 keys.append(own.view(np.int64))
+                places.append(place)
                 packed.append(one.tobytes() if len(own) else None)
                 parity.append(_parity(one))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(left, pa.int64()),
-                 pa.array(right, pa.int64()), pa.array(alone, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(packed, pa.binary()),
+                 pa.array(right, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(places, pa.list_(pa.int64())), pa.array(packed, pa.binary()),
                  *[pa.array(column, pa.int64()) for column in np.array(parity).T]],
-                ["doc_id", "n_shingles", "left", "right", "alone", "keys", "packed", *PARITY])
+                ["doc_id", "n_shingles", "left", "right", "keys", "places", "packed", *PARITY])
 
     # Stored by id, so that sets stay where they are when pairs of ids come to be compared.
     found = (docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {id_type}, n_shingles long, left long, right long, alone long,"
-              " keys array<long>, packed binary, " + ", ".join(f"{c} long" for c in PARITY)))
+        rows, f"doc_id {id_type}, n_shingles long, left long, right long, keys array<long>,"
+              " places array<long>, packed binary, " + ", ".join(f"{c} long" for c in PARITY)))
     return materialize(found.repartition(default_partitions(docs.sparkSession), "doc_id"))
 
 
 # ---- comparison -----------------------------------------------------------
 
+def _possible(percent: int) -> str:
+    """Condition that holds for similar sets at the first key they share; the second one's columns have ``o_``.
+
+    All sets have their keys in one order, so a key is not the first if one of the
+    few before it is shared too; that leaves about one of the hundreds of keys that
+    two copies share. Besides, sizes must be close, enough shingles must be left from
+    the key's place on, and the parity signatures must not differ in more bits than
+    the sets may in shingles.
+    """
+    differing = " + ".join(f"bit_count({c} ^ o_{c})" for c in PARITY)
+    both = "(n_shingles + o_n_shingles)"
+    return ("not arrays_overlap(earlier, o_earlier)"
+            f" and 100 * least(n_shingles, o_n_shingles) >= {percent} * greatest(n_shingles, o_n_shingles)"
+            f" and {100 + percent} * least(n_shingles - place, o_n_shingles - o_place) >= {percent} * {both}"
+            f" and ({differing}) * {100 + percent} <= {100 - percent} * {both}")
+
+
+def _other(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with ``o_`` before its column names, but for ``names``."""
+    return df.select(*[F.col(c) if c in names else F.col(c).alias(f"o_{c}") for c in df.columns])
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the similarity."""
     id_type = pairs.schema["a"].dataType.simpleString()
@@ -228,40 +257,37 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of different components under one key.
-
-    Leaves out those that sizes or signatures prove to be unlike.
-    """
-    others = entries.select("key", *[F.col(c).alias(f"o_{c}") for c in entries.columns if c != "key"])
-    differing = " + ".join(f"bit_count({c} ^ o_{c})" for c in PARITY)
-    possible = F.expr(
-        "own_key = key and component < o_component and 100 * least(n_shingles, o_n_shingles)"
-        f" >= {percent} * greatest(n_shingles, o_n_shingles)"
-        f" and ({differing}) * {100 + percent} <= {100 - percent} * (n_shingles + o_n_shingles)")
-    return (entries.withColumnRenamed("key", "own_key").join(others, possible)
+    """Distinct pairs (a, b) of different components at one key that may be similar."""
+    condition = F.expr(f"own_key = key and component < o_component and {_possible(percent)}")
+    return (entries.withColumnRenamed("key", "own_key").join(_other(entries, "key"), condition)
             .select(F.col("o_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
 
 
+def _entries(sets: DataFrame) -> DataFrame:
+    """(doc_id, key, place, earlier) for all keys of several texts; ``earlier`` are up to 4 keys before it."""
+    entries = sets.select("doc_id", F.expr("""inline(transform(keys, (key, i) -> named_struct(
+        'key', key, 'place', places[i], 'earlier', slice(keys, greatest(i - 3, 1), least(i, 4)))))"""))
+    several = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return entries.join(several.select("key"), "key", "left_semi")
+
+
 def _links(sets: DataFrame, join: ShingleJoin) -> DataFrame:
     """Links (a, b) that connect all similar sets; not every link within a component."""
-    entries = sets.select(F.explode("keys").alias("key"), "doc_id", "alone", "n_shingles")
+    profiles = sets.select("doc_id", "n_shingles", *PARITY)
+    entries = materialize(_entries(sets).join(profiles, "doc_id"))
     # The head has the fewest shingles of its own: the text that others were copied from.
-    heads = (entries.groupBy("key").agg(F.min(F.struct("alone", "n_shingles", "doc_id")).alias("head"),
-                                        F.count(F.lit(1)).alias("members"))
-             .where("members > 1").select("key", F.col("head.doc_id").alias("a")))
-    pairs = (entries.select("key", F.col("doc_id").alias("b")).join(heads, "key")
-             .where("a <> b").select("a", "b").distinct())
+    order = F.struct("place", "n_shingles", "doc_id")
+    heads = entries.groupBy("key").agg(F.min_by(F.struct(*entries.columns), order).alias("head")).select("head.*")
+    pairs = (entries.join(_other(heads, "key"), "key").where(f"doc_id <> o_doc_id and {_possible(join.percent)}")
+             .select(F.col("o_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = materialize(_similar(pairs, sets, join.percent))
 
     named = components(links).withColumnRenamed("node", "doc_id")
-    about = sets.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    entries = about.select(F.explode("keys").alias("key"), "doc_id", "component")
+    entries = entries.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     several = (entries.groupBy("key")
                .agg(F.min("component").alias("first"), F.max("component").alias("last"))
                .where("first <> last").select("key"))
-    entries = (entries.join(several, "key", "left_semi")
-               .join(sets.select("doc_id", "n_shingles", *PARITY), "doc_id"))
-    rest = _similar(_candidates(entries, join.percent), sets, join.percent)
+    rest = _similar(_candidates(entries.join(several, "key", "left_semi"), join.percent), sets, join.percent)
     return links.unionByName(materialize(rest))
 
 

@@ -166,6 +166,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame,
                  settings: Decontamination = Decontamination()) -> DataFrame:
-    """``docs`` without the documents that ``find_leaks`` reports."""
-    leaked = find_leaks(docs, benchmark, settings).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text ``find_leaks`` reports.
+
+    Rows are known by their texts, so ids may be missing or shared; rows with a
+    null text stay.
+    """
+    name = F.md5(F.col("text").cast("binary"))
+    leaked = find_leaks(docs.select(name.alias("doc_id"), "text"), benchmark, settings)
+    return docs.join(leaked.select(F.col("doc_id").alias("_leaked")).distinct(), name == F.col("_leaked"), "left_anti")

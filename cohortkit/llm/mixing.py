@@ -73,7 +73,8 @@ def draw_copies(docs: DataFrame, weights: DataFrame | None = None, mix: Mix = Mi
     """(doc_id, text_hash, size, source_size, target, copies) for each row of ``docs``.
 
     Takes doc_id, text and source. ``weights`` (source, weight) defaults to
-    the cyclic weights. A null source is a source of its own; a null or empty
+    the cyclic weights; documents of a source without a weight stay once each and
+    take no part in the sharing. A null source is a source of its own; a null or empty
     text has size 0 and adds nothing whatever its copies. Equal inputs give
     equal draws.
     """
@@ -82,8 +83,10 @@ def draw_copies(docs: DataFrame, weights: DataFrame | None = None, mix: Mix = Mi
     sources = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     weights = cyclic_weights(sources) if weights is None else weights.select("source", "weight")
     named = weights.withColumnRenamed("source", "_source")
-    targets = share_out(materialize(
-        sources.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")), mix.most)
+    weighted = materialize(
+        sources.join(named, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"))
+    targets = share_out(weighted.where("weight is not null"), mix.most).unionByName(
+        weighted.where("weight is null").withColumn("target", F.col("source_size").cast("double")))
     # A number instead of the name: equal for null sources, too.
     targets = materialize(targets.withColumns({
         "_number": F.xxhash64(F.lit(mix.seed), F.col("source").isNull(), "source"),
@@ -114,11 +117,19 @@ def draw_copies(docs: DataFrame, weights: DataFrame | None = None, mix: Mix = Mi
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, mix: Mix = Mix()) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it (0 to ``most`` times).
 
-    Equal rows all take the larger number of copies drawn for them.
+    Rows that share id and text together get the copies drawn for them, as evenly as
+    whole numbers allow. See ``draw_copies`` for missing values and weights.
     """
     drawn = (draw_copies(docs, weights, mix).groupBy("doc_id", "text_hash")
-             .agg(F.max("copies").alias("_copies")).where("_copies > 0")
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return (docs.join(drawn, same).withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)")))
-            .select(*docs.columns))
+             .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).where("copies > 0"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.xxhash64("row.text").eqNullSafe(F.col("text_hash"))
+    taken = whole.join(drawn, same).withColumns({
+        "each": F.expr("copies div rows"), "more": F.expr("copies % rows")})
+    # Only where copies don't divide evenly must equal rows be told apart.
+    uneven = number_within(
+        taken.where("more > 0").withColumns({"group": F.xxhash64("doc_id", "text_hash"),
+                                             "at": F.monotonically_increasing_id()}), "group", ["at"], "place")
+    times = taken.where("more = 0").select("row", "each").unionByName(
+        uneven.select("row", (F.col("each") + (F.col("place") <= F.col("more")).cast("long")).alias("each")))
+    return times.where("each > 0").select("row", F.explode(F.expr("sequence(1L, each)"))).select("row.*")

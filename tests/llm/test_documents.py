@@ -278,3 +278,24 @@ def test_toxicity_of_held_out_texts(spark):
     assert len(model.features) < 500
     empty = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, label int"))
     assert {r.score for r in toxicity.score_toxicity(docs.limit(2), empty).collect()} == {0.5}
+
+
+def test_equal_rows_share_the_copies_drawn(spark):
+    rows = [(1, "ten words " * 5, "a", i, 0) for i in range(1000)] + [(i, "w " * 10, "b", 0, 0) for i in range(1000)]
+    rows += [(None, "left as it is", "c", 7, 7)] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies int, each int")
+    weights = spark.createDataFrame([("a", 1), ("b", 3)], "source string, weight int")
+    mixed = Counter(r.source for r in mixing.mix_sources(docs, weights).collect())
+    # 20,000 words go 1 to 3 to the two sources of 10,000 each; a source without a weight stays.
+    assert mixed["c"] == 50
+    assert abs(mixed["a"] - 500) <= 1 and abs(mixed["b"] - 1500) <= 1
+    assert mixing.mix_sources(docs, weights).columns == docs.columns
+
+
+def test_leaks_go_whatever_their_ids(spark):
+    question = " ".join(words(7, 40))
+    rows = [(None, question), (None, "clean text"), (5, question), (5, "another clean text"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    kept = decontamination.remove_leaks(docs, items)
+    assert sorted(str(r.text) for r in kept.collect()) == ["None", "another clean text", "clean text"]

@@ -28,8 +28,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     found = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
-    return (identify_languages(lettered, train_languages(docs))
-            .withColumn("lang", F.coalesce("lang", found)).select(*docs.columns))
+    # The model adds columns; those of the documents keep other names until it is done.
+    names = [c if c in ("text", "lang") else f"own_{i}" for i, c in enumerate(docs.columns)]
+    return (identify_languages(lettered.toDF(*names), train_languages(docs))
+            .withColumn("lang", F.coalesce("lang", found)).select(*names).toDF(*docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,17 +53,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark text."""
+    """Documents that hold no benchmark text; missing or shared ids make no difference."""
     return remove_leaks(docs, read_raw(spark, data_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources come near their target weights."""
+    """Documents repeated or left out so that sources come near their target weights.
+
+    Repeated rows share the copies drawn for them; rows without a source are a source.
+    """
     return mix_sources(docs)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their shard and their slot in it."""
+    """Documents with their shard and their slot in it; an empty table has neither."""
     # The text's hash tells rows apart whose ids are missing or shared, and spreads them over all blocks.
     return shard_rows(docs.withColumn("_text", F.xxhash64("text")), 8, ("doc_id", "_text")).drop("_text")
 

@@ -25,7 +25,7 @@ from cohortkit.llm.id_coder import BLOCK, decode_ids, encode_ids
 from cohortkit.llm.words import slices
 
 #: A row of a file is full once it holds so many ids; the last document may add to that.
-ROW_IDS = 1 << 22
+ROW_IDS = 1 << 21
 
 
 def _gather(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -50,10 +50,14 @@ def encode_texts(tokenizer: Tokenizer, texts: list[bytes | None]) -> tuple[np.nd
     offsets = np.append(starts, len(data)).astype(np.int32)
     pieces = pa.StringArray.from_buffers(
         len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-    found = [piece.ids for piece in tokenizer.encode_batch_fast(
-        pieces.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))
+    # A few at a time: an encoding takes much more memory than its ids.
+    flat, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for lo in range(0, len(pieces.dictionary), 8192):
+        found = [piece.ids for piece in tokenizer.encode_batch_fast(
+            pieces.dictionary[lo:lo + 8192].to_pylist(), add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        flat.append(np.fromiter((i for ids in found for i in ids), np.int64, int(sizes[-1].sum())))
+    flat, sizes = np.concatenate(flat), np.concatenate(sizes)
     which = pieces.indices.to_numpy()
     ids = _gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
     ends = np.concatenate([[0], np.cumsum(sizes[which])])
@@ -99,7 +103,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end: int = 0) -> None:
                 "blocks": pa.array([encode_ids(rank[ids])], pa.list_(pa.binary())),
                 "checksums": pa.array([_checksums(ids)], pa.list_(pa.int64()))})
 
-        for piece, texts in slices(batches, size=1 << 24):
+        for piece, texts in slices(batches, size=1 << 22):
             ids, counts = encode_texts(encoder, texts)
             ends = np.cumsum(counts)
             names.append(piece.column("doc_id"))

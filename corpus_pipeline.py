@@ -16,7 +16,7 @@ from cohortkit.llm.language import UNDETERMINED, identify_languages, train_langu
 from cohortkit.llm.mixing import mix_sources
 from cohortkit.llm.shards import shard_rows
 from cohortkit.llm.shingle_join import near_duplicates
-from cohortkit.operators.joins import materialize
+from cohortkit.operators.joins import bounded_broadcast, materialize
 from cohortkit.session import run_folder
 from cohortkit.sources.tables import read_raw
 
@@ -48,8 +48,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
     firsts = (rows.select("_row", order.alias("order")).join(members, "_row")
               .groupBy("group").agg(F.min("order").alias("first")).select("first._row"))
-    copies = members.select("_row").join(firsts, "_row", "left_anti")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = materialize(members.select("_row").join(firsts, "_row", "left_anti"))
+    # Up to some millions of row numbers go to the texts; beyond that the texts are shuffled.
+    return rows.join(bounded_broadcast(copies, 8_000_000), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -497,9 +497,13 @@ def cohort_note_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_note_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream note text through the mention search into a deduplicated table."""
+    """Stream note text through the mention search into a deduplicated table.
+
+    Progress and mentions are kept per data folder: a later run, also after a
+    stop, reads only files that have arrived since.
+    """
     tables = _tables(spark, data_dir)
-    folder = run_folder(spark, "note_mentions_stream")
+    folder = _source_table(spark, "note_mentions_stream", data_dir)
     cohort = sinks.save_table(_cohort(tables), f"{folder}/cohort")
     return run_mention_stream(spark, data_dir, cohort, tables, folder, STUDY)
 

@@ -181,9 +181,9 @@ def people_with_notes(people: DataFrame, person: DataFrame, metadata: DataFrame,
     """Distinct person_id of ``people`` with a linked note that has a text row."""
     linked = materialize(with_record_number(people.select("person_id").distinct(), person))
     # The people's own notes first: only their keys meet the keys of the text table.
-    notes = (metadata.select("deid_note_key", F.col("patientepicid").alias("person_source_value"))
-             .join(linked.select("person_source_value"), "person_source_value", "left_semi"))
-    records = (notes.join(text.select("deid_note_key"), "deid_note_key", "left_semi")
+    notes = materialize(metadata.select("deid_note_key", F.col("patientepicid").alias("person_source_value"))
+                        .join(linked.select("person_source_value"), "person_source_value", "left_semi"))
+    records = (notes.join(cut_to_keys(text.select("deid_note_key"), notes), "deid_note_key", "left_semi")
                .select("person_source_value").distinct())
     return (linked.join(records, "person_source_value", "left_semi")
             .select("person_id").distinct())

@@ -70,11 +70,12 @@ def rule_people(tables: Tables, codesets: DataFrame, people: DataFrame,
     1: a linked note (record number match and a text row), at any date.
     """
     rules = {
-        0: exposed_people(tables, codesets, study.drug_codeset),
-        1: note_ops.people_with_notes(people, tables.person, tables.note_metadata,
-                                      tables.note_text),
+        0: lambda: exposed_people(tables, codesets, study.drug_codeset),
+        1: lambda: note_ops.people_with_notes(people, tables.person, tables.note_metadata,
+                                              tables.note_text),
     }
-    return rules if only is None else {rule: rules[rule] for rule in only}
+    # Preparing a rule can start Spark jobs, so only those asked for are.
+    return {rule: rules[rule]() for rule in (rules if only is None else only)}
 
 
 def rule_hits(tables: Tables, codesets: DataFrame, events: DataFrame,

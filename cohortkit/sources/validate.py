@@ -5,9 +5,9 @@ Each table is read once. Every row gets its declared columns cast with
 or a stored value does not fit its declared type. Nothing else is checked:
 repeated rows, reversed periods and unmatched keys are accepted.
 
-Accepted and rejected rows are written in one pass, partitioned by status,
-so the accepted rows form a typed table and the rejected ones (with their
-stored values as JSON and the reason) form a quarantine folder per table.
+Accepted rows are written as a typed table of the declared columns, rejected
+ones (with their stored values as JSON and the reason) to a quarantine folder
+beside it. Neither write moves rows between tasks.
 """
 
 from __future__ import annotations
@@ -56,11 +56,13 @@ def classify_rows(raw: DataFrame, declared: T.StructType) -> DataFrame:
 
 
 def write_classified(classified: DataFrame, folder: str) -> None:
-    """One write: ``<folder>/_status=accepted`` and ``<folder>/_status=rejected``.
+    """Write ``<folder>/_status=accepted`` and ``<folder>/_status=rejected``.
 
-    ``folder`` must not exist yet; an earlier run's output is never replaced.
+    Neither may exist yet; an earlier run's output is never replaced.
     """
-    classified.write.mode("errorifexists").partitionBy("_status").parquet(folder)
+    for status, extra in ((ACCEPTED, ("_reject_reason", "_raw")), (REJECTED, ())):
+        (classified.where(F.col("_status") == status).drop("_status", *extra)
+         .write.mode("errorifexists").parquet(f"{folder}/_status={status}"))
 
 
 def accepted_rows(spark: SparkSession, folder: str, declared: T.StructType) -> DataFrame:

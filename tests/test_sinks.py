@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.sources import sinks
-from cohortkit.sources.schemas import CODESET_SCHEMA, NOTE_TEXT_SCHEMA
+from cohortkit.sources.schemas import CODESET_SCHEMA, DECLARED, NOTE_TEXT_SCHEMA
 from cohortkit.sources.validate import validate_inputs
 from cohortkit.sources.versions import upsert_current_versions
 
@@ -115,11 +115,12 @@ def test_validate_inputs_quarantines_bad_rows(spark, scratch):
     report = {r.table_name: tuple(r)[1:] for r in
               validate_inputs(spark, source, out, ("person", "note_text")).collect()}
     assert report == {"person": (3, 2, 1), "note_text": (3, 2, 1)}
+    accepted = spark.read.parquet(os.path.join(out, "person", "_status=accepted"))
+    assert accepted.columns == DECLARED["person"].names
     quarantine = spark.read.parquet(os.path.join(out, "person", "_status=rejected"))
     assert [r._reject_reason for r in quarantine.collect()] == ["null person_id"]
 
     from cohortkit.sources.validate import classify_rows
-    from cohortkit.sources.schemas import DECLARED
     raw = spark.read.parquet(os.path.join(source, "person_text.parquet"))
     statuses = sorted((r.person_id, r._status) for r in classify_rows(raw, DECLARED["person"])
                       .collect())

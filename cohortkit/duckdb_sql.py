@@ -697,6 +697,141 @@ RUN_STUDIES = _study_report(
     "pressure", "(0, 4101177::BIGINT)", "(1, 1190001::BIGINT)", "contains(lower(note_text), 'zentrolix')", 2020)
 
 
+_CODE_ANCESTORS = """
+code_ancestors AS (
+    SELECT descendant_concept_id AS code, ancestor_concept_id AS ancestor FROM concept_ancestor
+    UNION
+    SELECT concept_id_1, ancestor_concept_id
+    FROM concept_relationship r JOIN concept_ancestor ON descendant_concept_id = concept_id_2
+    WHERE relationship_id = 'Maps to' AND r.invalid_reason IS NULL
+)"""
+
+COMORBIDITY_PROFILE = "WITH " + _EVENTS + _DRUG_PEOPLE + "," + _CODE_ANCESTORS + """,
+members AS (SELECT *, person_id IN (SELECT * FROM exposed_people) AS exposed FROM cohort),
+counts AS (
+    SELECT ancestor AS concept_id, count(DISTINCT person_id) FILTER (exposed) AS exposed_persons,
+           count(DISTINCT person_id) FILTER (NOT exposed) AS unexposed_persons
+    FROM condition_occurrence JOIN members USING (person_id) JOIN code_ancestors ON code = condition_concept_id
+    WHERE condition_start_date < start_date GROUP BY ancestor
+),
+shares AS (
+    SELECT *, exposed_persons / nullif((SELECT count(*) FROM members WHERE exposed), 0) AS p,
+           unexposed_persons / nullif((SELECT count(*) FROM members WHERE NOT exposed), 0) AS q
+    FROM counts
+)
+SELECT *, (p - q) / nullif(sqrt((p * (1 - p) + q * (1 - q)) / 2), 0) AS std_diff FROM shares"""
+
+NOTE_DRUG_CONCEPTS = "WITH " + _CODE_ANCESTORS + r""",
+ingredients AS (
+    SELECT concept_id, lower(trim(concept_name)) AS name FROM concept
+    WHERE concept_class_id = 'Ingredient' AND invalid_reason IS NULL
+),
+candidates AS MATERIALIZED (
+    SELECT deid_note_key, concept_id, name, lower(note_text) AS text
+    FROM note_text JOIN ingredients ON contains(lower(note_text), name)
+),
+noted AS (
+    SELECT DISTINCT person_id, concept_id
+    FROM candidates JOIN note_metadata USING (deid_note_key) JOIN person ON person_source_value = patientepicid
+    WHERE regexp_matches(text, '(^|[^\p{L}\p{Nd}])' || regexp_escape(name) || '($|[^\p{L}\p{Nd}])')
+),
+coded AS (
+    SELECT DISTINCT person_id, ancestor AS concept_id
+    FROM drug_exposure JOIN code_ancestors ON code = drug_concept_id JOIN person USING (person_id)
+    WHERE ancestor IN (SELECT concept_id FROM ingredients)
+)
+SELECT concept_id AS ingredient_concept_id, count(n.person_id) AS noted_persons,
+       count(c.person_id) AS coded_persons, count(n.person_id + c.person_id) AS both_persons
+FROM noted n FULL JOIN coded c USING (person_id, concept_id) GROUP BY concept_id"""
+
+MENTION_RELIABILITY = "WITH " + _NOTES + _DRUG_PEOPLE + r""",
+cut AS (
+    SELECT DISTINCT deid_note_key, drug, lower(note_text) AS text,
+           list_transform(string_split(lower(note_text), drug), lambda part: len(part)) AS gaps
+    FROM note_text, (VALUES ('zentrolix'), ('quorvadine')) AS drugs(drug)
+),
+before AS (
+    SELECT deid_note_key, drug, i, regexp_extract(
+        substr(text, 1, CAST(list_sum(gaps[1:i]) AS BIGINT) + (i - 1) * len(drug)), '[^.!?\r\n]*$') AS words
+    FROM cut, LATERAL (SELECT unnest(range(1, len(gaps))) AS i)
+),
+mentions AS (
+    SELECT deid_note_key, drug, i, CASE
+        WHEN regexp_matches(words, '(^|\P{L})(no|not|non|never|without|denies|denied|declined)($|\P{L})')
+        THEN 'negated'
+        WHEN regexp_matches(words, '(^|\P{L})(discussed|consider|considering|may|might|if)($|\P{L})')
+        THEN 'speculative' ELSE 'affirmed' END AS context
+    FROM before
+),
+found AS (
+    SELECT unnest([context, 'any']) AS context, deid_note_key, drug, i, person_id
+    FROM mentions JOIN note_metadata USING (deid_note_key) JOIN person ON person_source_value = patientepicid
+    WHERE person_id IN (SELECT person_id FROM cohort)
+),
+counts AS (
+    SELECT context, count(DISTINCT (deid_note_key, drug, i)) FILTER (person_id IS NOT NULL) AS mentions,
+           count(DISTINCT person_id) AS persons,
+           count(DISTINCT person_id) FILTER (person_id IN (SELECT * FROM exposed_people)) AS exposed,
+           (SELECT count(*) FROM cohort WHERE person_id IN (SELECT * FROM exposed_people)) AS every
+    FROM (VALUES ('affirmed'), ('speculative'), ('negated'), ('any')) AS c(context) LEFT JOIN found USING (context)
+    GROUP BY context
+)
+SELECT context, mentions, persons, exposed, """ + f"""{_pct('exposed', 'nullif(persons, 0)')} AS precision_pct,
+       {_pct('exposed', 'nullif(every, 0)')} AS recall_pct
+FROM counts"""
+
+TREATMENT_TRANSITIONS = "WITH " + _EVENTS + "," + _CODE_ANCESTORS + """,
+starts AS (
+    SELECT person_id, ancestor AS ingredient, min(drug_exposure_start_date) AS day
+    FROM drug_exposure JOIN cohort USING (person_id) JOIN code_ancestors ON code = drug_concept_id
+    WHERE drug_exposure_start_date BETWEEN start_date AND end_date
+      AND ancestor IN (SELECT concept_id FROM concept WHERE concept_class_id = 'Ingredient')
+    GROUP BY ALL
+),
+steps AS (
+    SELECT a.ingredient AS from_id, b.ingredient AS to_id, b.day - a.day AS days
+    FROM starts a JOIN starts b ON b.person_id = a.person_id AND b.day = (
+        SELECT min(day) FROM starts c WHERE c.person_id = a.person_id AND c.day > a.day)
+    UNION ALL
+    SELECT 0, ingredient, day - start_date FROM starts s JOIN cohort USING (person_id)
+    WHERE day = (SELECT min(day) FROM starts c WHERE c.person_id = s.person_id)
+)
+SELECT from_id, to_id, count(*) AS persons, avg(days) AS mean_days FROM steps GROUP BY ALL"""
+
+
+def _event_quality(table: str, prefix: str, concept: str, start: str, end: str) -> str:
+    def check(name: str, failing: str) -> str:
+        return f"SELECT '{prefix}_{name}', count(*), count(*) FILTER ({failing}) FROM {table} e"
+    return "\nUNION ALL\n".join([
+        check("reversed", f"{end} < {start}"),
+        check("unobserved", f"""NOT EXISTS (FROM observation_period o WHERE o.person_id = e.person_id
+            AND {start} BETWEEN observation_period_start_date AND observation_period_end_date)"""),
+        check("unmapped", f"{concept} = 0 OR {concept} NOT IN (SELECT concept_id FROM concept)"),
+        check("after_death", f"EXISTS (FROM death d WHERE d.person_id = e.person_id AND death_date < {start})")])
+
+
+QUALITY_REPORT = """
+SELECT 'birth_year' AS check_name, count(*) AS rows_checked,
+       count(*) FILTER (year_of_birth IS NULL OR year_of_birth > 2025) AS rows_failed FROM person
+UNION ALL
+SELECT 'shared_record_number', count(*), count(*) FILTER (same > 1 AND person_source_value IS NOT NULL)
+FROM (SELECT *, count(*) OVER (PARTITION BY person_source_value) AS same FROM person)
+UNION ALL
+SELECT 'period_reversed', count(*), count(*) FILTER (observation_period_start_date > observation_period_end_date)
+FROM observation_period
+UNION ALL
+SELECT 'note_unlinked', count(*), count(*) FILTER (
+    NOT EXISTS (FROM person WHERE person_source_value = patientepicid)) FROM note_metadata
+UNION ALL
+SELECT 'note_without_text', count(*), count(*) FILTER (
+    NOT EXISTS (FROM note_text t WHERE t.deid_note_key = m.deid_note_key AND note_text IS NOT NULL))
+FROM note_metadata m
+UNION ALL
+""" + _event_quality("condition_occurrence", "condition", "condition_concept_id", "condition_start_date",
+                     "condition_end_date") + "\nUNION ALL\n" + _event_quality(
+    "drug_exposure", "drug", "drug_concept_id", "drug_exposure_start_date", "drug_exposure_end_date")
+
+
 def statements() -> dict[str, str]:
     """Job name -> DuckDB statement of its result."""
     return {
@@ -778,4 +913,9 @@ def statements() -> dict[str, str]:
         "run_studies": RUN_STUDIES,
         "time_to_treatment": TIME_TO_TREATMENT,
         "incidence_rates": INCIDENCE_RATES,
+        "comorbidity_profile": COMORBIDITY_PROFILE,
+        "note_drug_concepts": NOTE_DRUG_CONCEPTS,
+        "mention_reliability": MENTION_RELIABILITY,
+        "treatment_transitions": TREATMENT_TRANSITIONS,
+        "quality_report": QUALITY_REPORT,
     }

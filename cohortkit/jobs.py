@@ -24,8 +24,10 @@ from cohortkit.operators import report as report_ops
 from cohortkit.operators import vocabulary as vocab
 from cohortkit.operators.joins import materialize
 from cohortkit.plans import cohort as cohort_plan
+from cohortkit.plans import drugs as drug_plan
 from cohortkit.plans import notes as notes_plan
 from cohortkit.plans import outcomes as outcome_plan
+from cohortkit.plans import quality as quality_plan
 from cohortkit.plans import report as report_plan
 from cohortkit.plans import studies as study_plan
 from cohortkit.session import run_folder, table_folder
@@ -706,3 +708,42 @@ def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     codesets = _codesets(tables)
     return outcome_plan.propensity_scores(_shared_cohort(tables, codesets), tables, codesets,
                                           f"{run_folder(spark, 'models')}/propensity", STUDY)
+
+
+def comorbidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier diagnoses, at every level of the hierarchy, of prescribed and other cohort people."""
+    tables = _tables(spark, data_dir)
+    codesets = _codesets(tables)
+    exposed = cohort_plan.exposed_people(tables, codesets, STUDY.drug_codeset)
+    cohort = cohort_plan.build_cohort(tables, codesets, CohortSpec(), STUDY)
+    return outcome_plan.comorbidity_profile(cohort, exposed, tables)
+
+
+# ---------------------------------------------------------------- drugs and record quality
+
+def note_drug_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People with each drug ingredient in notes, prescriptions and both; saves the mentions found."""
+    tables = _tables(spark, data_dir)
+    mentions = sinks.save_table(drug_plan.note_ingredients(tables),
+                                _source_table(spark, "note_ingredients", data_dir))
+    return drug_plan.ingredient_sources(mentions, tables)
+
+
+def mention_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Affirmed, speculative and negated study-drug mentions against coded prescriptions."""
+    tables = _tables(spark, data_dir)
+    codesets = _codesets(tables)
+    cohort = _shared_cohort(tables, codesets)
+    return drug_plan.mention_reliability(cohort, cohort_plan.exposed_cohort(cohort, tables, codesets, STUDY),
+                                         tables, STUDY)
+
+
+def treatment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which drug ingredient follows which after the diagnosis, for how many people and after how long."""
+    tables = _tables(spark, data_dir)
+    return drug_plan.treatment_transitions(_cohort(tables), tables)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows checked and failed for each record check; saves the failing rows."""
+    return quality_plan.quality_report(_tables(spark, data_dir), _source_table(spark, "failed_checks", data_dir))

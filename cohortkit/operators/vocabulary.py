@@ -127,3 +127,21 @@ def codeset_members(codesets: DataFrame, codeset_id: int) -> DataFrame:
     """The concept ids of one resolved codeset, size-checked for broadcasting."""
     members = codesets.where(F.col("codeset_id") == F.lit(codeset_id)).select("concept_id")
     return bounded_broadcast(members)
+
+
+def code_ancestors(ancestor: DataFrame, relationship: DataFrame,
+                   among: DataFrame | None = None) -> DataFrame:
+    """(concept_id, ancestor_id): what each code stands for, at every level of the hierarchy.
+
+    A code's ancestors are its own, itself included, and those of the concepts
+    it maps to by one valid edge. ``among`` (concept_id) keeps only those
+    ancestors. The result is stored and size-checked for broadcasting.
+    """
+    closure = ancestor.select(F.col("descendant_concept_id").alias("concept_id"),
+                              F.col("ancestor_concept_id").alias("ancestor_id"))
+    if among is not None:
+        closure = closure.join(among.select(F.col("concept_id").alias("ancestor_id")), "ancestor_id", "left_semi")
+    edges = valid_vocabulary(relationship, MAPS_TO).select(F.col("concept_id_1").alias("_code"),
+                                                           F.col("concept_id_2").alias("concept_id"))
+    mapped = edges.join(closure, "concept_id").select(F.col("_code").alias("concept_id"), "ancestor_id")
+    return bounded_broadcast(materialize(closure.select("concept_id", "ancestor_id").unionByName(mapped).distinct()))

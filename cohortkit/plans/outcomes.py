@@ -1,4 +1,4 @@
-"""What happens to diagnosed people: matching, treatment, incidence and propensity."""
+"""What happens to diagnosed people: matching, treatment, incidence, propensity and earlier diagnoses."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from cohortkit.functions.columns import age_band
 from cohortkit.operators.joins import materialize
 from cohortkit.operators.matching import match_controls
 from cohortkit.operators.survival import kaplan_meier
-from cohortkit.operators.vocabulary import codeset_members
+from cohortkit.operators.vocabulary import code_ancestors, codeset_members
 from cohortkit.plans.cohort import exposed_people, first_exposure_dates, observation_period_eras
 from cohortkit.sources.tables import Tables
 from cohortkit.spec import STUDY, StudyDefinition
@@ -143,3 +143,32 @@ def propensity_scores(cohort: DataFrame, tables: Tables, codesets: DataFrame, mo
     score = vector_to_array("probability")[1]
     return model.transform(vectors).select("person_id", "exposed", score.alias("score")).withColumn(
         "weight", F.when(F.col("exposed"), share / F.col("score")).otherwise((1 - share) / (1 - F.col("score"))))
+
+
+def comorbidity_profile(cohort: DataFrame, exposed: DataFrame, tables: Tables) -> DataFrame:
+    """Earlier diagnoses of prescribed and other cohort people, at every level of the hierarchy.
+
+    A person has a condition if a diagnosis before the cohort start is that
+    condition, lies below it or maps to one that does. Columns: concept_id,
+    exposed_persons, unexposed_persons, exposed_share, unexposed_share and
+    std_diff, the difference of the shares in standard deviations (NULL where
+    there is none). Shares of an empty group are NULL.
+    """
+    people = materialize(cohort.select("person_id", "start_date").join(
+        exposed.select("person_id", F.lit(True).alias("_exposed")).distinct(), "person_id", "left")
+        .select("person_id", "start_date", F.col("_exposed").isNotNull().alias("exposed")))
+    taken, other = people.agg(F.count_if("exposed"), F.count_if(~F.col("exposed"))).first()
+    # Codes are made distinct per person before and after they spread over the levels above them.
+    had = (tables.condition_occurrence.select("person_id", F.col("condition_concept_id").alias("concept_id"),
+                                              "condition_start_date")
+           .join(people, "person_id").where("condition_start_date < start_date")
+           .select("person_id", "exposed", "concept_id").distinct()
+           .join(code_ancestors(tables.concept_ancestor, tables.concept_relationship), "concept_id")
+           .select("person_id", "exposed", F.col("ancestor_id").alias("concept_id")).distinct())
+    counts = had.groupBy("concept_id").agg(F.count_if("exposed").alias("exposed_persons"),
+                                           F.count_if(~F.col("exposed")).alias("unexposed_persons"))
+    p, q = F.col("exposed_share"), F.col("unexposed_share")
+    spread = F.sqrt((p * (1 - p) + q * (1 - q)) / 2)
+    return (counts.withColumn("exposed_share", F.col("exposed_persons") / F.lit(taken or None).cast("double"))
+            .withColumn("unexposed_share", F.col("unexposed_persons") / F.lit(other or None).cast("double"))
+            .withColumn("std_diff", F.when(spread > 0, (p - q) / spread)))

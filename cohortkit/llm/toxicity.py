@@ -24,13 +24,13 @@ from cohortkit.llm.words import NOT_ALPHANUMERIC, hash_words, mix, slices
 class Ftrl:
     """Settings of features and training; the model is trained on at most 2 x ``rows`` texts."""
 
-    rows: int = 5_000
+    rows: int = 8_000
     bits: int = 22
     alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 10.0
     l2: float = 0.0
-    passes: int = 4
+    passes: int = 8
 
 
 @dataclass(frozen=True)

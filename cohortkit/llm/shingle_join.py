@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.components import components
 from cohortkit.llm.words import hash_words, mix, slices, windows
-from cohortkit.operators.joins import materialize
+from cohortkit.operators.joins import bounded_broadcast, materialize
 from cohortkit.session import default_partitions
 
 
@@ -51,8 +51,10 @@ class ShingleJoin:
     percent: int = 75
     # A shingle in more texts than this is frequent and is indexed in pairs.
     frequent: int = 256
-    # Bits in each of the two broadcast tables: 8 MB whatever the input's size.
-    table_bits: int = 26
+    # Places (as a power of 2) in the broadcast tables of repeated and of frequent shingles:
+    # 32 MB and 8 MB whatever the input's size.
+    table_bits: int = 28
+    frequent_bits: int = 26
 
 
 def shingle_sets(texts: list[bytes | None], n: int) -> Iterator[np.ndarray]:
@@ -78,29 +80,36 @@ def _parity(one: np.ndarray) -> np.ndarray:
 
 # ---- counting -------------------------------------------------------------
 
+#: Leading bits of a hash that are counted. With 32, texts of some GB would hold so many
+#: shingles that most of them share these bits with another one and look repeated.
+COUNTED_BITS = 36
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Sorted 32-bit values as gaps, byte plane by byte plane, which compresses well."""
-    gaps = np.diff(values, prepend=np.uint32(0)).astype(np.uint32)
-    return gaps.view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Sorted values of up to 40 bits as gaps, byte plane by byte plane, which compresses well."""
+    gaps = np.diff(values, prepend=np.uint64(0))
+    return gaps.view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+    planes = np.frombuffer(packed, np.uint8).reshape(5, -1)
+    gaps = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    gaps[:, :5] = planes.T
+    return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _count_shingles(docs: DataFrame, join: ShingleJoin) -> tuple[np.ndarray, np.ndarray]:
     """Bit tables over the leading bits of a shingle's hash: in several texts, frequent."""
     parts_bits = min(16, int(np.ceil(np.log2(2 * default_partitions(docs.sparkSession)))))
-    n, frequent, table_bits = join.words, join.frequent, join.table_bits
+    n, kinds = join.words, [(1, join.table_bits), (join.frequent, join.frequent_bits)]
 
     def pieces(batches):
         held, size = [], 0
 
         def cut():
             values = np.sort(np.concatenate(held))
-            owner = np.arange(1 << parts_bits, dtype=np.uint64) << np.uint64(32 - parts_bits)
-            at = [*np.searchsorted(values, owner.astype(np.uint32)), len(values)]
+            owner = np.arange(1 << parts_bits, dtype=np.uint64) << np.uint64(COUNTED_BITS - parts_bits)
+            at = [*np.searchsorted(values, owner), len(values)]
             rows = [(p, _pack(values[i:j])) for p, (i, j) in
                     enumerate(zip(at[:-1], at[1:], strict=True)) if j > i]
             return pa.RecordBatch.from_arrays(
@@ -109,9 +118,9 @@ def _count_shingles(docs: DataFrame, join: ShingleJoin) -> tuple[np.ndarray, np.
 
         for _, texts in slices(batches):
             for one in shingle_sets(texts, n):
-                held.append((one >> np.uint64(32)).astype(np.uint32))
+                held.append(one >> np.uint64(64 - COUNTED_BITS))
                 size += len(one)
-            if size > 1 << 22:
+            if size > 1 << 21:
                 yield cut()
                 held, size = [], 0
         if size:
@@ -121,23 +130,29 @@ def _count_shingles(docs: DataFrame, join: ShingleJoin) -> tuple[np.ndarray, np.
         values = np.sort(np.concatenate([_unpack(x) for x in group["packed"].to_pylist()]))
         new = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
         counts = np.diff(np.append(new, len(values)))
-        slot = values[new] >> np.uint32(32 - table_bits)
-        slot = slot & np.uint32((1 << (table_bits - parts_bits)) - 1)
         out = []
-        for least in (1, frequent):
+        for least, table_bits in kinds:
+            slot = values[new[counts > least]] >> np.uint64(COUNTED_BITS - table_bits)
             bits = np.zeros(1 << (table_bits - parts_bits), dtype=bool)
-            bits[slot[counts > least]] = True
+            bits[slot & np.uint64(len(bits) - 1)] = True
             out.append(np.packbits(bits, bitorder="little").tobytes())
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
                          "repeated": [out[0]], "frequent": [out[1]]})
 
     found = (docs.select("text").mapInArrow(pieces, "part int, packed binary").groupBy("part")
              .applyInArrow(tables, "part int, repeated binary, frequent binary"))
-    both = np.zeros((2, 1 << parts_bits, (1 << (table_bits - parts_bits)) // 8), dtype=np.uint8)
+    repeated, frequent = (np.zeros((1 << parts_bits, (1 << (bits - parts_bits)) // 8), dtype=np.uint8)
+                          for _, bits in kinds)
     for row in found.toLocalIterator():
-        both[0, row.part] = np.frombuffer(row.repeated, np.uint8)
-        both[1, row.part] = np.frombuffer(row.frequent, np.uint8)
-    return both[0].ravel(), both[1].ravel()
+        repeated[row.part] = np.frombuffer(row.repeated, np.uint8)
+        frequent[row.part] = np.frombuffer(row.frequent, np.uint8)
+    return repeated.ravel(), frequent.ravel()
+
+
+def _holds(table: np.ndarray, hashes: np.ndarray, table_bits: int) -> np.ndarray:
+    """1 for each hash whose place in the bit table is set, else 0."""
+    slot = hashes >> np.uint64(64 - table_bits)
+    return (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
 
 
 # ---- index keys -----------------------------------------------------------
@@ -179,16 +194,14 @@ def _indexed(docs: DataFrame, join: ShingleJoin) -> DataFrame:
     """Per document: set size, fingerprint of the set, index keys, and the set where it has keys."""
     tables = docs.sparkSession.sparkContext.broadcast(_count_shingles(docs, join))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    shift = np.uint64(64 - join.table_bits)
 
     def rows(batches):
         repeated, frequent = tables.value
         for part, texts in slices(batches):
             sizes, left, right, keys, places, packed, parity = [], [], [], [], [], [], []
             for one in shingle_sets(texts, join.words):
-                slot = one >> shift
-                byte, bit = slot >> np.uint64(3), (slot & np.uint64(7)).astype(np.uint8)
-                kind = ((repeated[byte] >> bit) & 1) + ((frequent[byte] >> bit) & 1)
+                kind = _holds(repeated, one, join.table_bits)
+                kind = kind + (kind & _holds(frequent, one, join.frequent_bits))
                 order = np.argsort(kind, kind="stable")
                 own, place = _index_keys(one[order], kind[order], join)
                 sizes.append(len(one))
@@ -213,21 +226,17 @@ def _indexed(docs: DataFrame, join: ShingleJoin) -> DataFrame:
 
 # ---- comparison -----------------------------------------------------------
 
-def _possible(percent: int) -> str:
-    """Condition that holds for similar sets at the first key they share; the second one's columns have ``o_``.
+def _near_sizes(percent: int) -> str:
+    """Condition that sizes are close and enough shingles are left from the first shared key's place on."""
+    return (f"100 * least(n_shingles, o_n_shingles) >= {percent} * greatest(n_shingles, o_n_shingles)"
+            f" and {100 + percent} * least(n_shingles - place, o_n_shingles - o_place)"
+            f" >= {percent} * (n_shingles + o_n_shingles)")
 
-    All sets have their keys in one order, so a key is not the first if one of the
-    few before it is shared too; that leaves about one of the hundreds of keys that
-    two copies share. Besides, sizes must be close, enough shingles must be left from
-    the key's place on, and the parity signatures must not differ in more bits than
-    the sets may in shingles.
-    """
+
+def _near_parities(percent: int) -> str:
+    """Condition that the parity signatures differ in no more bits than the sets may in shingles."""
     differing = " + ".join(f"bit_count({c} ^ o_{c})" for c in PARITY)
-    both = "(n_shingles + o_n_shingles)"
-    return ("not arrays_overlap(earlier, o_earlier)"
-            f" and 100 * least(n_shingles, o_n_shingles) >= {percent} * greatest(n_shingles, o_n_shingles)"
-            f" and {100 + percent} * least(n_shingles - place, o_n_shingles - o_place) >= {percent} * {both}"
-            f" and ({differing}) * {100 + percent} <= {100 - percent} * {both}")
+    return f"({differing}) * {100 + percent} <= {100 - percent} * (n_shingles + o_n_shingles)"
 
 
 def _other(df: DataFrame, *names: str) -> DataFrame:
@@ -235,8 +244,12 @@ def _other(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(c) if c in names else F.col(c).alias(f"o_{c}") for c in df.columns])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets reach the similarity."""
+def _similar(pairs: DataFrame, sets: DataFrame, everything: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets reach the similarity.
+
+    Full sets are by far the largest rows, so only those of the pairs leave the
+    place where they are stored. Up to some millions, they are picked by hashes.
+    """
     id_type = pairs.schema["a"].dataType.simpleString()
 
     def compare(batches):
@@ -248,44 +261,58 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one = sets.select(F.col("doc_id").alias("a"), F.col("packed").alias("x"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("packed").alias("y"))
+    pairs = materialize(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    one_set = F.xxhash64("doc_id", "left", "right", "n_shingles")
+    wanted = materialize(sets.join(ids, "doc_id", "left_semi").select(one_set.alias("_set")).distinct())
+    full = (everything.where("packed is not null").withColumn("_set", one_set)
+            .join(bounded_broadcast(wanted, 4_000_000), "_set", "left_semi"))
+    one = full.select(F.col("doc_id").alias("a"), F.col("packed").alias("x"))
+    two = full.select(F.col("doc_id").alias("b"), F.col("packed").alias("y"))
     return (pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y")
             .mapInArrow(compare, f"a {id_type}, b {id_type}"))
 
 
-def _candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of different components at one key that may be similar."""
-    condition = F.expr(f"own_key = key and component < o_component and {_possible(percent)}")
-    return (entries.withColumnRenamed("key", "own_key").join(_other(entries, "key"), condition)
+def _with_heads(sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of a key's head and another set with the key that may be similar."""
+    # One shuffle of narrow rows serves both the choice of heads and the join with them.
+    entries = sets.select("doc_id", "n_shingles", F.expr("inline(transform(keys, (key, i) -> named_struct('key', key, 'place', places[i])))")
+                          ).repartition("key")
+    # The head has the fewest shingles of its own: the text that others were copied from.
+    heads = entries.groupBy("key").agg(F.min(F.struct("place", "n_shingles", "doc_id")).alias("head"))
+    near = (entries.join(_other(heads.select("key", "head.*"), "key"), "key")
+            .where(f"doc_id <> o_doc_id and {_near_sizes(percent)}").select("doc_id", "o_doc_id").distinct())
+    profiles = sets.select("doc_id", "n_shingles", *PARITY)
+    return (near.join(profiles, "doc_id").join(_other(profiles), "o_doc_id").where(_near_parities(percent))
             .select(F.col("o_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
 
 
-def _entries(sets: DataFrame) -> DataFrame:
-    """(doc_id, key, place, earlier) for all keys of several texts; ``earlier`` are up to 4 keys before it."""
-    entries = sets.select("doc_id", F.expr("""inline(transform(keys, (key, i) -> named_struct(
-        'key', key, 'place', places[i], 'earlier', slice(keys, greatest(i - 3, 1), least(i, 4)))))"""))
-    several = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return entries.join(several.select("key"), "key", "left_semi")
+def _across_components(sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of different components with a common key that may be similar.
 
+    All sets have their keys in one order, so a key is not the first that two sets
+    share if one of the few before it is shared too; that leaves about one of the
+    hundreds of keys that two copies have in common.
+    """
+    keys = sets.select("component", F.explode("keys").alias("key"))
+    several = materialize(keys.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+                          .where("first <> last").select("key"))
+    entries = sets.select("doc_id", "component", "n_shingles", *PARITY, F.expr(
+        """inline(transform(keys, (key, i) -> named_struct('key', key, 'place', places[i],
+        'earlier', slice(keys, greatest(i - 3, 1), least(i, 4)))))"""))
+    entries = materialize(entries.join(bounded_broadcast(several, 4_000_000), "key", "left_semi"))
+    condition = F.expr("own_key = key and component < o_component and not arrays_overlap(earlier, o_earlier)"
+                       f" and {_near_sizes(percent)} and {_near_parities(percent)}")
+    return (entries.withColumnRenamed("key", "own_key").join(_other(entries, "key"), condition)
+            .select(F.col("o_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
 
-def _links(sets: DataFrame, join: ShingleJoin) -> DataFrame:
-    """Links (a, b) that connect all similar sets; not every link within a component."""
-    profiles = sets.select("doc_id", "n_shingles", *PARITY)
-    entries = materialize(_entries(sets).join(profiles, "doc_id"))
-    # The head has the fewest shingles of its own: the text that others were copied from.
-    order = F.struct("place", "n_shingles", "doc_id")
-    heads = entries.groupBy("key").agg(F.min_by(F.struct(*entries.columns), order).alias("head")).select("head.*")
-    pairs = (entries.join(_other(heads, "key"), "key").where(f"doc_id <> o_doc_id and {_possible(join.percent)}")
-             .select(F.col("o_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = materialize(_similar(pairs, sets, join.percent))
 
+def _links(sets: DataFrame, everything: DataFrame, join: ShingleJoin) -> DataFrame:
+    """Links (a, b) that connect all similar sets; not every link within a component."""
+    links = materialize(_similar(_with_heads(sets, join.percent), sets, everything, join.percent))
     named = components(links).withColumnRenamed("node", "doc_id")
-    entries = entries.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    several = (entries.groupBy("key")
-               .agg(F.min("component").alias("first"), F.max("component").alias("last"))
-               .where("first <> last").select("key"))
-    rest = _similar(_candidates(entries.join(several, "key", "left_semi"), join.percent), sets, join.percent)
+    sets = materialize(sets.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    rest = _similar(_across_components(sets, join.percent), sets, everything, join.percent)
     return links.unionByName(materialize(rest))
 
 
@@ -302,10 +329,10 @@ def near_duplicates(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> DataF
     classes = (everything.where("n_shingles > 0 and doc_id is not null")
                .groupBy(*same).agg(F.min("doc_id").alias("lowest")))
     classes = materialize(classes)
-    sets = everything.where("packed is not null").join(
-        classes.select(F.col("lowest").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
+    sets = materialize(everything.where("packed is not null").drop("packed").join(
+        classes.select(F.col("lowest").alias("doc_id"), *same), ["doc_id", *same], "left_semi"))
     copies = everything.where("n_shingles > 0 and doc_id is not null").join(classes, same)
-    links = _links(sets, join)
+    links = _links(sets, everything, join)
     named = components(links.unionByName(copies.where("doc_id <> lowest").select(
         F.col("doc_id").alias("a"), F.col("lowest").alias("b"))))
     return (everything.select("doc_id", "n_shingles")

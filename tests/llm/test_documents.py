@@ -76,6 +76,13 @@ def test_near_duplicates_match_brute_force(spark, copies, frequent):
     assert len(got) == len(copies)
 
 
+def test_different_shingles_do_not_look_repeated(spark):
+    """Of 600,000 shingles, dozens share their leading 32 bits with another one."""
+    text = " ".join(map(str, range(600_000)))
+    repeated, frequent = shingle_join._count_shingles(frame(spark, [(1, text)]), shingle_join.ShingleJoin())
+    assert np.unpackbits(repeated).sum() < 15 and not frequent.any()
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert shingle_join.near_duplicates(frame(spark, [])).count() == 0
 

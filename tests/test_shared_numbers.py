@@ -59,3 +59,10 @@ def test_all_notes_of_shared_numbers(tables, stored, limit):
     assert rows == {(p, f"n{i}") for p in range(PEOPLE) for i in range(NOTES)} | {(PEOPLE, "o1")}
     assert notes.link_notes(*tables).count() == len(rows)
     assert max(counts) <= PEOPLE + NOTES + 2
+
+
+def test_dated_notes_of_shared_numbers(tables, stored):
+    counts = stored(notes)
+    rows = [(r.person_id, r.deid_note_key) for r in notes.cohort_notes(*tables).collect()]
+    assert sorted(rows) == sorted([(p, f"n{i}") for p in range(1, PEOPLE, 2) for i in range(NOTES)] + [(PEOPLE, "o1")])
+    assert max(counts) <= PEOPLE + NOTES + 2

@@ -30,6 +30,14 @@ def test_csv_round_trip_keeps_text_exact(spark, scratch):
     assert back == sorted(rows)
 
 
+def test_packed_csv_keeps_text_exact_and_copies_small(spark, scratch):
+    rows = [(f"k{i}", t) for i, t in enumerate(TRICKY_TEXTS)] + [(f"c{i}", "one long note " * 50) for i in range(500)]
+    path = os.path.join(scratch, "packed_csv")
+    sinks.export_csv(spark.createDataFrame(rows, NOTE_TEXT_SCHEMA).coalesce(1), path, "gzip")
+    assert sorted(tuple(r) for r in sinks.read_notes_csv(spark, path).collect()) == sorted(rows)
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < 500 * 700 / 10
+
+
 def test_csv_round_trip_keeps_dates(spark, scratch):
     schema = "k string, d date, n bigint"
     rows = [("a", dt.date(2020, 2, 29), 1), ("b", None, None), ("c", dt.date(1999, 12, 31), -5)]

@@ -509,7 +509,7 @@ def streaming_note_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     stop, reads only files that have arrived since.
     """
     tables = _tables(spark, data_dir)
-    folder = _source_table(spark, "note_mentions_stream", data_dir)
+    folder = _source_table(spark, "note_mentions_by_record", data_dir)
     cohort = sinks.save_table(_cohort(tables), f"{folder}/cohort")
     return run_mention_stream(spark, data_dir, cohort, tables, folder, STUDY)
 

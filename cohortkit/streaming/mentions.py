@@ -2,10 +2,11 @@
 
 Note text is an append-only stream of Parquet files. Each micro-batch keeps
 the rows that name a study drug (the test runs on the text as it is read,
-so only matching keys go further), joins them to the cohort's note-to-person
-pairs (computed and stored once before the stream starts, broadcast when
-small: a stream-static join), and drops people already reported (streaming
-``dropDuplicates``, whose state holds one key per mentioned person). The file sink commits each batch exactly once
+so only matching keys go further), finds their record numbers, drops numbers
+already seen, and joins the rest to the cohort's people (stream-static joins
+with tables stored before the stream starts). People already reported are
+dropped too. The state of both steps (streaming ``dropDuplicates``) holds one
+key per mentioned number or person. The file sink commits each batch exactly once
 through its metadata log, and the checkpoint stores offsets and state, so
 a stopped stream resumes where it left off, losing and repeating nothing.
 """
@@ -34,34 +35,31 @@ def read_text_stream(spark: SparkSession, folder: str, file_pattern: str | None
     return reader.parquet(folder)
 
 
-def cohort_note_people(cohort: DataFrame, person: DataFrame, metadata: DataFrame) -> DataFrame:
-    """(deid_note_key, person_id) of every note linked to a cohort person, stored once.
-
-    This is the static side of the stream's join: the cohort's people, their
-    record numbers and the notes filed under them, reduced to distinct pairs
-    and kept in the shared checkpoint folder, so micro-batches never rejoin
-    the whole metadata table.
-    """
-    people = (cohort.select("person_id").distinct()
-              .join(person.select("person_id", "person_source_value"), "person_id"))
-    records = metadata.select("deid_note_key", F.col("patientepicid").alias("person_source_value"))
-    pairs = records.join(people, "person_source_value").select("deid_note_key", "person_id")
-    return materialize(pairs.distinct())
+def cohort_records(cohort: DataFrame, person: DataFrame) -> DataFrame:
+    """Distinct (person_source_value, person_id) of the cohort's people, stored once."""
+    people = person.select("person_source_value", "person_id").where("person_source_value is not null")
+    return materialize(people.join(cohort.select("person_id"), "person_id", "left_semi")
+                       .select("person_source_value", "person_id").distinct())
 
 
 def mention_stream(text_stream: DataFrame, cohort: DataFrame, person: DataFrame,
                    metadata: DataFrame, keywords) -> DataFrame:
     """Distinct person_id of cohort people whose streamed notes name a keyword.
 
-    The stored note-to-person pairs are broadcast when their row count is
-    within the broadcast bound, so each micro-batch is filtered and joined
-    where its files are read; above the bound the batch shuffles on the key.
+    A note leads to its record number, and each number leads to its people only
+    once. The many notes and people of a shared number are so never paired.
+    The notes filed under the cohort's numbers and the cohort's people are
+    stored before the stream starts, and broadcast when within the bound.
     """
     matched = (text_stream.where(contains_any(F.col("note_text"), keywords))
                .select("deid_note_key"))
-    pairs = bounded_broadcast(cohort_note_people(cohort, person, metadata))
-    linked = matched.join(pairs, "deid_note_key")
-    return linked.select("person_id").dropDuplicates(["person_id"])
+    people = cohort_records(cohort, person)
+    notes = materialize(metadata.select("deid_note_key", F.col("patientepicid").alias("person_source_value"))
+                        .join(people, "person_source_value", "left_semi").distinct())
+    records = (matched.join(bounded_broadcast(notes), "deid_note_key")
+               .select("person_source_value").dropDuplicates(["person_source_value"]))
+    return (records.join(bounded_broadcast(people), "person_source_value")
+            .select("person_id").dropDuplicates(["person_id"]))
 
 
 def start_mention_stream(mentions: DataFrame, sink_folder: str, checkpoint_folder: str,

@@ -66,3 +66,15 @@ def test_dated_notes_of_shared_numbers(tables, stored):
     rows = [(r.person_id, r.deid_note_key) for r in notes.cohort_notes(*tables).collect()]
     assert sorted(rows) == sorted([(p, f"n{i}") for p in range(1, PEOPLE, 2) for i in range(NOTES)] + [(PEOPLE, "o1")])
     assert max(counts) <= PEOPLE + NOTES + 2
+
+
+def test_streamed_mentions_of_shared_numbers(spark, scratch, tables, stored):
+    cohort, person, metadata, text = tables
+    counts = stored(mentions)
+    text.write.parquet(os.path.join(scratch, "texts"))
+    stream = mentions.read_text_stream(spark, os.path.join(scratch, "texts"))
+    found = mentions.mention_stream(stream, cohort, person, metadata, ["alphadrug"])
+    sink = os.path.join(scratch, "people")
+    mentions.start_mention_stream(found, sink, os.path.join(scratch, "progress")).awaitTermination()
+    assert sorted(r.person_id for r in mentions.read_mentions(spark, sink).collect()) == list(range(PEOPLE + 1))
+    assert max(counts) <= PEOPLE + NOTES + 2

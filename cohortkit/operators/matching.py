@@ -75,8 +75,10 @@ def match_controls(cases: DataFrame, candidates: DataFrame, groups: Sequence[str
                        .join(waiting.select("cell").distinct(), "cell", "left_semi"))
     found = []
     while True:
+        # Spans without a free candidate never get one again, so they are left out from then on.
+        waiting = materialize(waiting.join(free.select("cell").distinct(), "cell", "left_semi"))
         chosen = materialize(
-            waiting.join(free.select("cell").distinct(), "cell", "left_semi").groupBy("case_id", "index_date")
+            waiting.groupBy("case_id", "index_date")
             .agg(F.max_by("cell", "level").alias("cell")).withColumn("order", F.xxhash64("case_id")))
         if chosen.isEmpty():
             break
@@ -86,7 +88,7 @@ def match_controls(cases: DataFrame, candidates: DataFrame, groups: Sequence[str
                  .join(number_within(offered, "cell", ["order", "control_id"], "place").drop("order"), ["cell", "place"])
                  .groupBy("control_id").agg(F.min(F.struct("case_id", "index_date")).alias("case")))
         found.append(materialize(pairs.select("case.case_id", "control_id", "case.index_date")))
-        waiting = materialize(waiting.join(found[-1].select("case_id"), "case_id", "left_anti"))
+        waiting = waiting.join(found[-1].select("case_id"), "case_id", "left_anti")
         free = materialize(free.join(found[-1].select("control_id"), "control_id", "left_anti"))
     if not found:
         return chosen.select("case_id", F.col("case_id").alias("control_id"), "index_date")

@@ -78,3 +78,13 @@ def test_streamed_mentions_of_shared_numbers(spark, scratch, tables, stored):
     mentions.start_mention_stream(found, sink, os.path.join(scratch, "progress")).awaitTermination()
     assert sorted(r.person_id for r in mentions.read_mentions(spark, sink).collect()) == list(range(PEOPLE + 1))
     assert max(counts) <= PEOPLE + NOTES + 2
+
+
+def test_cases_without_candidates_are_not_carried_along(spark, stored):
+    counts = stored(matching)
+    cases = spark.createDataFrame([(i, dt.date(2020, 1, 1 + i % 28), 1) for i in range(300)],
+                                  "case_id long, index_date date, gender long")
+    candidates = spark.createDataFrame([(900 + i, dt.date(2019, 1, 1), dt.date(2021, 1, 1), 1) for i in range(3)],
+                                       "control_id long, start_date date, end_date date, gender long")
+    assert matching.match_controls(cases, candidates, ["gender"]).count() == 3
+    assert sum(counts) < 1.5 * counts[0]

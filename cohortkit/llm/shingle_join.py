@@ -21,10 +21,13 @@ How pairs are found without comparing all texts:
    far then leave only members of different components to compare, which is
    done in full. A large group of near copies so costs one comparison per
    member instead of one per pair.
-4. A candidate pair is dropped early when the parity signatures of its sets
-   differ in more bits than the sets of similar texts could. That is a proof,
-   not an estimate: each bit that differs stands for at least one shingle
-   that only one of the texts has. All other pairs compare their full sets.
+4. A candidate pair is dropped early when its sets must differ in more
+   shingles than those of similar texts could. That is a proof, not an
+   estimate: shingles found in no other text are counted, and each bit in
+   which the parity signatures of the others differ stands for at least one
+   more that only one of the texts has. In long texts nearly all bits of these
+   short signatures are taken, so pairs that pass meet signatures that grow with
+   the set, still much smaller than it. All other pairs compare their full sets.
 """
 
 from __future__ import annotations
@@ -69,15 +72,26 @@ def shingle_sets(texts: list[bytes | None], n: int) -> Iterator[np.ndarray]:
 
 
 #: Columns that hold a set's parity signature: bit i tells whether an odd number of its
-#: shingles fall on i, so signatures differ only through shingles that the sets don't share.
+#: repeated shingles fall on i, so signatures differ only through shingles that the sets don't
+#: share. Single ones are left out: they are counted instead, and would cancel each other here.
 PARITY = [f"parity{i}" for i in range(8)]
 
 
-def _parity(one: np.ndarray) -> np.ndarray:
-    bits = np.bincount((mix(one) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+def _parity(one: np.ndarray, size: int = 512) -> np.ndarray:
+    """Parity signature of ``size`` bits, a power of 2."""
+    bits = np.bincount((mix(one) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(bool)).view(np.int64)
 
 
+def _differing(one: np.ndarray, two: np.ndarray) -> int:
+    """Bits in which two signatures differ; the longer one is folded to the other's size."""
+    while len(one) != len(two):
+        one, two = sorted((one, two), key=len)
+        two = two[:len(two) // 2] ^ two[len(two) // 2:]
+    # Of a negative number numpy counts the bits of its absolute value.
+    return int(np.bitwise_count((one ^ two).view(np.uint64)).sum())
+
+
 # ---- counting -------------------------------------------------------------
 
 #: Leading bits of a hash that are counted. With 32, texts of some GB would hold so many
@@ -98,6 +112,15 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _closed(table: np.ndarray) -> bytes:
+    """A bit table, compressed: most of them are nearly empty, and the driver holds several copies."""
+    return pa.compress(table, codec="zstd", asbytes=True)
+
+
+def _opened(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size, codec="zstd"), np.uint8)
+
+
 def _count_shingles(docs: DataFrame, join: ShingleJoin) -> tuple[np.ndarray, np.ndarray]:
     """Bit tables over the leading bits of a shingle's hash: in several texts, frequent."""
     parts_bits = min(16, int(np.ceil(np.log2(2 * default_partitions(docs.sparkSession)))))
@@ -135,18 +158,17 @@ def _count_shingles(docs: DataFrame, join: ShingleJoin) -> tuple[np.ndarray, np.
             slot = values[new[counts > least]] >> np.uint64(COUNTED_BITS - table_bits)
             bits = np.zeros(1 << (table_bits - parts_bits), dtype=bool)
             bits[slot & np.uint64(len(bits) - 1)] = True
-            out.append(np.packbits(bits, bitorder="little").tobytes())
+            out.append(_closed(np.packbits(bits, bitorder="little")))
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
                          "repeated": [out[0]], "frequent": [out[1]]})
 
     found = (docs.select("text").mapInArrow(pieces, "part int, packed binary").groupBy("part")
              .applyInArrow(tables, "part int, repeated binary, frequent binary"))
-    repeated, frequent = (np.zeros((1 << parts_bits, (1 << (bits - parts_bits)) // 8), dtype=np.uint8)
-                          for _, bits in kinds)
-    for row in found.toLocalIterator():
-        repeated[row.part] = np.frombuffer(row.repeated, np.uint8)
-        frequent[row.part] = np.frombuffer(row.frequent, np.uint8)
-    return repeated.ravel(), frequent.ravel()
+    whole = [np.zeros((1 << parts_bits, (1 << (bits - parts_bits)) // 8), dtype=np.uint8) for _, bits in kinds]
+    for part, *packed in found.collect():
+        for table, bits in zip(whole, packed, strict=True):
+            table[part] = _opened(bits, table.shape[1])
+    return whole[0].ravel(), whole[1].ravel()
 
 
 def _holds(table: np.ndarray, hashes: np.ndarray, table_bits: int) -> np.ndarray:
@@ -192,36 +214,40 @@ def _index_keys(ordered: np.ndarray, kind: np.ndarray, join: ShingleJoin) -> tup
 
 def _indexed(docs: DataFrame, join: ShingleJoin) -> DataFrame:
     """Per document: set size, fingerprint of the set, index keys, and the set where it has keys."""
-    tables = docs.sparkSession.sparkContext.broadcast(_count_shingles(docs, join))
+    tables = docs.sparkSession.sparkContext.broadcast([_closed(table) for table in _count_shingles(docs, join)])
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def rows(batches):
-        repeated, frequent = tables.value
+        repeated, frequent = (_opened(table, (1 << bits) // 8) for table, bits in
+                              zip(tables.value, (join.table_bits, join.frequent_bits), strict=True))
         for part, texts in slices(batches):
-            sizes, left, right, keys, places, packed, parity = [], [], [], [], [], [], []
+            sizes, single, left, right, keys, places, packed, parity, wide = [[] for _ in range(9)]
             for one in shingle_sets(texts, join.words):
                 kind = _holds(repeated, one, join.table_bits)
                 kind = kind + (kind & _holds(frequent, one, join.frequent_bits))
                 order = np.argsort(kind, kind="stable")
                 own, place = _index_keys(one[order], kind[order], join)
                 sizes.append(len(one))
+                single.append(np.count_nonzero(kind == 0))
                 left.append(int(mix(one).sum(dtype=np.uint64).view(np.int64)))
                 right.append(int(mix(one ^ np.uint64(0x5555555555555555))
                                  .sum(dtype=np.uint64).view(np.int64)))
                 keys.append(own.view(np.int64))
                 places.append(place)
                 packed.append(one.tobytes() if len(own) else None)
-                parity.append(_parity(one))
+                parity.append(_parity(one[kind > 0]))
+                wide.append(_parity(one[kind > 0], max(512, 2 << len(one).bit_length())).tobytes()
+                            if len(own) else None)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(left, pa.int64()),
-                 pa.array(right, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(single, pa.int64()),
+                 pa.array(left, pa.int64()), pa.array(right, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
                  pa.array(places, pa.list_(pa.int64())), pa.array(packed, pa.binary()),
-                 *[pa.array(column, pa.int64()) for column in np.array(parity).T]],
-                ["doc_id", "n_shingles", "left", "right", "keys", "places", "packed", *PARITY])
+                 pa.array(wide, pa.binary()), *[pa.array(column, pa.int64()) for column in np.array(parity).T]],
+                ["doc_id", "n_shingles", "n_single", "left", "right", "keys", "places", "packed", "wide", *PARITY])
 
     return materialize(docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {id_type}, n_shingles long, left long, right long, keys array<long>,"
-              " places array<long>, packed binary, " + ", ".join(f"{c} long" for c in PARITY)))
+        rows, f"doc_id {id_type}, n_shingles long, n_single long, left long, right long,"
+              " keys array<long>, places array<long>, packed binary, wide binary, " + ", ".join(f"{c} long" for c in PARITY)))
 
 
 # ---- comparison -----------------------------------------------------------
@@ -234,9 +260,9 @@ def _near_sizes(percent: int) -> str:
 
 
 def _near_parities(percent: int) -> str:
-    """Condition that the parity signatures differ in no more bits than the sets may in shingles."""
+    """Condition that single shingles and differing parities are no more than the sets may differ in."""
     differing = " + ".join(f"bit_count({c} ^ o_{c})" for c in PARITY)
-    return f"({differing}) * {100 + percent} <= {100 - percent} * (n_shingles + o_n_shingles)"
+    return f"(n_single + o_n_single + {differing}) * {100 + percent} <= {100 - percent} * (n_shingles + o_n_shingles)"
 
 
 def _other(df: DataFrame, *names: str) -> DataFrame:
@@ -247,11 +273,20 @@ def _other(df: DataFrame, *names: str) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, everything: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the similarity.
 
-    Full sets are by far the largest rows, so only those of the pairs leave the
-    place where they are stored. Up to some millions, they are picked by hashes.
+    Full sets are by far the largest rows, so only those of pairs whose signatures
+    are close leave the place where they are stored. Up to some millions, they are
+    picked by hashes.
     """
     id_type = pairs.schema["a"].dataType.simpleString()
 
+    def close(batches):
+        for batch in batches:
+            bits = [_differing(*(np.frombuffer(v.as_buffer(), np.int64) for v in both)) for both in
+                    zip(batch.column("wide"), batch.column("o_wide"), strict=True)]
+            least = np.array(bits, np.int64) + np.asarray(batch.column("single"))
+            keep = least * (100 + percent) <= (100 - percent) * np.asarray(batch.column("size"))
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
     def compare(batches):
         for batch in batches:
             keep = []
@@ -261,7 +296,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, everything: DataFrame, percent:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = materialize(pairs)
+    profiles = sets.select("doc_id", "n_shingles", "n_single", "wide")
+    pairs = materialize(
+        pairs.join(profiles.withColumnRenamed("doc_id", "a"), "a")
+        .join(_other(profiles).withColumnRenamed("o_doc_id", "b"), "b")
+        .select("a", "b", "wide", "o_wide", (F.col("n_single") + F.col("o_n_single")).alias("single"),
+                (F.col("n_shingles") + F.col("o_n_shingles")).alias("size"))
+        .mapInArrow(close, f"a {id_type}, b {id_type}"))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     one_set = F.xxhash64("doc_id", "left", "right", "n_shingles")
     wanted = materialize(sets.join(ids, "doc_id", "left_semi").select(one_set.alias("_set")).distinct())
@@ -282,7 +323,7 @@ def _with_heads(sets: DataFrame, percent: int) -> DataFrame:
     heads = entries.groupBy("key").agg(F.min(F.struct("place", "n_shingles", "doc_id")).alias("head"))
     near = (entries.join(_other(heads.select("key", "head.*"), "key"), "key")
             .where(f"doc_id <> o_doc_id and {_near_sizes(percent)}").select("doc_id", "o_doc_id").distinct())
-    profiles = sets.select("doc_id", "n_shingles", *PARITY)
+    profiles = sets.select("doc_id", "n_shingles", "n_single", *PARITY)
     return (near.join(profiles, "doc_id").join(_other(profiles), "o_doc_id").where(_near_parities(percent))
             .select(F.col("o_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
 
@@ -297,7 +338,7 @@ def _across_components(sets: DataFrame, percent: int) -> DataFrame:
     keys = sets.select("component", F.explode("keys").alias("key"))
     several = materialize(keys.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
                           .where("first <> last").select("key"))
-    entries = sets.select("doc_id", "component", "n_shingles", *PARITY, F.expr(
+    entries = sets.select("doc_id", "component", "n_shingles", "n_single", *PARITY, F.expr(
         """inline(transform(keys, (key, i) -> named_struct('key', key, 'place', places[i],
         'earlier', slice(keys, greatest(i - 3, 1), least(i, 4)))))"""))
     entries = materialize(entries.join(bounded_broadcast(several, 4_000_000), "key", "left_semi"))

@@ -83,6 +83,33 @@ def test_different_shingles_do_not_look_repeated(spark):
     assert np.unpackbits(repeated).sum() < 15 and not frequent.any()
 
 
+def test_only_pairs_close_to_the_similarity_compare_full_sets(spark, monkeypatch):
+    """Copies of one text, each with some new words, and texts that lack a bit more than the similarity allows."""
+    def altered(places, names):  # made up for the test
+        words = [f"w{i}" for i in range(600)]
+        for i, name in zip(places, names, strict=True):
+            words[i] = f"{name}x{i}"
+        return " ".join(words)
+
+    near = [(i, altered([i, 300 + i], [f"near{i}"] * 2)) for i in range(40)]
+    # Two of these texts share some of their new words, which so are not single.
+    far = [(100 + i, altered(range(i // 2, 594, 27), [f"far{i}"] * 15 + [f"both{i // 2}"] * 7)) for i in range(20)]
+    compared, similar = [], shingle_join._across_components
+    monkeypatch.setattr(shingle_join, "_across_components",
+                        lambda *args: compared.append(similar(*args)) or compared[-1])
+    got = shingle_join.near_duplicates(frame(spark, near + far)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(near + far)
+    assert compared[0].count() < 40
+
+
+def test_signatures_never_differ_in_more_bits_than_sets_in_shingles():
+    every = np.random.default_rng(5).integers(0, 1 << 63, 3000, dtype=np.uint64)
+    for left_out in range(1, 200):
+        one, two = shingle_join._parity(every, 8192), shingle_join._parity(every[left_out:], 1024)
+        assert left_out % 2 <= shingle_join._differing(one, two) <= left_out
+        assert shingle_join._differing(one, two) == shingle_join._differing(two, one)
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert shingle_join.near_duplicates(frame(spark, [])).count() == 0
 

@@ -104,12 +104,11 @@ def draw_copies(docs: DataFrame, weights: DataFrame | None = None, mix: Mix = Mi
         crossed = F.floor(part * F.col("_place") + offset) - F.floor(part * (F.col("_place") - 1) + offset)
         return (whole + crossed).cast("long")
 
-    sums = placed.groupBy("_number").agg(
-        F.first("target").alias("_goal"),
-        *[F.sum(copies(F.lit(i)) * F.col("size")).alias(f"_words{i}") for i in range(mix.offsets)])
-    turn = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_words{i}") - F.col("_goal")).alias("off"),
-                                          F.lit(i).alias("turn")) for i in range(mix.offsets)]))
-    best = sums.select("_number", turn["turn"].alias("_turn"))
+    # A row for each offset instead of a column keeps the plan, and so the driver's memory, small.
+    sums = (placed.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(mix.offsets - 1))))
+            .groupBy("_number", "_turn").agg(F.abs(F.sum(copies(F.col("_turn")) * F.col("size"))
+                                                   - F.first("target")).alias("_off")))
+    best = sums.groupBy("_number").agg(F.min(F.struct("_off", "_turn"))["_turn"].alias("_turn"))
     return placed.join(best, "_number").select(
         "doc_id", "text_hash", "size", "source_size", "target", copies(F.col("_turn")).alias("copies"))
 

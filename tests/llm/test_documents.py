@@ -166,6 +166,16 @@ def test_mix_reaches_capped_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_more_offsets_do_not_enlarge_the_plan_of_a_mix(spark):
+    docs = spark.createDataFrame([(i, "some words", "ab"[i % 2]) for i in range(9)], "doc_id long, text string, source string")
+
+    def size(offsets):
+        drawn = mixing.draw_copies(docs, mix=mixing.Mix(offsets=offsets))
+        return len(drawn._jdf.queryExecution().optimizedPlan().toString())
+
+    assert size(20) < 1.2 * size(2)
+
+
 def test_leaks_with_other_values_are_found(spark):
     items = spark.createDataFrame([
         (1, "Anna has 5 apples and gives 3 to Tom so how many apples does Anna still have with 5 pears"),

@@ -269,6 +269,31 @@ def test_junk_has_a_high_perplexity(spark):
     assert perplexity.judge_quality(docs, ids.limit(0)).where("kept").count() > 0
 
 
+def test_trusted_texts_are_picked_without_a_shuffle(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"plain text {i}", "en") for i in range(40)], "doc_id long, text string, lang string")
+    plans, train = [], perplexity.train_quality_model
+
+    def trained(texts, *settings):
+        plans.append(texts._jdf.queryExecution().executedPlan().toString())
+        return train(texts, *settings)
+
+    monkeypatch.setattr(perplexity, "train_quality_model", trained)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the ids took more room than that
+    try:
+        perplexity.judge_quality(docs, docs.select("doc_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+@pytest.mark.parametrize("sent", [0, 100])
+def test_texts_of_few_and_of_many_ids(spark, monkeypatch, sent):
+    monkeypatch.setattr(perplexity, "SENT_IDS", sent)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in [*range(40), 3, None]], "doc_id long, text string")
+    got = perplexity._texts_of(docs, spark.range(0, 50, 3).toDF("doc_id")).collect()
+    assert sorted(map(tuple, got)) == sorted((i, f"text {i}") for i in [*range(0, 40, 3), 3])
+
+
 def test_forward_backward_in_blocks_equals_the_recursion():
     rng = np.random.default_rng(0)
     scores, moves, first = rng.normal(size=(150, 3)), rng.normal(size=(3, 3)), np.array([0, 1, 1, 40, 150])

@@ -1,87 +1,90 @@
 """An adaptive range coder for token ids, run on many blocks at a time.
 
-Two predictions are made for each id: the one that followed the same two ids
-before, and the one that followed the last id. Both share a code interval
-with the block's order-0 statistics, in proportions that adapt to how often
-each was right where the predictions were as sure as they are now. An id that
-neither predicts is told by its magnitude, whose frequencies adapt too, and
-its remaining bits; frequent ids should therefore be small numbers.
-
-A block starts with empty statistics, so it can be decoded on its own. All
-blocks take their steps together, as numpy arrays with a place for each, so
-the cost of Python is shared by as many ids as there are blocks. All
-arithmetic is on integers: every machine gets the same result.
+An id that followed the same two ids before is predicted, and a right
+prediction is one class of a code interval. The other classes are the smallest
+ids and ranges of larger ones, told apart by the bits that follow. The shares
+of the classes adapt to what was seen after a similar id, where a prediction
+was as sure as it is now. Frequent ids should be small numbers.
+
+All blocks take their steps together, as numpy arrays with a place for each,
+and learn from each other: short blocks share the cost of Python among many
+ids, and none starts without statistics of its own. They are decoded together
+too. All arithmetic is on integers: every machine gets the same result.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 8192  # ids in a block
-LANES = 1024  # blocks that take their steps together
+BLOCK = 512  # ids in a block
+LANES = 8192  # blocks that take their steps and learn together
 MAX_ID = (1 << 18) - 1
 
-_SLOTS = 11  # bits of a context's place in a table of predictions
-_STEP, _FULL = 12, 1 << 12
-_ONE, _DIGIT, _POINT = np.uint64(1), np.uint64(32), np.uint64(30)
+_PLACES = (1 << 17) - 1  # for predictions; the ids before choose one
+_SHARE = 12  # bits of the shares in a code interval
+_PAUSE = 32  # steps between two looks at the statistics; fewer at first
+# Class 0 is a right prediction; ids below 64 have their own, and each larger power of two has four.
+_BITS = np.repeat([0, *range(4, 16)], [65, *[4] * 12])
+_CLASSES = len(_BITS)
+_CLASS = np.repeat(np.arange(1, _CLASSES), 1 << _BITS[1:])
+_FIRST = np.append(0, np.cumsum(1 << _BITS[1:]) - (1 << _BITS[1:]))
+# Ids from 32 on are similar if they have equal magnitudes; four contexts for each kind of last id.
+_SIMILAR = np.repeat(np.arange(45) * 4, [1] * 32 + [1 << i for i in range(5, 18)])
+_CONTEXTS = 180
+_BITS = _BITS.astype(np.uint64)
+_DIGIT, _POINT, _SHIFT = np.uint64(32), np.uint64(30), np.uint64(_SHARE)
 _MASK, _LEAST, _WHOLE = (np.uint64(x) for x in ((1 << 30) - 1, 1 << 30, 1 << 62))
-# Cumulative frequencies of 31 classes: right order-2 prediction, right order-1 prediction, magnitudes.
-_FRESH = np.arange(32, dtype=np.uint16)
-_ROW = np.dtype((np.void, 64))
-_ADDED = ((_FRESH > np.arange(31)[:, None]) * np.uint16(_STEP)).astype(np.uint16).view(_ROW).ravel()
-# By how sure a prediction was, first for wrong ones, then for right ones: whether it stays, and
-# how much surer it gets. A sure one survives a miss.
-_KEPT = np.array([0, 0, 1, 1, 0, 1, 1, 1])
-_CHANGE = np.array([0, 0, -1, -1, 0, 1, 1, 0])
+# How much surer a prediction gets, by how sure it was, first for wrong ones, then for right ones.
+_SURER = np.array([0, 0, -1, -1, 1, 1, 1, 0])
 
 
 class _Model:
-    """The statistics of ``n`` blocks, each learning from its own ids only."""
+    """The statistics that ``n`` blocks share."""
 
     def __init__(self, n: int):
         self.last, self.before = np.zeros((2, n), np.int64)
-        self.places = np.arange(n, dtype=np.int64) << _SLOTS
-        self.contexts = np.arange(n, dtype=np.int64) << 4
-        self.rows = np.arange(n, dtype=np.int64) << 5
-        # An entry is an id and, in its two lowest bits, how sure it is; 0 is nothing.
-        self.tables = np.zeros((2, n << _SLOTS), np.int32)
-        self.counts = np.tile(_FRESH, n << 4).view(_ROW)
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Total frequency for the next id of the first ``n`` blocks, and both predictions."""
-        last, places = self.last[:n], self.places[:n]
-        self.two = (last * 77 + self.before[:n] * 40503 & (1 << _SLOTS) - 1) + places
-        self.one = (last & (1 << _SLOTS) - 1) + places
-        self.found = two, one = [table.take(place).astype(np.int64) for table, place in
-                                 zip(self.tables, (self.two, self.one), strict=True)]
-        self.sure = two & 3, one & 3
-        self.context = self.sure[0] * 4 + self.sure[1] + self.contexts[:n]
-        self.sums = self.counts.take(self.context).view(np.uint16)
-        self.total = self.sums.take(self.rows[:n] + 31).astype(np.uint64)
-        return self.total, two >> 2, one >> 2
-
-    def bounds(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the share of each class begins, and its size."""
-        at = self.rows[:len(classes)] + classes
-        start = self.sums.take(at)
-        return start.astype(np.uint64), (self.sums.take(at + 1) - start).astype(np.uint64)
-
-    def learn(self, ids: np.ndarray, classes: np.ndarray, right: tuple[np.ndarray, np.ndarray]) -> None:
-        """Take in the ids and their classes; ``right`` tells which predictions were."""
-        sums = self.sums
-        sums += _ADDED.take(classes).view(np.uint16)
-        full = np.flatnonzero(self.total > _FULL)
-        if len(full):
-            rows = sums.reshape(-1, 32)
-            rows[full] = (rows[full] >> 1) + _FRESH
-        self.counts[self.context] = sums.view(_ROW)
-        fresh = ids * 4 + 1
-        for table, place, entry, sure, hit in zip(
-                self.tables, (self.two, self.one), self.found, self.sure, right, strict=True):
-            case = hit * 4 + sure
-            table[place] = fresh + (entry - fresh) * _KEPT.take(case) + _CHANGE.take(case)
+        # A prediction is an id and, in its two lowest bits, how sure it is; 0 is nothing.
+        self.predictions = np.zeros(_PLACES + 1, np.int32)
+        self.counts = np.zeros((_CONTEXTS, _CLASSES), np.int64)
+        self.seen, self.pause = [], 1
+        self.share_out()
+
+    def share_out(self) -> None:
+        """Give each class its share of the code interval, by how often it was seen."""
+        if self.seen:
+            self.counts += np.bincount(np.concatenate(self.seen), minlength=self.counts.size).reshape(self.counts.shape)
+            self.seen = []
+        ends = np.cumsum(self.counts, axis=1)
+        ends = ends * ((1 << _SHARE) - _CLASSES) // np.maximum(ends[:, -1:], 1) + np.arange(1, _CLASSES + 1)
+        ends[:, -1] = 1 << _SHARE
+        shares = np.diff(ends, axis=1, prepend=0)
+        self.starts, self.shares = (ends - shares).astype(np.uint64).ravel(), shares.astype(np.uint64).ravel()
+
+    def points(self) -> np.ndarray:
+        """The class at each point of each context's code interval."""
+        return np.repeat(np.tile(np.arange(_CLASSES, dtype=np.uint8), _CONTEXTS), self.shares.astype(np.int64))
+
+    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts of the first ``n`` blocks, and the ids predicted for them."""
+        last = self.last[:n]
+        self.place = (last * 40503 + self.before[:n]) & _PLACES
+        self.found = self.predictions[self.place].astype(np.int64)
+        self.sure = self.found & 3
+        return _SIMILAR[last] + self.sure, self.found >> 2
+
+    def learn(self, ids: np.ndarray, cells: np.ndarray, right: np.ndarray) -> bool:
+        """Take in the next ids; tells whether the shares have changed."""
+        kept = right | (self.sure > 1)  # a sure prediction survives a miss
+        self.predictions[self.place] = np.where(
+            kept, self.found + _SURER[self.sure + (right.view(np.int8) << 2)], (ids << 2) + 1)
         self.before[:len(ids)] = self.last[:len(ids)]
         self.last[:len(ids)] = ids
+        self.seen.append(cells)
+        if len(self.seen) < self.pause:
+            return False
+        self.pause = min(2 * self.pause, _PAUSE)
+        self.share_out()
+        return True
 
 
 def _sizes(count: int) -> np.ndarray:
@@ -93,79 +96,78 @@ def _sizes(count: int) -> np.ndarray:
 def _encode(ids: np.ndarray) -> list[bytes]:
     sizes = _sizes(len(ids))
     n, steps = len(sizes), int(sizes[0])
-    columns = np.zeros(n * BLOCK, np.int64)
+    columns = np.zeros(n * BLOCK, np.int32)
     columns[:len(ids)] = ids
     columns = np.ascontiguousarray(columns.reshape(n, BLOCK).T[:steps])
-    magnitudes = np.frexp(columns.astype(np.float32))[1].astype(np.int64) + 2
-    model, lanes = _Model(n), np.arange(n)
-    low, width, at = np.zeros(n, np.uint64), np.full(n, _WHOLE), np.zeros(n, np.int64)
-    digits = np.zeros((steps + 2, n), np.uint64)  # one an id at most, and two to end with
+    model = _Model(n)
+    low, width, at = np.zeros(n, np.uint64), np.full(n, _WHOLE), np.arange(n)
+    digits = np.zeros((steps + 1) * n, np.uint64)  # one an id at most, and one to end with
 
     def put(some: np.ndarray) -> None:
-        digits[at[some], some] = low[some] >> _POINT  # its 33rd bit is a carry
-        low[some] = (low[some] & _MASK) << _DIGIT
+        rest, place = low[some], at[some]
+        digits[place] = rest >> _POINT  # its 33rd bit is a carry
+        low[some] = (rest & _MASK) << _DIGIT
         width[some] <<= _DIGIT
-        at[some] += 1
+        at[some] = place + n
 
     for step in range(steps):
         live = n if step < sizes[-1] else n - 1
-        own = columns[step, :live]
-        total, two, one = model.predict(live)
-        right = own == two, own == one
-        # Arithmetic instead of choices: the branches would be taken at random.
-        classes = ((magnitudes[step, :live] - 1) * ~right[1] + 1) * ~right[0]
-        start, share = model.bounds(classes)
-        part = width[:live] // total
-        low[:live] += part * start
-        part *= share
-        bits = np.maximum(classes - 3, 0).astype(np.uint64)
-        part >>= bits
-        low[:live] += part * (own.astype(np.uint64) & ((_ONE << bits) - _ONE))
+        own = columns[step, :live].astype(np.int64)
+        contexts, predicted = model.predict(live)
+        right = own == predicted
+        classes = _CLASS[own] * ~right
+        cells = contexts * _CLASSES + classes
+        part = width[:live] >> _SHIFT
+        low[:live] += part * model.starts[cells]
+        part *= model.shares[cells]
+        part >>= _BITS[classes]
+        low[:live] += part * ((own - _FIRST[classes]) * ~right).view(np.uint64)
         width[:live] = part
         put(np.flatnonzero(part < _LEAST))
-        model.learn(own, classes, right)
-    put(lanes)
-    put(lanes)
-    for row in range(int(at.max()) - 1, 0, -1):
+        model.learn(own, cells, right)
+    low += _MASK  # one digit is enough to tell a number in the interval
+    put(np.arange(n))
+    digits = digits.reshape(-1, n)
+    for row in range(int(at.max()) // n - 1, 0, -1):
         digits[row - 1] += digits[row] >> _DIGIT
-    spread = np.ascontiguousarray(digits.T).astype(np.uint32).astype(">u4")
-    return [spread[i, :at[i]].tobytes() for i in range(n)]
+    spread = np.ascontiguousarray(digits.T.astype(">u4"))
+    return [row[:size].tobytes() for row, size in zip(spread, (at // n).tolist(), strict=True)]
 
 
 def _decode(blocks: list[bytes], count: int) -> np.ndarray:
     sizes, n = _sizes(count), len(blocks)
-    digits = np.zeros((max(map(len, blocks)) // 4 + 1, n), np.uint64)
-    for i, block in enumerate(blocks):
-        digits[:len(block) // 4, i] = np.frombuffer(block, ">u4")
-    model, width, at = _Model(n), np.full(n, _WHOLE), np.full(n, 2)
+    longest = max(map(len, blocks)) + 8
+    digits = np.frombuffer(b"".join(block.ljust(longest, b"\0") for block in blocks), ">u4").astype(np.uint64)
+    at = np.arange(n) * (longest // 4) + 2
     # The distance from the interval's lower end has 62 bits: a digit and 30 bits of the next one.
-    value = (digits[0] << _POINT) + (digits[1] >> np.uint64(2))
-    rest = digits[1] & np.uint64(3)
-    columns = np.zeros((int(sizes[0]), n), np.int64)
+    value = (digits[at - 2] << _POINT) + (digits[at - 1] >> np.uint64(2))
+    rest = digits[at - 1] & np.uint64(3)
+    model, width = _Model(n), np.full(n, _WHOLE)
+    table = model.points()
+    columns = np.zeros((int(sizes[0]), n), np.int32)
     for step in range(int(sizes[0])):
         live = n if step < sizes[-1] else n - 1
-        total, two, one = model.predict(live)
-        part = width[:live] // total
-        reached = (value[:live] // part).astype(np.uint16)[:, None] >= model.sums.reshape(-1, 32)
-        classes = np.bitwise_count(np.packbits(reached).view(np.uint32)).astype(np.int64) - 1
-        start, share = model.bounds(classes)
-        value[:live] -= part * start
-        part *= share
-        bits = np.maximum(classes - 3, 0).astype(np.uint64)
-        part >>= bits
-        told = value[:live] // part
-        value[:live] -= part * told
+        contexts, predicted = model.predict(live)
+        part, left = width[:live] >> _SHIFT, value[:live]
+        classes = table[(contexts << _SHARE) + np.minimum((left // part).view(np.int64), (1 << _SHARE) - 1)]
+        cells = contexts * _CLASSES + classes
+        left -= part * model.starts[cells]
+        part *= model.shares[cells]
+        part >>= _BITS[classes]
+        told = left // part
+        left -= part * told
         width[:live] = part
         some = np.flatnonzero(part < _LEAST)
-        digit = digits[at[some], some]
-        value[some] = (value[some] << _DIGIT) + (rest[some] << _POINT) + (digit >> np.uint64(2))
+        place = at[some]
+        digit, rests = digits[place], rest[some]
+        value[some] = (value[some] << _DIGIT) + (rests << _POINT) + (digit >> np.uint64(2))
         rest[some] = digit & np.uint64(3)
         width[some] <<= _DIGIT
-        at[some] += 1
-        told = ((_ONE << bits) + told).astype(np.int64)
-        own = two * (classes == 0) + one * (classes == 1) + told * (classes > 2)
-        model.learn(own, classes, (own == two, own == one))
+        at[some] = place + 1
+        own = np.where(classes == 0, predicted, _FIRST[classes] + told.view(np.int64))
         columns[step, :live] = own
+        if model.learn(own, cells, own == predicted):
+            table = model.points()
     return columns.T.ravel()[:count]
 
 
@@ -179,7 +181,7 @@ def encode_ids(ids: np.ndarray) -> list[bytes]:
 
 def decode_ids(blocks: list[bytes], count: int) -> np.ndarray:
     """The ``count`` ids behind ``blocks``."""
-    found = [np.zeros(0, np.int64)]
+    found = [np.zeros(0, np.int32)]
     for lo in range(0, len(blocks), LANES):
         some = blocks[lo:lo + LANES]
         found.append(_decode(some, min(count - lo * BLOCK, len(some) * BLOCK)))

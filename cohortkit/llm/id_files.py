@@ -2,15 +2,17 @@
 
 A file is Parquet, so any store Spark can reach holds it. Each row holds whole
 documents: their ids and lengths, the token ids that occur from the most to
-the least frequent, and blocks of range-coded ranks in that list, with the
-CRC-32 of the ids behind each block. ``part`` and ``before`` tell the row's
-place: the number of its part, and of the ids ahead of it in that part.
+the least frequent, and blocks of range-coded ranks in that list, with a
+CRC-32 for every 8192 ids. ``part`` and ``before`` tell the row's place: the
+number of its part, and of the ids ahead of it in that part.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,12 +22,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cohortkit.llm.id_coder import BLOCK, decode_ids, encode_ids
+from cohortkit.llm.id_coder import decode_ids, encode_ids
 from cohortkit.llm.words import slices
 
 #: A row of a file is full once it holds so many ids; the last document may add to that.
 ROW_IDS = 1 << 21
+#: So many ids share a checksum.
+CHECKED_IDS = 8192
+#: A task's encoder forgets its pieces of text once it knows more.
+KNOWN_PIECES = 1 << 20
+
+_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SPACE, _LINE, _VISIBLE, _MARK, _LETTER = 1, 2, 3, 4, 5
+# Of single bytes; 0xC3 begins the letters from À to ÿ.
+_KINDS = bytes(_SPACE if c == " " else _LINE if c == "\n" else _MARK if c in "!\"#$%&)*,.:;?"
+               else _LETTER if c.isascii() and c.isalpha() else _VISIBLE if "!" <= c <= "~" or c == "\xc3" else 0
+               for c in map(chr, range(256)))
 
 
 def _gather(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -34,40 +48,104 @@ def _gather(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def encode_texts(tokenizer: Tokenizer, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+class Encoder:
+    """Token ids of short pieces of text; each piece is encoded once while it is known.
+
+    Broadcast, it reaches each Python worker once, which then keeps the pieces
+    it knows from task to task.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+        # Byte-level tokenizers take a word of letters whole. Their model needs only the bytes'
+        # names for it, which is several times faster than an encoding with all its details.
+        split = tokenizer.pre_tokenizer
+        self._names = None
+        if (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+                and tokenizer.normalizer is None
+                and not any(_WORD.fullmatch(t.content) for t in tokenizer.get_added_tokens_decoder().values())):
+            self._names = {ord(c): split.pre_tokenize_str(c)[0][0] for c in map(chr, range(256)) if _WORD.fullmatch(c)}
+            self._names[ord(" ")] = split.pre_tokenize_str(" a")[0][0][:-1]
+
+    def __reduce__(self) -> tuple:
+        return _encoder, (self._tokenizer.to_str(),)
+
+    def _forget(self) -> None:
+        self._numbers, self._ids, self._sizes = {}, np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def _encode(self, pieces: list[str]) -> Iterator[list[int]]:
+        """The ids of each piece; ``pieces`` is put in their order, words of letters first."""
+        words, others = [], []
+        for piece in pieces:
+            (words if self._names and _WORD.fullmatch(piece) else others).append(piece)
+        pieces[:] = words + others
+        if words:
+            tokenize = self._tokenizer.model.tokenize
+            for name in "\n".join(words).translate(self._names).split("\n"):
+                yield [token.id for token in tokenize(name)]
+        # A few at a time: an encoding takes much more memory than its ids.
+        for lo in range(0, len(others), 8192):
+            for found in self._tokenizer.encode_batch_fast(others[lo:lo + 8192], add_special_tokens=False):
+                yield found.ids
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, where those of each piece begin among them, and how many it has."""
+        if len(self._numbers) > KNOWN_PIECES:
+            self._forget()
+        fresh = [piece for piece in pieces if piece not in self._numbers]
+        if fresh:
+            ids, sizes = array("i"), array("i")
+            for found in self._encode(fresh):
+                ids.extend(found)
+                sizes.append(len(found))
+            self._numbers.update(zip(fresh, range(len(self._numbers), len(self._numbers) + len(fresh)), strict=True))
+            self._ids = np.append(self._ids, np.array(ids, np.int32))
+            self._sizes = np.append(self._sizes, np.array(sizes, np.int32))
+        which = np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces))
+        return self._ids, (np.cumsum(self._sizes) - self._sizes)[which], self._sizes[which]
+
+
+def _encoder(tokenizer: str) -> Encoder:
+    return Encoder(Tokenizer.from_str(tokenizer))
+
+
+def encode_texts(tokenizer: Tokenizer | Encoder, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one after the other, and how many each text has.
 
-    Texts are cut before single spaces between printable ASCII characters and
-    each distinct piece is encoded once. Tokenizers that split texts into words
-    before they merge never merge across such a place.
+    Texts are cut before a single space and after a single line break between
+    visible characters, and between a letter and a mark such as a comma; each
+    distinct piece is encoded once. Only ASCII and the letters from À to ÿ
+    count. Tokenizers that split texts into words before they merge never merge
+    across such a place.
     """
-    data = np.frombuffer(b"".join(text or b"" for text in texts), np.uint8)
+    encoder = tokenizer if isinstance(tokenizer, Encoder) else Encoder(tokenizer)
+    joined = b"".join(text or b"" for text in texts)
     lengths = np.fromiter((len(text or b"") for text in texts), np.int64, len(texts))
     begins = np.cumsum(lengths) - lengths
-    visible = (data > 0x20) & (data < 0x7F)
-    spaces = 1 + np.flatnonzero((data[1:-1] == 0x20) & visible[:-2] & visible[2:])
-    starts = np.union1d(begins[lengths > 0], spaces)
-    offsets = np.append(starts, len(data)).astype(np.int32)
+    data, kinds = np.frombuffer(joined, np.uint8), np.frombuffer(bytearray(joined.translate(_KINDS)), np.uint8)
+    latin = np.flatnonzero(data == 0xC3) + 1
+    kinds[latin] = np.where(data[latin] & 0xDF == 0x97, _VISIBLE, _LETTER)  # × and ÷ are no letters
+    visible, cuts = kinds >= _VISIBLE, np.zeros(len(kinds), bool)
+    cuts[1:] = (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    cuts[1:-1] |= (kinds[1:-1] == _SPACE) & visible[:-2] & visible[2:]
+    cuts[2:] |= (kinds[1:-1] == _LINE) & visible[:-2] & (kinds[2:] == _LETTER)
+    cuts[begins[lengths > 0]] = True
+    starts = np.flatnonzero(cuts)
+    offsets = np.append(starts, len(joined)).astype(np.int32)
     pieces = pa.StringArray.from_buffers(
-        len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-    # A few at a time: an encoding takes much more memory than its ids.
-    flat, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for lo in range(0, len(pieces.dictionary), 8192):
-        found = [piece.ids for piece in tokenizer.encode_batch_fast(
-            pieces.dictionary[lo:lo + 8192].to_pylist(), add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-        flat.append(np.fromiter((i for ids in found for i in ids), np.int64, int(sizes[-1].sum())))
-    flat, sizes = np.concatenate(flat), np.concatenate(sizes)
+        len(starts), pa.py_buffer(offsets), pa.py_buffer(joined)).dictionary_encode()
+    flat, first, sizes = encoder.encode(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
     which = pieces.indices.to_numpy()
-    ids = _gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
+    ids = _gather(flat, first[which], sizes[which])
     ends = np.concatenate([[0], np.cumsum(sizes[which])])
-    place = np.searchsorted(starts, np.append(begins, len(data)))
+    place = np.searchsorted(starts, np.append(begins, len(joined)))
     return ids, np.diff(ends[place])
 
 
 def _checksums(ids: np.ndarray) -> list[int]:
     stored = ids.astype("<u4")
-    return [zlib.crc32(stored[lo:lo + BLOCK]) for lo in range(0, len(ids), BLOCK)]
+    return [zlib.crc32(stored[lo:lo + CHECKED_IDS]) for lo in range(0, len(ids), CHECKED_IDS)]
 
 
 def write_ids(docs: DataFrame, tokenizer: str, path: str, end: int = 0) -> None:
@@ -79,12 +157,12 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end: int = 0) -> None:
     first; rows that share an id are in the order of their texts' hashes. Other
     columns are ignored. An existing ``path`` is an error.
     """
-    model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    model = docs.sparkSession.sparkContext.broadcast(_encoder(Path(tokenizer).read_text(encoding="utf-8")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
-        encoder, part, before = Tokenizer.from_str(model.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = model.value, TaskContext.get().partitionId(), 0
         names, held, sizes = [], [], []
 
         def row() -> pa.RecordBatch:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortkit.llm.id_coder import BLOCK, MAX_ID, decode_ids, encode_ids
-from cohortkit.llm.id_files import encode_texts, read_ids, write_ids
+from cohortkit.llm.id_files import Encoder, encode_texts, read_ids, write_ids
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -39,10 +39,25 @@ def test_coder_learns_repeated_ids():
     assert size < 6000 * 2 / 8  # an eighth of two bytes an id
 
 
+def test_coder_blocks_learn_from_each_other():
+    phrase = np.random.default_rng(4).integers(0, 50_000, 1000)
+    assert sum(map(len, encode_ids(np.tile(phrase, 100)))) < 100_000 / 8  # a bit an id
+
+
+def test_known_pieces_are_not_encoded_again(monkeypatch):
+    encoder, seen = Encoder(Tokenizer.from_file(tokenizer_path())), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda pieces: seen.extend(pieces) or encode(pieces))
+    first = encode_texts(encoder, [b"one two, three", b"two\nfour 44"])[0]
+    assert np.array_equal(encode_texts(encoder, [b"one two, three", b"two\nfour 44"])[0], first)
+    assert len(seen) == len(set(seen))
+
+
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_pieces_encode_like_whole_texts(name):
     rng, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_path(name))
     parts = ["a", "The", "  ", " ", " ", " ", "\n", "é", " ", "'s", "1", "!?", "\t", "字", "x y", "<|endoftext|>"]
+    parts += ["Ünï", "×", "÷", ",", "\"", "#", "a.\nB", "it's"]
     for _ in range(500):
         texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5)]
         ids, sizes = encode_texts(tokenizer, [t.encode() for t in texts])

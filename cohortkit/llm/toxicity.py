op1_toxicity: sort text features to find the distinct ones

Symptom: scoring the toxicity of texts took 398 CPU seconds per GB of input over 0.51 GB, 377 of them in Python.
Evidence: in a one-core profile of text_features, 22 of 25 seconds went to np.unique, which puts integers in a hash table before it sorts them.
Fix: sort each slice's features and keep those that differ from the one before; features and scores stay the same.
Effect: at 0.6 GB of input CPU 519 -> 192 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3376 -> 872 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 74 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 254 -> 139 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -51,7 +51,11 @@ def text_features(texts: list[bytes | None], bits: int) -> tuple[np.ndarray, np.
             pair = mix(h[:-gap] * np.uint64(2 * gap + 1) + h[gap:])
             joined = (text[:-gap] << np.uint64(bits)) | (pair >> np.uint64(64 - bits))
             found.append(joined[text[:-gap] == text[gap:]])
-    found = np.unique(np.concatenate(found))
+    found = np.sort(np.concatenate(found))
+    # Not np.unique: it puts integers in a hash table first, which takes many times longer.
+    new = np.ones(len(found), bool)
+    new[1:] = found[1:] != found[:-1]
+    found = found[new]
     first = np.searchsorted(found, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(bits))
     return (found & np.uint64((1 << bits) - 1)).astype(np.int32), first
 

@@ -329,6 +329,18 @@ def test_languages_of_held_out_and_switched_texts(spark, data_root):
     assert language.identify_languages(docs.limit(3), untaught).first().lang_pred == "und"
 
 
+def test_text_features_count_once_per_text():
+    texts = [b"one two one two one two", None, b"", b"ONE two", b"one", b"one two"]
+    found, first = toxicity.text_features(texts, 22)
+    of = [found[a:b].tolist() for a, b in itertools.pairwise(first)]
+    # Two words, two pairs of neighbours and two pairs around one word.
+    assert [len(x) for x in of] == [6, 0, 0, 3, 1, 3]
+    assert all(x == sorted(set(x)) for x in of)
+    assert of[3] == of[5] and set(of[4]) < set(of[3]) < set(of[0])
+    nothing, first = toxicity.text_features([None, b"", b" !"], 22)
+    assert len(nothing) == 0 and first.tolist() == [0, 0, 0, 0]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng, rows, labels = random.Random(3), list(ODD), []
     for i in range(600):

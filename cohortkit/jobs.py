@@ -118,8 +118,8 @@ def _next_boundaries(tables: Tables) -> DataFrame:
     # Read by two branches (boundaries and starts): stored once.
     intervals = materialize(_intervals(tables))
     bounds = interval_ops.interval_boundaries(intervals, ERA_GAP_DAYS)
-    ends = interval_ops.era_boundaries(interval_ops.interval_balance(bounds))
-    return interval_ops.next_boundary(intervals, ends)
+    balances = interval_ops.interval_balance(bounds, spread=False)
+    return interval_ops.next_boundary(intervals, interval_ops.era_boundaries(balances))
 
 
 # ---------------------------------------------------------------- inputs

@@ -68,13 +68,16 @@ def interval_boundaries(intervals: DataFrame, gap_days: int = 0, key: str = "per
             .select(key, "event_date", F.col("event_type").cast("int")))
 
 
-def interval_balance(boundaries: DataFrame, key: str = "person_id") -> DataFrame:
+def interval_balance(boundaries: DataFrame, key: str = "person_id",
+                     spread: bool = True) -> DataFrame:
     """Running sum of event_type per person, starts before ends on a shared date.
 
     Rows equal in (date, type) form a block: blocks are counted with partial
     aggregation, the running sum runs over blocks (at most two per day per
     person), and each block's rows are then regenerated with consecutive
     balances, split into pieces so a huge block spreads over many tasks.
+    Callers that go on per ``key`` and keep few of the rows turn ``spread``
+    off: the rows then stay in their key's partition and need no shuffle.
     """
     blocks = (boundaries.groupBy(key, "event_date", "event_type")
               .agg(F.count(F.lit(1)).alias("_n")))
@@ -84,8 +87,9 @@ def interval_balance(boundaries: DataFrame, key: str = "person_id") -> DataFrame
                   in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .withColumn("_before", F.col("_after") - weight))
     last_piece = F.floor((F.col("_n") - 1) / F.lit(PIECE_ROWS)).cast("long")
-    pieces = (blocks.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
-              .repartition(key, "event_date", "event_type", "_piece"))
+    pieces = blocks.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
+    if spread:
+        pieces = pieces.repartition(key, "event_date", "event_type", "_piece")
     first = F.col("_piece") * PIECE_ROWS + 1
     last = F.least(F.col("_n"), (F.col("_piece") + 1) * PIECE_ROWS)
     rows = pieces.withColumn("_i", F.explode(F.sequence(first, last)))
@@ -99,11 +103,11 @@ def next_boundary(starts: DataFrame, boundaries: DataFrame, key: str = "person_i
     A forward as-of join written as one ordered pass: starts and boundary
     dates are stacked, starts sort before boundaries on the same date, and
     each start takes the minimum boundary date at or after its position.
-    Both sides are distinct per (person, date), so the per-person window is
-    bounded by the calendar.
+    Starts are made distinct per (person, date) first and ``era_boundaries``
+    gives each date once, so the per-person window is bounded by the calendar.
     """
     targets = starts.select(key, F.col("start_date").alias("_date")).distinct()
-    marks = boundaries.select(key, F.col("event_date").alias("_date")).distinct()
+    marks = boundaries.select(key, F.col("event_date").alias("_date"))
     stacked = (targets.withColumn("_kind", F.lit(0))
                .unionByName(marks.withColumn("_kind", F.lit(1))))
     ahead = (Window.partitionBy(key).orderBy("_date", "_kind")

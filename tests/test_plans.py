@@ -68,3 +68,9 @@ def test_keyword_filter_runs_at_the_text_scan(spark, data_root):
     assert "Contains" in plan
     exchange_at = lines.index(next(line for line in steps if "Exchange" in line))
     assert "Output [1]: [deid_note_key" in "\n".join(lines[exchange_at - 12:exchange_at])
+
+
+def test_era_ends_stay_with_their_person(spark, data_root):
+    # Balance rows are not dealt out again before the era ends are picked from them.
+    plan = _plan(jobs.next_boundary(spark, f"{data_root}/sf0.001"))
+    assert "REPARTITION" not in plan and "_piece" in plan

@@ -36,7 +36,8 @@ def test_block_of_copies_is_regenerated_in_pieces(spark, monkeypatch):
     rows = [(1, BASE, BASE + dt.timedelta(days=2))] * 10 + [(1, BASE + dt.timedelta(days=1),
                                                               BASE + dt.timedelta(days=40))]
     frame = spark.createDataFrame(rows, "person_id bigint, start_date date, end_date date")
-    balances = interval_ops.interval_balance(interval_ops.interval_boundaries(frame, 0))
+    bounds = interval_ops.interval_boundaries(frame, 0)
+    balances = interval_ops.interval_balance(bounds)
     got = Counter((r.event_date, r.event_type, r.balance) for r in balances.collect())
     want = Counter()
     for i in range(1, 11):
@@ -46,6 +47,8 @@ def test_block_of_copies_is_regenerated_in_pieces(spark, monkeypatch):
         want[(BASE + dt.timedelta(days=2), 1, -11 + i)] += 1
     want[(BASE + dt.timedelta(days=40), 1, 0)] += 1
     assert got == want
+    together = interval_ops.interval_balance(bounds, spread=False)
+    assert Counter(together.collect()) == Counter(balances.collect())
 
 
 def test_copies_do_not_change_eras_but_are_counted(spark):

@@ -79,13 +79,16 @@ def interval_balance(boundaries: DataFrame, key: str = "person_id",
     Callers that go on per ``key`` and keep few of the rows turn ``spread``
     off: the rows then stay in their key's partition and need no shuffle.
     """
+    # A block's change of the balance also tells its type and its number of rows, so it
+    # moves alone: ends (positive) sort after starts (negative) as their types do.
     blocks = (boundaries.groupBy(key, "event_date", "event_type")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    in_order = Window.partitionBy(key).orderBy("event_date", "event_type")
-    weight = F.col("event_type").cast("long") * F.col("_n")
-    blocks = (blocks.withColumn("_after", F.sum(weight).over(
+              .agg(F.sum("event_type").alias("_change")).drop("event_type"))
+    in_order = Window.partitionBy(key).orderBy("event_date", "_change")
+    blocks = (blocks.withColumn("_after", F.sum("_change").over(
                   in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("_before", F.col("_after") - weight))
+              .withColumn("_before", F.col("_after") - F.col("_change"))
+              .withColumn("event_type", F.when(F.col("_change") < 0, -1).otherwise(1))
+              .withColumn("_n", F.abs("_change")))
     last_piece = F.floor((F.col("_n") - 1) / F.lit(PIECE_ROWS)).cast("long")
     pieces = blocks.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
     if spread:

@@ -74,3 +74,10 @@ def test_era_ends_stay_with_their_person(spark, data_root):
     # Balance rows are not dealt out again before the era ends are picked from them.
     plan = _plan(jobs.next_boundary(spark, f"{data_root}/sf0.001"))
     assert "REPARTITION" not in plan and "_piece" in plan
+
+
+def test_balance_moves_three_columns_per_block(spark, data_root):
+    plan = _plan(jobs.interval_balance(spark, f"{data_root}/sf0.001"))
+    inputs = [line.split(": ", 1)[1].strip("[]").split(", ") for line in plan.splitlines()
+              if line.startswith("Input") and "_change" in line]
+    assert ["person_id", "event_date", "_change"] in [[c.split("#")[0] for c in i] for i in inputs]

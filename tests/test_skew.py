@@ -51,6 +51,18 @@ def test_block_of_copies_is_regenerated_in_pieces(spark, monkeypatch):
     assert Counter(together.collect()) == Counter(balances.collect())
 
 
+def test_balance_without_person_and_with_starts_on_an_end(spark):
+    day = [BASE + dt.timedelta(days=i) for i in range(2)]
+    frame = spark.createDataFrame([(None, day[0], day[1]), (None, day[1], day[1])],
+                                  "person_id bigint, start_date date, end_date date")
+    bounds = interval_ops.interval_boundaries(frame, 0)
+    for spread in (True, False):
+        got = interval_ops.interval_balance(bounds, spread=spread).collect()
+        assert sorted(tuple(r)[1:] for r in got) == [
+            (day[0], -1, -1), (day[1], -1, -2), (day[1], 1, -1), (day[1], 1, 0)]
+        assert {r.person_id for r in got} == {None}
+
+
 def test_copies_do_not_change_eras_but_are_counted(spark):
     # Day 30 is within 30 days of day 5 but not within 10.
     rows = [(1, BASE, BASE + dt.timedelta(days=5))] * 500 + [
